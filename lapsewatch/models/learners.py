@@ -205,7 +205,7 @@ class Boosting:
             fitted, losses = stopping.fit_with_patience(grow, watched, self.early_stop.patience, budget, self.rounds)
         else:
             fitted = grow(self.rounds)
-            losses = stopping.log_losses(fitted, watched)
+            losses = [] if watched.isEmpty() else stopping.log_losses(fitted, watched)
         return Fit(ChurnModel(features, fitted), users, losses)
 
     @property

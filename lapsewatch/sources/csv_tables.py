@@ -14,7 +14,7 @@ from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -129,21 +129,21 @@ def _read_alike(
     return rows.select(columns)
 
 
-def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
-    """Replace the table at ``path``, and return the number of rows written, as counted during the write."""
-    written = Observation()
-    counted = rows.observe(written, F.count("*").alias("rows"))
-    counted.write.mode("overwrite").partitionBy(*partition_by).options(**DIALECT).csv(path)
-    log.info("wrote %d rows and %d columns to %s", written.get["rows"], len(rows.columns), path)
-    return written.get["rows"]
+def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace the whole table at ``path``, with one subfolder per value of ``partition_by``."""
+    writer = rows.write.mode("overwrite").options(**DIALECT, partitionOverwriteMode="static")
+    writer.partitionBy(*partition_by).csv(path)
+    log.info("wrote %s", path)
 
 
 def stage(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` and return it as read back, so that later steps start from what was written."""
+    """Replace the table at ``path``, log its size, and return it as read back, for later steps to start from."""
     write_csv(rows, path)
-    return rows.sparkSession.read.schema(rows.schema).options(**DIALECT, multiLine=True, lineSep="\n").csv(
-        files.literal(path)
-    )
+    reader = rows.sparkSession.read.schema(rows.schema).options(**DIALECT, multiLine=True, lineSep="\n", mode="FAILFAST")
+    stored = reader.csv(files.literal(path))
+    # Observing the write would save this scan, but in Spark 4.1 that leaves the session unable to use linear models.
+    log.info("%s holds %d rows and %d columns", path, stored.count(), len(stored.columns))
+    return stored
 
 
 def write_reports(folder: str, reports: Mapping[str, DataFrame]) -> None:

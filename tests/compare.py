@@ -1,10 +1,12 @@
-"""Comparing Spark results with DuckDB and with expected rows, ignoring row order."""
+"""Independent ways to check a result: DuckDB, Python's CSV reader, and metrics straight from their definitions."""
 
+import csv
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 from lapsewatch.schema import TABLES
@@ -43,10 +45,37 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], t
 def _order(row: tuple) -> list:
     """Sort by the exact values first, so that noise in a float cannot pair up different rows."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return [exact, [(math.isnan(value), 0 if math.isnan(value) else value) for value in row if isinstance(value, float)]]
+    return [exact, [math.inf if math.isnan(value) else value for value in row if isinstance(value, float)]]
 
 
 def _close(a: object, b: object, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(a) and math.isnan(b))
     return a == b
+
+
+def csv_records(folder: Path) -> list[dict[str, str]]:
+    """The rows of a folder of headered CSV files, in the order of the file names."""
+    records = []
+    for part in sorted(folder.glob("*.csv")):
+        with part.open(newline="", encoding="utf-8") as lines:
+            records += csv.DictReader(lines)
+    return records
+
+
+def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
+    """The share of (churner, other) pairs in which the churner scores higher, with ties as half."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return float((np.sign(scores[labels == 1, None] - scores[None, labels == 0]).mean() + 1) / 2)
+
+
+def average_precision(labels: Sequence[int], scores: Sequence[float]) -> float:
+    """The mean, over churners, of the precision among the users who score at least as high."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return float(np.mean([labels[scores >= score].mean() for score in scores[labels == 1]]))
+
+
+def log_loss(labels: Sequence[int], scores: Sequence[float], weights: Sequence[float] | None = None) -> float:
+    """The mean negative log-likelihood of the labels."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return float(np.average(-np.log(np.where(labels == 1, scores, 1 - scores)), weights=weights))
