@@ -66,7 +66,15 @@ INTERACTION_FEATURES = {
     "recent_activity_recent_txn": _INT,
     "low_usage_no_recent_txn": _INT,
 }
-_TYPES = BASELINE_FEATURES | PAYMENT_FEATURES | USAGE_FEATURES | TREND_FEATURES | INTERACTION_FEATURES
+
+BLOCKS = {
+    "baseline": BASELINE_FEATURES,
+    "payment": PAYMENT_FEATURES,
+    "usage": USAGE_FEATURES,
+    "trend": TREND_FEATURES,
+    "interaction": INTERACTION_FEATURES,
+}
+_TYPES = {name: kind for block in BLOCKS.values() for name, kind in block.items()}
 
 PAYMENT_AND_TENURE = (*BASELINE_FEATURES, *PAYMENT_FEATURES)
 

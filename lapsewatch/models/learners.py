@@ -23,6 +23,7 @@ from lapsewatch.schema import LABEL, SEED, USER, InputError
 
 Weighting = Callable[[PerClass], Column]
 
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 4_000, 1_000_000
 _WEIGHT = "weight"
 _COLUMNS = {"featuresCol": VECTOR, "labelCol": LABEL, "weightCol": _WEIGHT}
 
@@ -60,21 +61,24 @@ class Learner(Protocol):
 def _training_set(rows: DataFrame, features: tuple[str, ...], weighting: Weighting) -> tuple[DataFrame, PerClass]:
     """The weighted vectors that MLlib learns from, and the class sizes.
 
-    MLlib's sampling depends on how rows are laid out, so the layout is made a function of the keys alone, and the
-    same users always give the same model. Each pass costs a task its share of the rows plus one set of statistics
-    to merge; a number of tasks that grows with the square root of the rows balances the two, and comes to about a
-    thousand for a billion users.
+    MLlib's sampling depends on how rows are laid out, so they are placed by key: on a cluster of the same size, the
+    same users give the same model however they were stored.
     """
     enable_checkpoints(rows.sparkSession)
     vectors = with_vector(rows, features)
     sizes = sampling.class_sizes(rows)
     if not all(sizes.values()):
         raise InputError(f"training needs both classes, but found {sizes[1]} churners and {sizes[0]} other users")
-    tasks = max(1, round(math.sqrt(sum(sizes.values())) / 32))
+    tasks = _tasks_for(sum(sizes.values()), rows.sparkSession.sparkContext.defaultParallelism)
     laid_out = vectors.select(USER, VECTOR, LABEL).repartition(tasks, USER).sortWithinPartitions(USER)
     return laid_out.select(VECTOR, LABEL, weighting(sizes).alias(_WEIGHT)), sizes
 
 
+def _tasks_for(rows: int, cores: int) -> int:
+    """One task per core, as every further task adds statistics to merge in each pass, within the size limits."""
+    return min(math.ceil(rows / _MIN_ROWS_PER_TASK), max(cores, math.ceil(rows / _MAX_ROWS_PER_TASK)))
+
+
 def _in(split: str) -> Column:
     return F.col(SPLIT) == split
 

@@ -27,6 +27,7 @@ from lapsewatch.functions.numeric import (
 from lapsewatch.operators.cleaning import dated_up_to, parse_dates
 from lapsewatch.operators.joins import join_summary_back
 from lapsewatch.operators.reshaping import named
+from lapsewatch.runtime import checkpoint
 from lapsewatch.schema import PLAY_COLUMNS, USER
 
 # Lengths of the windows at the start and end of a user's activity.
@@ -148,7 +149,7 @@ def with_span_offsets(logs: DataFrame) -> DataFrame:
     spans = keyed.groupBy(USER).agg(
         F.min("log_date").alias("first"), F.max("log_date").alias("last"), F.count("*").alias("rows")
     )
-    placed = join_summary_back(keyed, spans, [USER], "rows")
+    placed = join_summary_back(keyed, checkpoint(spans), [USER], "rows")
     return placed.select(*keyed.columns, *named(_offsets(F.col("first"), F.col("last"))))
 
 

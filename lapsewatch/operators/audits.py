@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.numeric import or_zero, total
 from lapsewatch.operators.cleaning import parse_dates
 from lapsewatch.operators.joins import join_summary_back, rows_per_key
-from lapsewatch.operators.reshaping import aggregate_each, named
+from lapsewatch.operators.reshaping import aggregate_each
+from lapsewatch.runtime import checkpoint
 from lapsewatch.schema import CUTOFF, DATE_COLUMNS, USER
 
 # Two versions of a feature agree if they differ by no more than this share of the first, or of 1 if that is greater.
@@ -24,8 +25,8 @@ def count_copies(rows: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
 
 
 def duplicate_groups(rows: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
-    """The rows of :func:`count_copies` that occur more than once."""
-    return count_copies(rows, ignore).where(F.col("copies") > 1)
+    """The rows of :func:`count_copies` that occur more than once, computed once and stored."""
+    return checkpoint(count_copies(rows, ignore).where(F.col("copies") > 1))
 
 
 def duplicate_summary(rows: DataFrame, groups: DataFrame) -> DataFrame:

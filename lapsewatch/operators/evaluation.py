@@ -15,7 +15,7 @@ from lapsewatch.operators.joins import broadcast_if_small
 from lapsewatch.operators.ordering import number_rows, running_totals, with_position
 from lapsewatch.operators.quantiles import SKETCH_ACCURACY
 from lapsewatch.operators.reshaping import aggregate_each, named
-from lapsewatch.runtime import in_parallel
+from lapsewatch.runtime import checkpoint, in_parallel
 from lapsewatch.schema import DECISION_THRESHOLD, LABEL, MODEL, SCORE, USER
 
 SWEEP_THRESHOLDS = (0.5, 0.4, 0.3, 0.2, 0.1)
@@ -254,7 +254,7 @@ def estimated_ranking_metrics(scores: DataFrame) -> DataFrame:
     """
     gaps = 2**_MARK_BITS - 2
     quantiles = F.expr(f"array({', '.join(f'{index / gaps!r}D' for index in range(gaps + 1))})")
-    marks = (
+    marks = checkpoint(
         scores.where(F.col(LABEL) == 1)
         .groupBy(MODEL)
         .agg(F.array_distinct(F.percentile_approx(SCORE, quantiles, SKETCH_ACCURACY)).alias("marks"))

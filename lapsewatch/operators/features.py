@@ -26,7 +26,7 @@ from lapsewatch.operators.cleaning import fill_missing, null_outside, parse_date
 from lapsewatch.operators.joins import attach
 from lapsewatch.operators.payments import payment_history, payment_history_at
 from lapsewatch.operators.quantiles import exact_quantiles
-from lapsewatch.operators.reshaping import stack
+from lapsewatch.operators.reshaping import named, stack
 from lapsewatch.operators.sampling import in_fraction
 from lapsewatch.runtime import checkpoint
 from lapsewatch.schema import CUTOFF, SEED, TABLES, USER, InputError, require_columns
@@ -144,11 +144,22 @@ def with_activity_features(
     """
     keys = [snapshot, USER] if snapshot else [USER]
     everyone = checkpoint(attach(users.withColumn("_wanted", F.lit(True)), totals, on=keys, how="full"))
-    features = activity.usage_features(F.col("_latest")) | (activity.trend_features(windows) if windows else {})
+    features = _activity_features(F.col("_latest"), windows)
     dated = _with_overall(everyone, "_latest", F.max("last_log_date"), snapshot).where("_wanted")
     return fill_missing(dated.withColumns(features).select(*users.columns, *features), features)
 
 
+def listener_features(logs: DataFrame, windows: Sequence[int] = ()) -> DataFrame:
+    """The activity features of everyone who has a log row, labelled or not. Undefined values stay null."""
+    totals = checkpoint(activity.activity_totals(logs, windows))
+    features = _activity_features(totals.agg(F.max("last_log_date")).scalar(), windows)
+    return totals.where(F.col(USER).isNotNull()).select(USER, *named(features))
+
+
+def _activity_features(latest_date: Column, windows: Sequence[int]) -> dict[str, Column]:
+    return activity.usage_features(latest_date) | (activity.trend_features(windows) if windows else {})
+
+
 def usage_median(sample: DataFrame) -> float:
     """The exact median of ``total_secs_sum``, or 0 if there are no users."""
     median = exact_quantiles(sample, "total_secs_sum", {"median": 0.5}).first()["median"]

@@ -18,12 +18,11 @@ ROWS_PER_SALT = 500_000
 _FIELD_BYTES = 16
 
 
-def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Compute ``table`` once and mark it for broadcast if its measured size allows.
+def broadcast_if_small(stored: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark a table for broadcast if its measured size allows. Measuring is a pass of its own, so store it first.
 
     A larger table comes back unmarked, and is joined by a shuffle whose skewed partitions adaptive execution splits.
     """
-    stored = checkpoint(table)
     return F.broadcast(stored) if _measured_bytes(stored) <= max_bytes else stored
 
 
@@ -55,17 +54,16 @@ def join_summary_back(
 ) -> DataFrame:
     """Give every row the columns of its group in ``summary``, without bringing a group into one task.
 
-    This replaces a window over a key that may be hot. ``summary`` has one row per group, whose column ``size``
-    counts the group's rows; rows of groups that it lacks drop out. A small summary is broadcast. Otherwise the rows
-    of each heavy group are dealt over as many salts as their number calls for, and the group's summary row is
-    repeated once per salt.
+    This replaces a window over a key that may be hot. ``summary`` is a stored table with one row per group, whose
+    column ``size`` counts the group's rows; rows of groups that it lacks drop out. A small summary is broadcast.
+    Otherwise the rows of each heavy group are dealt over as many salts as their number calls for, and the group's
+    summary row is repeated once per salt.
     """
-    summary = checkpoint(summary)
     if _measured_bytes(summary) <= max_broadcast_bytes:
         return join_matching_nulls(rows, F.broadcast(summary), on)
 
     heaviest = summary.where(F.col(size) > rows_per_salt).orderBy(F.desc(size), *on).limit(HOT_KEYS)
-    spreads = broadcast_if_small(heaviest.select(*on, F.ceil(F.col(size) / rows_per_salt).alias("_salts")))
+    spreads = broadcast_if_small(checkpoint(heaviest.select(*on, F.ceil(F.col(size) / rows_per_salt).alias("_salts"))))
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(table: DataFrame, salt: Column) -> DataFrame:

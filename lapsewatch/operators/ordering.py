@@ -39,12 +39,13 @@ def _slices_with_offsets(
     by_slice = Window.partitionBy(*by).orderBy(_SLICE)
     so_far = by_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_group = by_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = {}
+    sums = {}
     for name in amounts:
-        offsets[f"{name}_before"] = F.sum(name).over(so_far) - F.col(name)
-        offsets[f"{name}_through"] = F.sum(name).over(so_far)
-        offsets[f"{name}_total"] = F.sum(name).over(whole_group)
-    return join_matching_nulls(slices, broadcast_if_small(subtotals.withColumns(offsets).drop(*amounts)), [*by, _SLICE])
+        sums[f"{name}_before"] = F.sum(name).over(so_far) - F.col(name)
+        sums[f"{name}_through"] = F.sum(name).over(so_far)
+        sums[f"{name}_total"] = F.sum(name).over(whole_group)
+    offsets = checkpoint(subtotals.withColumns(sums).drop(*amounts))
+    return join_matching_nulls(slices, broadcast_if_small(offsets), [*by, _SLICE])
 
 
 def number_rows(

@@ -1,15 +1,19 @@
 """Column profiles: sizes, distributions, distinct values and gaps. NaN counts as missing throughout."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, NumericType, StringType
 
 from lapsewatch.functions.numeric import or_zero, total
 from lapsewatch.operators.cleaning import date_values, parse_dates, present_values
+from lapsewatch.operators.joins import attach
 from lapsewatch.operators.ordering import running_totals, top_rows
 from lapsewatch.operators.quantiles import QUARTILES, SKETCH_ACCURACY, count_values, exact_quantiles
-from lapsewatch.operators.reshaping import aggregate_each, melt, stack
+from lapsewatch.operators.reshaping import aggregate_each, melt, stack, union_all
+from lapsewatch.runtime import in_parallel
 from lapsewatch.schema import USER
 
 TABLE, COLUMN = "table_name", "column_name"
@@ -18,6 +22,11 @@ TABLE, COLUMN = "table_name", "column_name"
 _SKETCH_SIZE_BITS = 15
 
 
+def columns_of_type(table: DataFrame, kind: type[DataType]) -> DataFrame:
+    """The columns of ``table`` whose type is a ``kind``."""
+    return table.select([field.name for field in table.schema if isinstance(field.dataType, kind)])
+
+
 def overview(table: DataFrame) -> DataFrame:
     """Each column's place, type and number of filled values, beside the table's row count."""
 
@@ -37,7 +46,7 @@ def control_totals(table: DataFrame) -> DataFrame:
 
     def facts(name: str) -> dict[str, Column]:
         value = present_values(table, name)
-        amount = F.length(value) if table.schema[name].dataType.typeName() == "string" else value
+        amount = F.length(value) if isinstance(table.schema[name].dataType, StringType) else value
         return {
             "row_count": F.count("*"),
             "non_null_count": F.count(value),
@@ -128,6 +137,29 @@ def describe_text(table: DataFrame) -> DataFrame:
     return stack({name: profile(name) for name in table.columns}, COLUMN)
 
 
+def describe_table(table: DataFrame) -> DataFrame:
+    """One profile of a table of numbers, dates and text, with the statistics that suit each column and null for others.
+
+    Date statistics end in ``_date``. ``table`` is read several times, so pass a stored one.
+    """
+
+    def of_dates(dates: DataFrame) -> DataFrame:
+        summary = describe_dates({"dates": dates}).drop("bad_count", "null_count")
+        return summary.withColumnsRenamed({name: f"{name}_date" for name in QUARTILES})
+
+    profiles = {
+        NumericType: lambda numbers: describe_numbers({"numbers": numbers}),
+        DateType: of_dates,
+        StringType: lambda text: describe_text(text).drop("distinct_count"),
+    }
+    parts = {kind: columns_of_type(table, kind) for kind in profiles}
+    summaries = in_parallel(
+        table.sparkSession, *[partial(profiles[kind], part) for kind, part in parts.items() if part.columns]
+    )
+    details = union_all(summaries).drop(TABLE, "value_count")
+    return attach(overview(table), distinct_counts(table), details, on=[COLUMN])
+
+
 def distinct_counts(table: DataFrame) -> DataFrame:
     """The exact number of different values in each column."""
     return aggregate_each(

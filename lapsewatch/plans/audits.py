@@ -14,7 +14,7 @@ from lapsewatch.operators.joins import restrict_to
 from lapsewatch.operators.ordering import top_rows
 from lapsewatch.operators.payments import stale_last_values
 from lapsewatch.operators.reshaping import stack
-from lapsewatch.runtime import checkpoint, in_parallel, new_folder
+from lapsewatch.runtime import in_parallel, new_folder
 from lapsewatch.schema import CUTOFF, DATE_COLUMNS
 from lapsewatch.sources.tables import load_by_name, load_table, load_tables
 
@@ -73,7 +73,7 @@ def duplicate_audit(spark: SparkSession, data_dir: str, out_dir: str | None = No
     tables = load_by_name(spark, data_dir, ("payments", "user_logs"))
 
     def audit(name: str) -> DataFrame:
-        groups = checkpoint(audits.duplicate_groups(tables[name], ignore=["seq"]))
+        groups = audits.duplicate_groups(tables[name], ignore=["seq"])
         audits.duplicated_rows(tables[name], groups).write.mode("overwrite").parquet(f"{out_dir}/duplicate_{name}")
         return audits.duplicate_summary(tables[name], groups)
 
@@ -81,6 +81,12 @@ def duplicate_audit(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return stack(dict(zip(tables, summaries, strict=True)), "table_name")
 
 
+def duplicate_payment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payment that equals another in all but its file position, as candidates for double charges."""
+    payments = load_table(spark, data_dir, "payments")
+    return audits.duplicated_rows(payments, audits.duplicate_groups(payments, ignore=["seq"]))
+
+
 def plan_duration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a payment's expiry date lies exactly its plan length after its transaction date."""
     return audits.plan_duration_check(load_table(spark, data_dir, "payments"))

@@ -70,6 +70,14 @@ DUPLICATE_AUDIT = union(
     for table, compared in (("payments", "* EXCLUDE (seq)"), ("user_logs", "*"))
 )
 
+DUPLICATE_PAYMENT_ROWS = """
+SELECT *, count(*) OVER (
+              PARTITION BY msno, payment_method_id, payment_plan_days, plan_list_price, actual_amount_paid,
+                           is_auto_renew, transaction_date, membership_expire_date, is_cancel
+          ) AS copies
+FROM payments QUALIFY copies > 1
+"""
+
 PLAN_DURATION_AUDIT = f"""
 SELECT count(gap) AS comparable_rows, count(*) FILTER (gap = 0) AS matching_rows,
        count(*) FILTER (gap <> 0) AS differing_rows, count(*) - count(gap) AS incomparable_rows

@@ -77,13 +77,14 @@ def metrics_report_json(spark: SparkSession, data_dir: str, out_dir: str | None
     path = f"{out_dir or new_folder(spark, 'report')}/metrics"
     reports.write_metrics(evaluation.metrics_record(_scores(spark, data_dir)), path)
     records = reports.read_metrics(spark, path)
-    by_budget = records.select(MODEL, F.explode("recall_at_k"), *records.drop(MODEL, "recall_at_k").columns)
-    return by_budget.withColumn("key", F.col("key").cast("long")).withColumnsRenamed({"key": "k", "value": "recall_at_k"})
+    scalars = records.drop(MODEL, "recall_at_k").columns
+    by_budget = records.select(MODEL, F.explode("recall_at_k").alias("k", "recall_at_k"), *scalars)
+    return by_budget.withColumn("k", F.col("k").cast("long"))
 
 
 def _results(spark: SparkSession, results_dir: str) -> BatchTable:
     # Iterations are never folded into a full copy, so that any of them can be repeated.
-    return BatchTable(spark, results_dir, key=(MODEL,), max_changes=None)
+    return BatchTable(spark, results_dir, key=(MODEL,), max_changes=None, columns_vary=True)
 
 
 def record_results(

@@ -85,6 +85,23 @@ def baseline_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return stage(baseline, f"{out_dir or new_folder(spark, 'staging')}/baseline")
 
 
+def transaction_aggregates(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """The payment history at the cutoff of each labelled user who has one, with no defaults filled in."""
+    labels, paid = load_tables(spark, data_dir, "churn_labels", "payments")
+    return restrict_to(payments.payment_history(paid, cutoff), labels)
+
+
+def activity_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eleven version 1 usage features of every listener, labelled or not, with no defaults filled in."""
+    return features.listener_features(load_table(spark, data_dir, "user_logs"))
+
+
+def activity_aggregates_windowed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 version 2 usage and trend features of every listener, labelled or not, with no defaults filled in."""
+    logs = load_table(spark, data_dir, "user_logs")
+    return features.listener_features(logs, activity.WINDOW_DAYS).drop(*REPLACED_IN_V2)
+
+
 def labelled_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled user's label and eleven usage features, with zeros for silent users."""
     labels, logs = load_tables(spark, data_dir, "churn_labels", "user_logs")

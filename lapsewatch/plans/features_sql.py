@@ -85,11 +85,12 @@ def _payment_and_tenure(cutoff: str) -> str:
 def _listener_usage(logs: str) -> str:
     return f"""
     SELECT msno, count(*) AS row_count, max(log_date) AS last_log_date,
-           sum(secs) AS total_secs_sum, avg(secs) AS total_secs_mean, count(DISTINCT log_date) AS active_days,
-           sum(num_100)::BIGINT AS num_100_sum, sum(num_unq)::BIGINT AS num_unq_sum, avg(num_unq) AS num_unq_mean,
+           coalesce(sum(secs), 0) AS total_secs_sum, avg(secs) AS total_secs_mean,
+           count(DISTINCT log_date) AS active_days, coalesce(sum(num_100), 0)::BIGINT AS num_100_sum,
+           coalesce(sum(num_unq), 0)::BIGINT AS num_unq_sum, avg(num_unq) AS num_unq_mean,
            {_capped("avg(num_100) / (avg(plays) + 1e-6)", 1)} AS completion_rate,
            (max(max(log_date)) OVER () - max(log_date))::INT AS days_since_last_log,
-           (days_since_last_log <= 7)::INT AS has_recent_activity,
+           coalesce(days_since_last_log <= 7, false)::INT AS has_recent_activity,
            max(secs) AS peak_day_secs, stddev_samp(secs) / (avg(secs) + 1e-6) AS activity_cv
     FROM ({logs}) GROUP BY msno
     """
@@ -110,7 +111,7 @@ def _window(measure: str, length: int, kind: str) -> str:
     """
 
 
-PAYMENT_HISTORY = _payment_history(CUTOFF)
+TRANSACTION_AGGREGATES = _payment_history(CUTOFF)
 BASELINE_DATASET = _baseline(CUTOFF)
 PAYMENT_DERIVED_FEATURES = _payment_derived(CUTOFF)
 LISTENER_USAGE = _listener_usage(CLEAN_LOGS)
@@ -137,6 +138,12 @@ SELECT msno,
 FROM ({_PLACED_LOGS}) GROUP BY msno
 """
 
+ACTIVITY_AGGREGATES = f"SELECT * EXCLUDE (row_count, last_log_date) FROM ({LISTENER_USAGE}) WHERE msno IS NOT NULL"
+
+ACTIVITY_AGGREGATES_WINDOWED = f"""
+SELECT * EXCLUDE (completion_rate) FROM ({ACTIVITY_AGGREGATES}) JOIN ({ACTIVITY_WINDOW_FEATURES}) USING (msno)
+"""
+
 INTERACTION_FLAGS = f"""
 SELECT msno, is_churn, total_secs_sum, in_sample AS in_calibration, usage_median,
        (total_secs_sum <= usage_median AND auto_renew_last < 0.5)::INT AS low_usage_no_autorenew,
@@ -174,21 +181,21 @@ JOIN ({long_form(FEATURE_TABLE_V2, VERSIONS[2])}) v2
 GROUP BY ALL
 """
 
+LIFETIME_HISTORY = f"""
+SELECT msno, count(*) AS txn_count, nullif(count(*) FILTER (is_cancel = 0), 0) AS valid_txn_count,
+       (max(membership_expire_date) - max(transaction_date) FILTER (is_cancel = 0))::INT AS txn_recency_days,
+       coalesce(sum(is_cancel), 0)::BIGINT AS cancel_count, (cancel_count > 0)::INT AS has_cancelled,
+       cancel_count / txn_count AS cancel_ratio,
+       coalesce(sum(is_auto_renew), 0)::BIGINT AS auto_renew_count, (auto_renew_count > 0)::INT AS has_auto_renew,
+       median(payment_plan_days::DOUBLE) FILTER (is_cancel = 0) AS plan_days_median,
+       last(payment_plan_days ORDER BY transaction_date NULLS FIRST, seq)
+           FILTER (is_cancel = 0 AND payment_plan_days IS NOT NULL) AS last_plan_days,
+       avg(plan_list_price) FILTER (is_cancel = 0) AS avg_plan_price
+FROM ({DATED_PAYMENTS}) WHERE msno IS NOT NULL GROUP BY msno
+"""
+
 LIFETIME_MEMBER_PROFILE = f"""
-SELECT * FROM churn_labels
-LEFT JOIN ({DATED_MEMBERS}) USING (msno)
-LEFT JOIN (
-    SELECT msno, count(*) AS txn_count, nullif(count(*) FILTER (is_cancel = 0), 0) AS valid_txn_count,
-           (max(membership_expire_date) - max(transaction_date) FILTER (is_cancel = 0))::INT AS txn_recency_days,
-           coalesce(sum(is_cancel), 0)::BIGINT AS cancel_count, (cancel_count > 0)::INT AS has_cancelled,
-           cancel_count / txn_count AS cancel_ratio,
-           coalesce(sum(is_auto_renew), 0)::BIGINT AS auto_renew_count, (auto_renew_count > 0)::INT AS has_auto_renew,
-           median(payment_plan_days::DOUBLE) FILTER (is_cancel = 0) AS plan_days_median,
-           last(payment_plan_days ORDER BY transaction_date NULLS FIRST, seq)
-               FILTER (is_cancel = 0 AND payment_plan_days IS NOT NULL) AS last_plan_days,
-           avg(plan_list_price) FILTER (is_cancel = 0) AS avg_plan_price
-    FROM ({DATED_PAYMENTS}) GROUP BY msno
-) USING (msno)
+SELECT * FROM churn_labels LEFT JOIN ({DATED_MEMBERS}) USING (msno) LEFT JOIN ({LIFETIME_HISTORY}) USING (msno)
 """
 
 LATEST_EXPIRY = f"""

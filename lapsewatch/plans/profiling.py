@@ -1,33 +1,33 @@
-"""Jobs that profile the raw tables, column by column."""
+"""Jobs that profile the raw tables and the per-user tables made from them, column by column."""
 
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType
+from pyspark.sql.types import NumericType, StringType
 
 from lapsewatch.functions.numeric import total
 from lapsewatch.operators import features, profiling
-from lapsewatch.operators.reshaping import stack, union_all
+from lapsewatch.operators.payments import lifetime_history
+from lapsewatch.operators.reshaping import melt, stack, union_all
+from lapsewatch.plans.features import lifetime_member_profile
+from lapsewatch.runtime import checkpoint
 from lapsewatch.schema import CUTOFF, DATE_COLUMNS, LABEL, USER
 from lapsewatch.sources.tables import load_by_name, load_table, load_tables
 
 EMPTIEST_COLUMNS = 10
 LOG_PERCENTS = (25, 50, 75, 99)
+PLAN_VARIABLES = ("plan_days_median", "last_plan_days", "avg_plan_price")
 
 
 def _each_table(spark: SparkSession, data_dir: str, profile: Callable[[DataFrame], DataFrame]) -> DataFrame:
     return stack({name: profile(table) for name, table in load_by_name(spark, data_dir).items()}, profiling.TABLE)
 
 
-def _columns_of_type(table: DataFrame, kind: type[DataType]) -> DataFrame:
-    return table.select([field.name for field in table.schema if isinstance(field.dataType, kind)])
-
-
 def _measures(name: str, table: DataFrame) -> DataFrame:
     """The numeric columns, without dates and file positions, which only look like numbers."""
-    return _columns_of_type(table.drop("seq", *DATE_COLUMNS.get(name, ())), NumericType)
+    return profiling.columns_of_type(table.drop("seq", *DATE_COLUMNS.get(name, ())), NumericType)
 
 
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,9 @@ def describe_date_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, distinct count and most frequent value of every raw text column, which exposes hot keys."""
-    return _each_table(spark, data_dir, lambda table: profiling.describe_text(_columns_of_type(table, StringType)))
+    return _each_table(
+        spark, data_dir, lambda table: profiling.describe_text(profiling.columns_of_type(table, StringType))
+    )
 
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,11 +87,30 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.frequency_tables(values, "value", by=["variable"])
 
 
+def plan_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency tables of the paying users' typical plan length, latest plan length and mean list price."""
+    plans = lifetime_history(load_table(spark, data_dir, "payments"))
+    return profiling.frequency_tables(melt(plans, PLAN_VARIABLES, "variable"), "value", by=["variable"])
+
+
+def _joined_users(spark: SparkSession, data_dir: str, cutoff: date) -> DataFrame:
+    labels, members, payments = load_tables(spark, data_dir, "churn_labels", "members", "payments")
+    return features.join_history(labels.select(USER, LABEL), members, payments, cutoff)
+
+
 def null_counts(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """The ten emptiest columns of the joined user table before any filling, to decide what needs a default."""
-    labels, members, payments = load_tables(spark, data_dir, "churn_labels", "members", "payments")
-    joined = features.join_history(labels.select(USER, LABEL), members, payments, cutoff)
-    return profiling.emptiest_columns(joined, EMPTIEST_COLUMNS)
+    return profiling.emptiest_columns(_joined_users(spark, data_dir, cutoff), EMPTIEST_COLUMNS)
+
+
+def describe_joined_users(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """A profile of every column of the joined user table before any filling, to decide what needs cleaning."""
+    return profiling.describe_table(checkpoint(_joined_users(spark, data_dir, cutoff)))
+
+
+def describe_member_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A profile of every column of the labelled users' member data and lifetime payment summary."""
+    return profiling.describe_table(checkpoint(lifetime_member_profile(spark, data_dir)))
 
 
 def temporal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

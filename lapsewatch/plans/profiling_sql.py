@@ -1,14 +1,19 @@
 """The results of :mod:`lapsewatch.plans.profiling` as DuckDB SQL."""
 
 from lapsewatch.plans.common_sql import RAW_COLUMNS, RAW_DATES, day, present, union
-from lapsewatch.plans.features_sql import DATED_MEMBERS, PAYMENT_HISTORY
+from lapsewatch.plans.features_sql import (
+    DATED_MEMBERS,
+    LIFETIME_HISTORY,
+    LIFETIME_MEMBER_PROFILE,
+    TRANSACTION_AGGREGATES,
+)
 from lapsewatch.schema import TABLES
 
-NUMBER_SUMMARY = """
-count(value) AS value_count, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min_value,
-quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50, quantile_cont(value, 0.75) AS p75,
-max(value) AS max_value
+_DISTRIBUTION = """
+avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min_value, quantile_cont(value, 0.25) AS p25,
+quantile_cont(value, 0.5) AS p50, quantile_cont(value, 0.75) AS p75, max(value) AS max_value
 """
+NUMBER_SUMMARY = f"count(value) AS value_count, {_DISTRIBUTION}"
 
 
 def _about(table: str, column: str) -> str:
@@ -54,7 +59,13 @@ DISTINCT_COUNTS = union(
     for table, column, _ in RAW_COLUMNS
 )
 
-VALUE_COUNTS = """
+_FREQUENCIES = """
+count(*) AS frequency, count(*) / sum(count(*)) OVER (PARTITION BY variable) AS share,
+row_number() OVER (PARTITION BY variable ORDER BY count(*) DESC, value)::INT AS position
+FROM observed WHERE value IS NOT NULL GROUP BY variable, value
+"""
+
+VALUE_COUNTS = f"""
 WITH observed AS (
     SELECT 'is_churn' AS variable, is_churn AS value FROM churn_labels
     UNION ALL SELECT 'registered_via', registered_via FROM members
@@ -64,17 +75,52 @@ WITH observed AS (
     UNION ALL SELECT 'auto_renew_count', coalesce(sum(is_auto_renew), 0)
               FROM payments WHERE msno IS NOT NULL GROUP BY msno
 )
-SELECT variable, value::BIGINT AS value, count(*) AS frequency,
-       count(*) / sum(count(*)) OVER (PARTITION BY variable) AS share,
-       row_number() OVER (PARTITION BY variable ORDER BY count(*) DESC, value)::INT AS position
-FROM observed WHERE value IS NOT NULL GROUP BY variable, value
+SELECT variable, value::BIGINT AS value, {_FREQUENCIES}
 """
 
+PLAN_VALUE_COUNTS = f"""
+WITH observed AS (
+    UNPIVOT (SELECT plan_days_median, last_plan_days::DOUBLE AS last_plan_days, avg_plan_price FROM ({LIFETIME_HISTORY}))
+    ON COLUMNS(*) INTO NAME variable VALUE value
+)
+SELECT variable, value, {_FREQUENCIES}
+"""
+
+_JOINED_USERS = f"""
+SELECT * REPLACE (nullif(gender, '') AS gender)
+FROM churn_labels LEFT JOIN ({DATED_MEMBERS}) USING (msno) LEFT JOIN ({TRANSACTION_AGGREGATES}) USING (msno)
+"""
+
+
+def _describe_table(table: str) -> str:
+    """Every value is carried as text, and read back as the type of its column."""
+    return f"""
+    WITH described AS (
+        SELECT column_name, row_number() OVER ()::INT AS position,
+               replace(replace(lower(column_type), 'varchar', 'string'), 'integer', 'int') AS data_type
+        FROM (DESCRIBE {table})
+    ), cells AS (
+        SELECT *, if(data_type = 'string', cell, NULL) AS text, count(text) OVER (PARTITION BY column_name, cell) AS n,
+               CASE WHEN data_type = 'date' THEN cell::DATE - DATE '1970-01-01' END AS day,
+               CASE WHEN data_type NOT IN ('string', 'date') THEN cell::DOUBLE END AS value
+        FROM (FROM (SELECT COLUMNS(*)::VARCHAR FROM ({table})) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (*)))
+        JOIN described USING (column_name)
+    )
+    SELECT column_name, position, data_type, count(*) AS row_count, count(cell) AS non_null_count,
+           count(DISTINCT cell) AS distinct_count, {_DISTRIBUTION},
+           {_day_of("avg(day)")} AS mean_date, {_day_of("min(day)")} AS min_date,
+           {_day_of("quantile_cont(day, 0.25)")} AS p25_date, {_day_of("quantile_cont(day, 0.5)")} AS p50_date,
+           {_day_of("quantile_cont(day, 0.75)")} AS p75_date, {_day_of("max(day)")} AS max_date,
+           first(text ORDER BY n DESC, text) AS top_value, max(n) FILTER (data_type = 'string') AS top_count
+    FROM cells GROUP BY column_name, position, data_type
+    """
+
+
+DESCRIBE_JOINED_USERS = _describe_table(_JOINED_USERS)
+DESCRIBE_MEMBER_PROFILE = _describe_table(LIFETIME_MEMBER_PROFILE)
+
 NULL_COUNTS = f"""
-WITH joined AS (
-    SELECT * REPLACE (nullif(gender, '') AS gender)
-    FROM churn_labels LEFT JOIN ({DATED_MEMBERS}) USING (msno) LEFT JOIN ({PAYMENT_HISTORY}) USING (msno)
-), gaps AS (
+WITH joined AS ({_JOINED_USERS}), gaps AS (
     UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM joined) ON COLUMNS(*) INTO NAME column_name VALUE null_count
 )
 SELECT column_name, row_number() OVER (ORDER BY null_count DESC, column_name)::INT AS position, null_count,

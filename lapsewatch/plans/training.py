@@ -128,6 +128,12 @@ def forest_feature_importance(spark: SparkSession, data_dir: str, learner: Fores
     return explain.impurity_importance(spark, fit_on_features(spark, data_dir, learner, version=1).model)
 
 
+def importance_by_group(spark: SparkSession, data_dir: str, learner: Forest = recipes.DEEP_FOREST) -> DataFrame:
+    """How the deep forest's importance divides among the four groups of the 44 version 2 features."""
+    forest = fit_on_features(spark, data_dir, learner).model
+    return explain.importance_by_source(explain.impurity_importance(spark, forest))
+
+
 def boosted_split_importance(spark: SparkSession, data_dir: str, learner: Boosting = recipes.FINAL) -> DataFrame:
     """The 25 features that the final model splits on most often."""
     return explain.split_importance(spark, fit_on_features(spark, data_dir, learner).model)

@@ -22,12 +22,15 @@ class BatchTable:
     With a ``key``, a row replaces those of earlier batches with that key, and a write costs only the changed rows.
     After ``max_changes`` such batches, the next is written as a full copy, which keeps reads short. Folders before
     the latest full copy are no longer read; removing them is left to the storage's retention rules.
+
+    With ``columns_vary``, batches may differ in their columns, which are then matched by name.
     """
 
     spark: SparkSession
     path: str
     key: tuple[str, ...] = ()
     max_changes: int | None = 16
+    columns_vary: bool = False
 
     def last_batch(self) -> int | None:
         """The number of the latest complete batch, if any."""
@@ -69,7 +72,7 @@ class BatchTable:
 
     def _scan(self, folders: list[str]) -> DataFrame:
         paths = [files.literal(f"{self.path}/{name}") for name in folders]
-        return self.spark.read.option("mergeSchema", True).parquet(*paths)
+        return self.spark.read.option("mergeSchema", self.columns_vary).parquet(*paths)
 
     def _resolve(self, folders: list[str]) -> DataFrame:
         rows = self._scan(folders)

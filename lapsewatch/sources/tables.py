@@ -1,7 +1,10 @@
 """The input tables. A data folder holds each as ``<table>.parquet`` or ``<table>.csv``, a file or a folder of files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewatch.runtime import in_parallel
 from lapsewatch.schema import DATE_COLUMNS, RAW_TABLES, TABLES, InputError, require_columns
 from lapsewatch.sources import files
 from lapsewatch.sources.csv_tables import read_csv
@@ -16,7 +19,7 @@ def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     paths = {name: _locate(spark, data_dir, name) for name in names}
     if missing := [name for name, path in paths.items() if path is None]:
         raise InputError(f"missing input in {data_dir}: {', '.join(missing)} (looked for {', '.join(_EXTENSIONS)})")
-    return [read_table(spark, path, name) for name, path in paths.items()]
+    return in_parallel(spark, *[partial(read_table, spark, path, name) for name, path in paths.items()])
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

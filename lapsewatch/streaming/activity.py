@@ -77,13 +77,14 @@ def _visits(logs: DataFrame) -> DataFrame:
 def _mark_first_visits(visits: DataFrame, seen: DataFrame | None) -> DataFrame:
     """Add ``user_count``: 1 if the user is new to that day, else 0.
 
-    The stored pairs are first cut down to those of this batch. For a batch of ordinary size that is a scan against a
-    broadcast, so the ever-growing table is not shuffled.
+    The stored pairs are first cut down to those of this batch. The scan skips files outside the batch's days, and
+    for a batch of ordinary size the rest is checked against a broadcast, so the ever-growing table is not shuffled.
     """
     if seen is None:
         return visits.withColumn("user_count", F.lit(1))
     visits = checkpoint(visits)
-    known = seen.join(broadcast_if_small(visits.select(_USER_DAY)), _USER_DAY, "left_semi")
+    in_period = seen.where(F.col("log_date").between(*visits.agg(F.min("log_date"), F.max("log_date")).first()))
+    known = in_period.join(broadcast_if_small(visits.select(_USER_DAY)), _USER_DAY, "left_semi")
     return fill_missing(attach(visits, known.withColumn("user_count", F.lit(0)), on=_USER_DAY), ["user_count"], 1)
 
 

@@ -35,7 +35,7 @@ class TrendStore:
 
         arrived = daily = checkpoint(activity.daily_totals(logs.where(F.col(USER).isNotNull())))
         if (known := self._users.read_before(batch)) is not None:
-            touched = restrict_to(known, broadcast_if_small(arrived.select(USER).distinct()))
+            touched = restrict_to(known, broadcast_if_small(arrived.select(USER)))
             daily = activity.merge_daily_totals(touched.select(USER, F.inline("days")), arrived)
 
         # One entry per calendar day, however many rows the user has.

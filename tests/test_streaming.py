@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lapsewatch.feature_sets import USAGE_FEATURES
 from lapsewatch.operators import features
 from lapsewatch.operators.activity import clean_logs
-from lapsewatch.plans.features_sql import ACTIVITY_WINDOW_FEATURES, LISTENER_USAGE, PAYMENT_HISTORY, zero_filled
+from lapsewatch.plans.features_sql import ACTIVITY_WINDOW_FEATURES, LISTENER_USAGE, TRANSACTION_AGGREGATES, zero_filled
 from lapsewatch.plans.training import fit_baseline_on_everyone
 from lapsewatch.sources.batch_table import BatchTable
 from lapsewatch.sources.tables import load_table, load_tables
@@ -99,7 +99,7 @@ def test_payment_history(spark, awkward_dir, feed):
     out_dir = feed(
         "payments", AWKWARD["payments"], lambda inbox, out: payments.track_payment_history(spark, inbox, labels, out)
     )
-    filled = f"SELECT * REPLACE ({zero_filled(['has_cancelled'])}) FROM ({PAYMENT_HISTORY})"
+    filled = f"SELECT * REPLACE ({zero_filled(['has_cancelled'])}) FROM ({TRANSACTION_AGGREGATES})"
     assert_matches_sql(payments.payment_snapshot(spark, out_dir), filled, awkward_dir)
 
 

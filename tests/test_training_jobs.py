@@ -82,6 +82,12 @@ def test_forest_importances_add_up_within_and_across_feature_groups(spark, small
     assert lines.sort_values("position").importance.is_monotonic_decreasing
 
 
+def test_the_feature_groups_share_all_importance(spark, small_dir):
+    groups = training.importance_by_group(spark, small_dir, recipes.FOREST).collect()
+    assert {line.source: line.features for line in groups} == {"baseline": 9, "txn-new": 6, "logs": 25, "interactions": 4}
+    assert sum(line.importance for line in groups) == pytest.approx(1)
+
+
 @pytest.mark.parametrize(
     "job, candidates, ranked_by, report",
     [
@@ -108,6 +114,19 @@ def test_a_comparison_follows_from_its_written_scores(spark, medium_dir, tmp_pat
         assert line.roc_auc >= 0.55
 
 
+def test_block_gains_add_up_to_the_lead_over_guessing(spark, medium_dir):
+    steps = sorted(comparison.feature_block_gains(spark, medium_dir).collect(), key=lambda step: step.n_features)
+    assert [step[:2] for step in steps] == [
+        ("baseline", 9),
+        ("payment", 15),
+        ("usage", 25),
+        ("trend", 40),
+        ("interaction", 44),
+    ]
+    assert list(0.5 + np.cumsum([step.roc_auc_gain for step in steps])) == pytest.approx([s.roc_auc for s in steps])
+    assert steps[-1].roc_auc >= 0.65
+
+
 @pytest.fixture(scope="module")
 def final_run(spark, medium_dir, tmp_path_factory):
     out_dir = tmp_path_factory.mktemp("final")
