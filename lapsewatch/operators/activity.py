@@ -117,8 +117,11 @@ def daily_totals(logs: DataFrame) -> DataFrame:
 
 
 def merge_daily_totals(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """The :func:`daily_totals` of two sets of logs taken together."""
-    return earlier.unionByName(later).groupBy(USER, "log_date").agg(*named(_totals_of_totals()))
+    """The :func:`daily_totals` of two sets of logs taken together.
+
+    Both are already reduced to days, so they go straight to their user's task, where the windows need them too.
+    """
+    return earlier.unionByName(later).repartition(USER).groupBy(USER, "log_date").agg(*named(_totals_of_totals()))
 
 
 def totals_with_windows(daily: DataFrame, windows: Sequence[int] = WINDOW_DAYS, *extra: Column) -> DataFrame:

@@ -6,13 +6,14 @@ slices before it become its offset, and a row's result is that offset plus its s
 slices are cut affects the balance only, never the result.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.numeric import or_zero, total
 from lapsewatch.operators.joins import broadcast_if_small, join_matching_nulls
+from lapsewatch.operators.reshaping import named
 from lapsewatch.runtime import checkpoint
 
 _SLICE, _SEAT, _FIRST_SEAT = "_slice", "_seat", "_first_seat"
@@ -23,8 +24,7 @@ def _slices_with_offsets(
 ) -> DataFrame:
     """Sort ``rows`` into slices, with consecutive seat numbers within each.
 
-    For each amount, ``<name>_before`` is its sum over the group's earlier slices, ``<name>_through`` includes the
-    row's own slice, and ``<name>_total`` covers the whole group.
+    For each amount, ``<name>_before`` is its sum over the group's earlier slices, and ``<name>_total`` over all.
     """
     # Ties are split by the partition they came from, so that a flood of identical rows does not fill one slice.
     spread = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*by, *order, "_origin")
@@ -42,7 +42,6 @@ def _slices_with_offsets(
     sums = {}
     for name in amounts:
         sums[f"{name}_before"] = F.sum(name).over(so_far) - F.col(name)
-        sums[f"{name}_through"] = F.sum(name).over(so_far)
         sums[f"{name}_total"] = F.sum(name).over(whole_group)
     offsets = checkpoint(subtotals.withColumns(sums).drop(*amounts))
     return join_matching_nulls(slices, broadcast_if_small(offsets), [*by, _SLICE])
@@ -74,47 +73,10 @@ def running_totals(
     by: Sequence[str] = (),
 ) -> DataFrame:
     """For each amount, add its running sum in ``order`` as ``<name>`` and its group's sum as ``<name>_total``."""
-    return _accumulate(_slices_with_offsets(rows, order, by, amounts), rows.columns, by, amounts)
-
-
-def rows_at_positions(
-    counted: DataFrame,
-    order: Sequence[Column | str],
-    count: str,
-    positions: Callable[[Column], Sequence[Column]],
-    *,
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """From rows that each stand for ``count`` items, pick those that hold the items at certain positions.
-
-    ``positions`` maps a group's number of items to the wanted positions, counted from 0 in ``order``. The rows come
-    back with ``first_position``, ``last_position`` and ``group_size``. Only the few slices that hold a wanted
-    position are shuffled a second time.
-    """
-    amounts = {"_items": F.col(count)}
-    wanted = F.array(*positions(F.col("_items_total")))
-
-    def holds_wanted(first: Column, end: Column) -> Column:
-        return F.exists(wanted, lambda position: (position >= first) & (position < end))
-
-    sliced = _slices_with_offsets(counted, order, by, amounts)
-    near = sliced.where(holds_wanted(F.col("_items_before"), F.col("_items_through")))
-    first = F.col("_items") - F.col(count)
-    return (
-        _accumulate(near, counted.columns, by, amounts)
-        .where(holds_wanted(first, F.col("_items")))
-        .withColumns({"first_position": first, "last_position": F.col("_items") - 1})
-        .withColumnRenamed("_items_total", "group_size")
-        .drop("_items")
-    )
-
-
-def _accumulate(sliced: DataFrame, keep: Sequence[str], by: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
     so_far = Window.partitionBy(*by, _SLICE).orderBy(_SEAT).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = [
-        (F.col(f"{name}_before") + or_zero(F.sum(amount).over(so_far))).alias(name) for name, amount in amounts.items()
-    ]
-    return sliced.select(*keep, *sums, *[f"{name}_total" for name in amounts])
+    sums = {name: F.col(f"{name}_before") + or_zero(F.sum(amount).over(so_far)) for name, amount in amounts.items()}
+    sliced = _slices_with_offsets(rows, order, by, amounts)
+    return sliced.select(*rows.columns, *named(sums), *[f"{name}_total" for name in amounts])
 
 
 def with_position(report: DataFrame, *order: Column | str) -> DataFrame:

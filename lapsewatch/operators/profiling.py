@@ -11,7 +11,7 @@ from lapsewatch.functions.numeric import or_zero, total
 from lapsewatch.operators.cleaning import date_values, parse_dates, present_values
 from lapsewatch.operators.joins import attach
 from lapsewatch.operators.ordering import running_totals, top_rows
-from lapsewatch.operators.quantiles import QUARTILES, SKETCH_ACCURACY, count_values, exact_quantiles
+from lapsewatch.operators.quantiles import QUARTILES, SKETCH_ACCURACY, exact_quantiles
 from lapsewatch.operators.reshaping import aggregate_each, melt, stack, union_all
 from lapsewatch.runtime import in_parallel
 from lapsewatch.schema import USER
@@ -116,10 +116,22 @@ def _day_of(day_number: Column) -> Column:
 
 
 def _with_quartiles(summary: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Add the quartiles of all columns of all tables, found with one sort. The broadcast has a row per column."""
-    values = stack({name: melt(table, table.columns, COLUMN) for name, table in tables.items()}, TABLE)
-    quartiles = exact_quantiles(values, "value", QUARTILES, by=[TABLE, COLUMN])
-    return summary.join(F.broadcast(quartiles), [TABLE, COLUMN], "left")
+    """Add the quartiles of all columns of all tables, found together.
+
+    On the way, each value carries the number of its column, which is far cheaper to group by than two names.
+    """
+    names, values = [], []
+    for name, table in tables.items():
+        cells = table.select(F.posexplode(F.array(*[F.col(column).cast("double") for column in table.columns])))
+        values.append(cells.select((F.col("pos") + len(names)).alias("number"), F.col("col").alias("value")))
+        names += [F.struct(F.lit(name).alias(TABLE), F.lit(column).alias(COLUMN)) for column in table.columns]
+    quartiles = exact_quantiles(union_all(values), "value", QUARTILES, by=["number"])
+    per_column = quartiles.withColumn("names", F.get(F.array(*names), "number")).select("names.*", *QUARTILES)
+    return summary.join(F.broadcast(per_column), [TABLE, COLUMN], "left")
+
+
+def _count_values(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    return rows.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("frequency"))
 
 
 def describe_text(table: DataFrame) -> DataFrame:
@@ -127,7 +139,7 @@ def describe_text(table: DataFrame) -> DataFrame:
 
     def profile(name: str) -> DataFrame:
         commonest = F.min(F.struct((-F.col("frequency")).alias("rarity"), F.col(name).alias("text")))
-        return count_values(table, name).agg(
+        return _count_values(table, name).agg(
             total("frequency").alias("value_count"),
             F.count("*").alias("distinct_count"),
             commonest["text"].alias("top_value"),
@@ -200,7 +212,7 @@ def estimated_percentiles(table: DataFrame, percents: Sequence[int]) -> DataFram
 def frequency_tables(values: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """Each group's non-null values with their frequency, share and position by frequency, ties to the smaller."""
     amounts = {"position": F.lit(1), "counted": F.col("frequency")}
-    ranked = running_totals(count_values(values, value, by), [F.desc("frequency"), value], amounts, by=by)
+    ranked = running_totals(_count_values(values, value, by), [F.desc("frequency"), value], amounts, by=by)
     portion = F.col("frequency") / F.col("counted_total")
     return ranked.select(*by, value, "frequency", portion.alias("share"), F.col("position").cast("int"))
 

@@ -1,60 +1,97 @@
-"""Exact quantiles of groups of any size.
+"""Exact quantiles of groups of any size, without sorting or shuffling the values.
 
-Spark's own ``percentile`` gathers every distinct value of a group in the memory of one task. Here the distinct
-values are counted, range-sorted over the cluster, and only the neighbours of each quantile are brought together.
+Spark's own ``percentile`` gathers every distinct value of a group in the memory of one task. Here a first scan counts
+the values in narrow bins, which shows the few bins that hold a wanted position. Further scans split just those bins,
+until each holds a single distinct value. That usually takes two scans, three for a trillion values, and never more
+than four. Only the counts of bins are shuffled.
 """
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.operators.ordering import rows_at_positions
+from lapsewatch.operators.cleaning import present_values
+from lapsewatch.operators.joins import broadcast_if_small, join_matching_nulls
+from lapsewatch.runtime import checkpoint
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 # Where an estimate will do, the sketch is off by about one position in this many.
 SKETCH_ACCURACY = 10_000
+# A bin is split into this many of equal width or, if it holds no more values than that, into its distinct values.
+BIN_SPLITS = 250_000
 
+_BINS_PER_LOG_UNIT = 256
+# The natural logarithm of every finite, non-zero double lies within this distance of 0.
+_LOG_RANGE = 745
 
-def count_values(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """Each group's distinct non-null values of the column ``value``, with their ``frequency``."""
-    return rows.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("frequency"))
 
+def exact_quantiles(
+    rows: DataFrame, value: str, quantiles: Mapping[str, float], by: Sequence[str] = (), splits: int = BIN_SPLITS
+) -> DataFrame:
+    """One row per group with a column per named quantile of ``value``. Null and NaN are skipped.
 
-def exact_quantiles(rows: DataFrame, value: str, quantiles: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
-    """One row per group with a column per named quantile of ``value``. Nulls are skipped.
-
-    Quantile ``p`` lies at position ``p * (n - 1)`` among the ``n`` sorted values, linearly interpolated.
+    Quantile ``p`` lies at position ``p * (n - 1)`` among the ``n`` sorted values, linearly interpolated. ``rows`` is
+    read several times and must give the same values each time, so pass a stored table.
     """
-    return quantiles_of_counts(count_values(rows, value, by), value, quantiles, by)
-
-
-def quantiles_of_counts(
-    counts: DataFrame, value: str, quantiles: Mapping[str, float], by: Sequence[str] = ()
-) -> DataFrame:
-    """As :func:`exact_quantiles`, from the result of :func:`count_values`."""
     if not all(0 <= p <= 1 for p in quantiles.values()):
         raise ValueError(f"quantiles must lie between 0 and 1: {dict(quantiles)}")
+    positions = {name: _position(p) for name, p in quantiles.items()}
+    is_wanted = F.greatest(*[_holds(below + step) for below, _ in positions.values() for step in (0, 1)])
 
-    def neighbours(size: Column) -> list[Column]:
-        return [_position(p, size)[0] + step for p in quantiles.values() for step in (0, 1)]
+    values = rows.select(*by, present_values(rows, value).cast("double").alias("_value")).dropna(subset="_value")
+    values = values.withColumn("_first_bin", _logarithmic_bin(F.col("_value")))
+    bins = checkpoint(_first_bins(values, by).where(is_wanted))
+    is_settled = F.col("_low") == F.col("_high")
+    while not (unsettled := bins.where(~is_settled)).isEmpty():
+        bins = checkpoint(bins.where(is_settled).unionByName(_split(values, unsettled, by, splits).where(is_wanted)))
 
-    def value_at(position: Column) -> Column:
-        holds = position.between(F.col("first_position"), F.col("last_position"))
-        return F.max(F.when(holds, F.col(value).cast("double")))
+    def interpolated(below: Column, fraction: Column) -> Column:
+        low, high = (F.max(F.when(_holds(position), F.col("_low"))) for position in (below, below + 1))
+        return F.when((F.max(fraction) == 0) | (low == high), low).otherwise(low + (high - low) * F.max(fraction))
 
-    def interpolated(p: float) -> Column:
-        below, fraction = _position(p, F.col("group_size"))
-        low, high, weight = value_at(below), value_at(below + 1), F.max(fraction)
-        return F.when((weight == 0) | (low == high), low).otherwise(low + (high - low) * weight)
+    return bins.groupBy(*by).agg(*[interpolated(*position).alias(name) for name, position in positions.items()])
 
-    picked = rows_at_positions(counts, [value], "frequency", neighbours, by=by)
-    return picked.groupBy(*by).agg(*[interpolated(p).alias(name) for name, p in quantiles.items()])
 
-
-def _position(p: float, size: Column) -> tuple[Column, Column]:
+def _position(p: float) -> tuple[Column, Column]:
     """The whole and fractional part of ``p * (size - 1)``, in integers so that a whole position is hit exactly."""
-    ratio = Fraction(p).limit_denominator(10_000)
-    scaled = (size - 1) * ratio.numerator
+    ratio = Fraction(p).limit_denominator(1_000_000)
+    scaled = (F.col("_size") - 1) * ratio.numerator
     return F.call_function("div", scaled, F.lit(ratio.denominator)), scaled % ratio.denominator / ratio.denominator
+
+
+def _holds(position: Column) -> Column:
+    return position.between(F.col("_before"), F.col("_before") + F.col("_count") - 1)
+
+
+def _logarithmic_bin(value: Column) -> Column:
+    """Bins that are 0.4% wide at any magnitude, so that they suit data of any scale without a pass to measure it.
+
+    They are numbered by integers, which Spark groups by twice as fast as by doubles.
+    """
+    magnitude = F.least(F.log(F.abs(value)), F.lit(_LOG_RANGE)) + _LOG_RANGE
+    return (F.signum(value) * magnitude * _BINS_PER_LOG_UNIT).cast("int")
+
+
+def _count_bins(values: DataFrame, within: Sequence[str], bin_of_value: Column) -> DataFrame:
+    """Each bin's least and greatest value, its count, and the count of the lower bins ``within`` the same keys."""
+    bins = values.groupBy(*within, bin_of_value).agg(
+        F.min("_value").alias("_low"), F.max("_value").alias("_high"), F.count("*").alias("_count")
+    )
+    return bins.withColumn("_lower", F.sum("_count").over(Window.partitionBy(*within).orderBy("_low")) - F.col("_count"))
+
+
+def _first_bins(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """All bins, each with the number of its group's values ``_before`` it and the group's ``_size``."""
+    bins = _count_bins(values, by, F.col("_first_bin")).withColumnRenamed("_lower", "_before")
+    return bins.withColumn("_size", F.sum("_count").over(Window.partitionBy(*by)))
+
+
+def _split(values: DataFrame, bins: DataFrame, by: Sequence[str], splits: int) -> DataFrame:
+    """The parts of ``bins``, described by the same columns."""
+    keys, value, low, high = [*by, "_first_bin"], F.col("_value"), F.col("_low"), F.col("_high")
+    inside = join_matching_nulls(values, broadcast_if_small(bins), keys).where(value.between(low, high))
+    part = F.when(F.col("_count") <= splits, value).otherwise(F.rint(F.try_divide(value - low, high - low) * splits))
+    parts = _count_bins(inside, [*keys, "_before", "_size"], part)
+    return parts.withColumn("_before", F.col("_before") + F.col("_lower")).select(bins.columns)

@@ -69,7 +69,7 @@ def class_means(users: DataFrame, features: Sequence[str]) -> DataFrame:
 def class_histograms(
     users: DataFrame, features: Sequence[str], bins: int = HISTOGRAM_BINS, cap: float = HISTOGRAM_CAP
 ) -> DataFrame:
-    """Each feature's density per class in equal-width bins, empty ones included. ``users`` is read twice.
+    """Each feature's density per class in equal-width bins, empty ones included. Pass a stored table.
 
     Values above the quantile ``cap`` count as that quantile, so that outliers do not flatten the picture. A constant
     feature gets a range of 1 around its value.

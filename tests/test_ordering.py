@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.ordering import number_rows, running_totals, top_rows
-from lapsewatch.operators.quantiles import exact_quantiles
+from lapsewatch.operators.quantiles import BIN_SPLITS, exact_quantiles
 from tests.compare import assert_same_rows
 from tests.samples import frame
 
@@ -62,6 +62,23 @@ def test_quantiles_interpolate_like_numpy(spark, rows):
     assert_same_rows(exact_quantiles(table, "v", quantiles, by=["g"]).collect(), expected)
 
 
+@pytest.mark.parametrize("splits", [8, BIN_SPLITS])
+def test_quantiles_are_exact_however_the_values_crowd(spark, splits):
+    rng = np.random.default_rng(5)
+    groups = {
+        "neighbours": 0.5 + rng.integers(0, 50, 1_001) * np.spacing(0.5),
+        "crowded": 1e9 + rng.normal(size=1_001),
+        "every magnitude": rng.choice([-1, 0, 1], 1_001) * 10.0 ** rng.uniform(-323, 307, 1_001),
+        "mostly tied": np.where(rng.random(1_001) < 0.7, 100.0, 100 + rng.normal(size=1_001) / 100),
+        "infinite": np.array([-np.inf] * 200 + [1.0] * 500 + [np.inf] * 301),
+    }
+    rows = [(group, value) for group, values in groups.items() for value in [*values, np.nan]]
+    quantiles = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
+    found = exact_quantiles(frame(spark, rows, "g STRING, v DOUBLE"), "v", quantiles, by=["g"], splits=splits)
+    expected = [(group, *np.sort(values)[[100, 500, 900]].tolist()) for group, values in groups.items()]
+    assert_same_rows(found.collect(), expected, tolerance=0)
+
+
 def test_a_quantile_on_a_whole_position_is_that_very_value(spark):
     # In floating point, 0.07 * 100 is a little more than 7, which would mix in the huge next value.
     values = frame(spark, [(index / 10 if index <= 7 else 1e18,) for index in range(101)], "v DOUBLE")
