@@ -44,7 +44,8 @@ _WINDOW_MEASURES = ("secs", "plays")
 def clean_logs(logs: DataFrame) -> DataFrame:
     """Logs with real dates, NaN seconds as null, and all plays of a row added up in ``total_songs``."""
     plays = sum(or_zero(F.col(name)).cast("long") for name in PLAY_COLUMNS)
-    return parse_dates(logs, "log_date").withColumns({"total_secs": nan_to_null(F.col("total_secs")), "total_songs": plays})
+    secs = nan_to_null(F.col("total_secs"))
+    return parse_dates(logs, "log_date").withColumns({"total_secs": secs, "total_songs": plays})
 
 
 def _totals_of_logs() -> dict[str, Column]:

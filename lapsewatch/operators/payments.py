@@ -71,8 +71,8 @@ def _history_of_payments() -> dict[str, Column]:
 
 def _tally(payments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A partial history per key and per combination of plan length and amount that the user bought."""
-    last_seqs = {f"{last}_seq": F.max(F.when(F.col(name).isNotNull(), F.col("seq"))) for name, last in LAST_VALUES.items()}
-    return payments.groupBy(*keys, *MEDIANS).agg(*named(_history_of_payments() | last_seqs))
+    seqs = {f"{last}_seq": F.max(F.when(F.col(name).isNotNull(), F.col("seq"))) for name, last in LAST_VALUES.items()}
+    return payments.groupBy(*keys, *MEDIANS).agg(*named(_history_of_payments() | seqs))
 
 
 def _history_of_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from lapsewatch.operators.cleaning import date_values, parse_dates, present_valu
 from lapsewatch.operators.joins import attach
 from lapsewatch.operators.ordering import running_totals, top_rows
 from lapsewatch.operators.quantiles import QUARTILES, SKETCH_ACCURACY, exact_quantiles
-from lapsewatch.operators.reshaping import aggregate_each, melt, stack, union_all
+from lapsewatch.operators.reshaping import aggregate_each, stack, union_all
 from lapsewatch.runtime import in_parallel
 from lapsewatch.schema import USER
 

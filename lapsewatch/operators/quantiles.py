@@ -79,7 +79,9 @@ def _count_bins(values: DataFrame, within: Sequence[str], bin_of_value: Column)
     bins = values.groupBy(*within, bin_of_value).agg(
         F.min("_value").alias("_low"), F.max("_value").alias("_high"), F.count("*").alias("_count")
     )
-    return bins.withColumn("_lower", F.sum("_count").over(Window.partitionBy(*within).orderBy("_low")) - F.col("_count"))
+    # The window runs over bins, of which there are a few hundred thousand at most, however many values they hold.
+    rising = Window.partitionBy(*within).orderBy("_low")
+    return bins.withColumn("_lower", F.sum("_count").over(rising) - F.col("_count"))
 
 
 def _first_bins(values: DataFrame, by: Sequence[str]) -> DataFrame:

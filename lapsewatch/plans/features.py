@@ -19,6 +19,7 @@ from lapsewatch.operators.joins import attach, restrict_to
 from lapsewatch.operators.reshaping import named
 from lapsewatch.runtime import checkpoint, in_parallel, new_folder
 from lapsewatch.schema import CUTOFF, LABEL, RAW_TABLES, SEED, USER
+from lapsewatch.sources import files
 from lapsewatch.sources.csv_tables import stage
 from lapsewatch.sources.feature_store import FeatureRecipe, StagedFeatures, find_staged_features, stage_features
 from lapsewatch.sources.tables import load_table, load_tables
@@ -61,12 +62,16 @@ def build_features(
     return stage_features(table, FeatureRecipe(version, cutoff, constants), out_dir)
 
 
-def feature_table_v1(spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = CUTOFF) -> DataFrame:
+def feature_table_v1(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
     """Write the model-ready table of 26 payment, tenure and usage features per labelled user."""
     return build_features(spark, data_dir, out_dir, version=1, cutoff=cutoff).table
 
 
-def feature_table_v2(spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = CUTOFF) -> DataFrame:
+def feature_table_v2(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
     """Write the model-ready table of 44 features, which adds listening trends and interaction flags."""
     return build_features(spark, data_dir, out_dir, version=2, cutoff=cutoff).table
 
@@ -78,7 +83,9 @@ def feature_version_parity(spark: SparkSession, data_dir: str, out_dir: str | No
     return audits.compare_versions(v1, v2, {name: REPLACED_IN_V2.get(name, name) for name in features_of(1)})
 
 
-def baseline_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = CUTOFF) -> DataFrame:
+def baseline_dataset(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
     """Stage each labelled user's cleaned profile and their payment history at the cutoff, as ``baseline``."""
     labels, members, paid = load_tables(spark, data_dir, "churn_labels", "members", "payments")
     baseline = features.baseline_table(labels.select(USER, LABEL), members, paid, cutoff)
@@ -166,9 +173,10 @@ def payment_features_at_cutoffs(
     the others, and returns the whole table.
     """
     path = f"{out_dir or new_folder(spark, 'backfill')}/payment_features"
-    snapshots = features.payment_features_at(*load_tables(spark, data_dir, "churn_labels", "members", "payments"), cutoffs)
+    labels, members, paid = load_tables(spark, data_dir, "churn_labels", "members", "payments")
+    snapshots = features.payment_features_at(labels, members, paid, cutoffs)
     snapshots.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("cutoff").parquet(path)
-    return spark.read.schema(snapshots.schema).parquet(path).select(snapshots.columns)
+    return spark.read.schema(snapshots.schema).parquet(files.literal(path)).select(snapshots.columns)
 
 
 def log_features_as_of(spark: SparkSession, data_dir: str, days: Sequence[date] = WEEK_ENDS) -> DataFrame:

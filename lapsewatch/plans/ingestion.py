@@ -60,10 +60,21 @@ def ingest_payment_exports(spark: SparkSession, data_dir: str, out_dir: str | No
     return lines.drop("text")
 
 
-def stored_log_days(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The rows, plays and seconds in each folder of a log table that is stored by day."""
-    logs = activity.clean_logs(daily_logs.read_days(spark, table_dir))
-    return logs.groupBy(daily_logs.DAY).agg(
+def store_logs_by_day(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, only_day: date | None = None
+) -> DataFrame:
+    """Convert the log to a typed table with a folder per day, and total the rows, plays and seconds of each.
+
+    The table is ``<out_dir>/logs_by_day``. With ``only_day``, just that day is loaded again and the others are kept.
+    """
+    path = f"{out_dir or new_folder(spark, 'logs')}/logs_by_day"
+    logs = load_table(spark, data_dir, "user_logs")
+    if only_day:
+        daily_logs.replace_day(logs, path, only_day)
+    else:
+        daily_logs.write_by_day(logs, path)
+    stored = activity.clean_logs(daily_logs.read_days(spark, path))
+    return stored.groupBy(daily_logs.DAY).agg(
         F.count("*").alias("row_count"), total("total_songs").alias("plays"), total("total_secs").alias("total_secs")
     )
 

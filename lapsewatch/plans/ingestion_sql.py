@@ -1,7 +1,7 @@
 """The results of :mod:`lapsewatch.plans.ingestion` as DuckDB SQL."""
 
 from lapsewatch.plans.common_sql import RAW_COLUMNS, day, present, union
-from lapsewatch.plans.features_sql import BASELINE_DATASET
+from lapsewatch.plans.features_sql import BASELINE_DATASET, CLEAN_LOGS
 
 
 def control_totals(empty_text_is_null: bool) -> str:
@@ -19,6 +19,12 @@ def control_totals(empty_text_is_null: bool) -> str:
 
 LOAD_CONTROL_TOTALS = control_totals(empty_text_is_null=False)
 
+STORE_LOGS_BY_DAY = f"""
+SELECT coalesce(log_date::VARCHAR, 'undated') AS log_day, count(*) AS row_count, sum(plays)::BIGINT AS plays,
+       coalesce(sum(secs), 0) AS total_secs
+FROM ({CLEAN_LOGS}) GROUP BY log_day
+"""
+
 READ_STAGED_TABLE = f"""
 SELECT msno, is_churn, gender, registration_init_time, txn_first_date, txn_last_date, txn_count,
        actual_amount_paid_median

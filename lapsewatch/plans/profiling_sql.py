@@ -80,7 +80,8 @@ SELECT variable, value::BIGINT AS value, {_FREQUENCIES}
 
 PLAN_VALUE_COUNTS = f"""
 WITH observed AS (
-    UNPIVOT (SELECT plan_days_median, last_plan_days::DOUBLE AS last_plan_days, avg_plan_price FROM ({LIFETIME_HISTORY}))
+    UNPIVOT (SELECT plan_days_median, last_plan_days::DOUBLE AS last_plan_days, avg_plan_price
+             FROM ({LIFETIME_HISTORY}))
     ON COLUMNS(*) INTO NAME variable VALUE value
 )
 SELECT variable, value, {_FREQUENCIES}

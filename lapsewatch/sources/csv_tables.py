@@ -65,7 +65,9 @@ def read_csv(
     numbered = position in schema.names and not any(position in layout.columns for layout in layouts.values())
     stored = StructType([field for field in schema if not (numbered and field.name == position)])
     large = [name for name, size in sizes.items() if size > split_above]
-    splittable = set(large) - _with_quoted_line_breaks(spark, large)
+    if unsplittable := _with_quoted_line_breaks(spark, large):
+        log.warning("values span lines in these large files, so each is read by one task: %s", sorted(unsplittable))
+    splittable = set(large) - unsplittable
     alike = defaultdict(list)
     for name, layout in layouts.items():
         _check_header(name, layout.columns, stored.names)
@@ -139,8 +141,8 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 def stage(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path``, log its size, and return it as read back, for later steps to start from."""
     write_csv(rows, path)
-    reader = rows.sparkSession.read.schema(rows.schema).options(**DIALECT, multiLine=True, lineSep="\n", mode="FAILFAST")
-    stored = reader.csv(files.literal(path))
+    reader = rows.sparkSession.read.schema(rows.schema).options(**DIALECT, multiLine=True, lineSep="\n")
+    stored = reader.csv(files.literal(path), mode="FAILFAST")
     # Observing the write would save this scan, but in Spark 4.1 that leaves the session unable to use linear models.
     log.info("%s holds %d rows and %d columns", path, stored.count(), len(stored.columns))
     return stored

@@ -103,9 +103,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     def yes_or_no():
         return usually([0, 0, 1], [None])
 
-    genders = [None, "", "male", "unknown", *STRANGE_TEXT]
+    ages, genders = [0, 17, 18, 100, 101], [None, "", "male", "unknown", *STRANGE_TEXT]
     members = [
-        (user, number([1, 2]), number([0, 17, 18, 100, 101]), rng.choice(genders), number([3, 7]), day([201201, 201703]))
+        (user, number([1, 2]), number(ages), rng.choice(genders), number([3, 7]), day([201201, 201703]))
         for user in users[:-4]
     ]
     purchases = [

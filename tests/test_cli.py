@@ -39,7 +39,8 @@ def test_a_missing_input_is_named(spark, tmp_path, capsys):
 
 
 def test_scoring_needs_a_saved_model(spark, four_users_dir, tmp_path, capsys):
-    assert cli.main(["score", "--input", four_users_dir, "--model", four_users_dir, "--output", str(tmp_path)], spark) == 1
+    command = ["score", "--input", four_users_dir, "--model", four_users_dir, "--output", str(tmp_path)]
+    assert cli.main(command, spark) == 1
     assert "no completely saved" in capsys.readouterr().err
 
 

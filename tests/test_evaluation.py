@@ -11,7 +11,6 @@ from lapsewatch.operators import evaluation, ranking
 from lapsewatch.operators.reshaping import stack
 from lapsewatch.plans import evaluation as evaluation_jobs
 from lapsewatch.plans import ranking as ranking_jobs
-from lapsewatch.schema import InputError
 from lapsewatch.sources.tables import load_table
 from tests.compare import assert_same_rows, average_precision, csv_records, pairwise_auc
 from tests.samples import TEN_SCORES, frame
@@ -26,7 +25,9 @@ def test_metrics_by_hand(ten_scores):
     assert_same_rows(
         evaluation.threshold_sweep(ten_scores, [0.5]).collect(), [("m", 0.5, 4, 2, 1, 3, 5, 0.7, 0.6, 0.75, 2 / 3)]
     )
-    assert_same_rows(evaluation.model_metrics(ten_scores).collect(), [("m", 10, 4, 0.75, 83 / 120, 0.7, 0.6, 0.75, 2 / 3)])
+    assert_same_rows(
+        evaluation.model_metrics(ten_scores).collect(), [("m", 10, 4, 0.75, 83 / 120, 0.7, 0.6, 0.75, 2 / 3)]
+    )
 
 
 def test_budgets_are_cut_to_the_users_and_ties_go_by_key(ten_scores):
@@ -111,13 +112,13 @@ def test_exported_lists_are_in_rank_order_across_their_files(spark, small_dir, t
         ranked = ranking_jobs.risk_ranking_export(spark, small_dir, str(tmp_path))
     ranking_jobs.top_percent_lists(spark, small_dir, str(tmp_path))
 
-    list_sizes = {(line["model"], line["pct"]): int(line["user_count"]) for line in csv_records(tmp_path / "list_sizes")}
+    sizes = {(line["model"], line["pct"]): int(line["user_count"]) for line in csv_records(tmp_path / "list_sizes")}
     for model, users in ranked.groupBy("model").count().collect():
         full = csv_records(tmp_path / "ranking" / f"model={model}")
         assert [int(line["rank"]) for line in full] == list(range(1, users + 1))
         unlabelled = [{name: value for name, value in line.items() if name != "is_churn"} for line in full]
         assert csv_records(tmp_path / "top_lists" / f"model={model}" / "pct=10") == unlabelled[: users // 10]
-        assert list_sizes[model, "10"] == users // 10
+        assert sizes[model, "10"] == users // 10
     assert sum(int(line["user_count"]) for line in csv_records(tmp_path / "tier_sizes")) == ranked.count()
 
 
@@ -145,7 +146,7 @@ def test_recorded_results_merge_by_model_and_by_metric_name(spark, ten_scores, t
     ]
 
 
-def test_too_many_models_for_a_pairwise_table_are_refused_rather_than_cut(spark):
-    scores = frame(spark, [(f"m{number}", "a", 1, 0.5) for number in range(1_001)], "model_scores")
-    with pytest.raises(InputError, match="1001 models"):
-        ranking.top_list_overlap(scores)
+def test_every_two_models_get_an_overlap_line_even_if_they_share_nobody(spark, like_a_cluster):
+    scores = frame(spark, [(f"m{number:03}", f"u{number // 2}", 1, 0.5) for number in range(300)], "model_scores")
+    overlaps = ranking.top_list_overlap(scores)
+    assert dict(overlaps.where("model_a < model_b").groupBy("jaccard").count().collect()) == {1.0: 150, 0.0: 44_700}

@@ -119,7 +119,8 @@ def test_with_saved_constants_a_users_features_do_not_depend_on_the_batch(spark,
 def test_no_feature_is_null_or_nan_even_for_empty_tables_and_infinite_seconds(spark):
     labels = frame(spark, [("a", 0), ("b", 1)], "churn_labels")
     logs = frame(spark, [("a", 20170301, *[1] * 6, math.inf), ("a", 20170302, *[1] * 6, -math.inf)], "user_logs")
-    table, _ = features.feature_table(labels, frame(spark, [], "members"), frame(spark, [], "payments"), logs, version=2)
+    no_members, no_payments = frame(spark, [], "members"), frame(spark, [], "payments")
+    table, _ = features.feature_table(labels, no_members, no_payments, logs, version=2)
     rows = table.drop("msno").collect()
     assert len(rows) == 2
     assert not [value for row in rows for value in row if value is None or math.isnan(value)]

@@ -57,7 +57,8 @@ def test_quantiles_interpolate_like_numpy(spark, rows):
     quantiles = {"least": 0, "p25": 0.25, "third": 1 / 3, "p90": 0.9, "greatest": 1}
     table = frame(spark, [*rows, ("hot", None), ("only nulls", None)], "g STRING, v INT")
     expected = [
-        (group, *np.quantile(values, list(quantiles.values())).tolist()) for group, values in sorted_groups(rows).items()
+        (group, *np.quantile(values, list(quantiles.values())).tolist())
+        for group, values in sorted_groups(rows).items()
     ]
     assert_same_rows(exact_quantiles(table, "v", quantiles, by=["g"]).collect(), expected)
 

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from lapsewatch import runtime
 from lapsewatch.operators import activity
-from lapsewatch.plans.ingestion import stored_log_days
+from lapsewatch.plans.ingestion import store_logs_by_day
 from lapsewatch.schema import InputError
 from lapsewatch.sources import daily_logs
 from lapsewatch.sources.batch_table import BatchTable
 from lapsewatch.sources.tables import load_table
 from tests.compare import assert_same_rows
-from tests.samples import NAN, frame
+from tests.samples import NAN, frame, write_parquet
 
 
 def pairs(spark, **values):
@@ -48,21 +48,17 @@ def test_a_batch_whose_write_failed_is_never_seen(spark, tmp_path):
         table.read()
 
 
-def log_rows(spark, *days_and_secs):
-    return frame(spark, [("a", day, 1, 1, None, 1, 1, 1, secs) for day, secs in days_and_secs], "user_logs")
+def log_folder(folder, *days_and_secs):
+    return write_parquet(folder, {"user_logs": [("a", day, 1, 1, None, 1, 1, 1, secs) for day, secs in days_and_secs]})
 
 
 def test_reloading_a_day_replaces_that_day_alone(spark, tmp_path):
-    path = str(tmp_path)
-    first = log_rows(spark, (20170301, 1.0), (20170302, 2.0), (20170303, 3.0), (20170231, NAN), (None, 4.0))
-    daily_logs.write_by_day(first, path)
-    corrected = log_rows(spark, (20170301, 100.0), (20170302, 20.0), (20170302, 20.0))
+    first = log_folder(tmp_path / "a", (20170301, 1.0), (20170302, 2.0), (20170303, 3.0), (20170231, NAN), (None, 4.0))
+    store_logs_by_day(spark, first, str(tmp_path))
+    corrected = log_folder(tmp_path / "b", (20170301, 100.0), (20170302, 20.0), (20170302, 20.0))
     for day in (date(2017, 3, 2), date(2017, 3, 2), date(2017, 3, 3)):
-        daily_logs.replace_day(corrected, path, day)
-    assert_same_rows(
-        stored_log_days(spark, path).collect(),
-        [("2017-03-01", 1, 4, 1.0), ("2017-03-02", 2, 8, 40.0), ("undated", 2, 8, 4.0)],
-    )
+        folders = store_logs_by_day(spark, corrected, str(tmp_path), only_day=day)
+    assert_same_rows(folders.collect(), [("2017-03-01", 1, 4, 1.0), ("2017-03-02", 2, 8, 40.0), ("undated", 2, 8, 4.0)])
 
 
 def test_logs_stored_by_day_give_the_same_totals_and_are_read_by_folder(spark, awkward_dir, tmp_path, capsys):

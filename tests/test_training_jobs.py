@@ -84,7 +84,7 @@ def test_forest_importances_add_up_within_and_across_feature_groups(spark, small
 
 def test_the_feature_groups_share_all_importance(spark, small_dir):
     groups = training.importance_by_group(spark, small_dir, recipes.FOREST).collect()
-    assert {line.source: line.features for line in groups} == {"baseline": 9, "txn-new": 6, "logs": 25, "interactions": 4}
+    assert dict(line[:2] for line in groups) == {"baseline": 9, "txn-new": 6, "logs": 25, "interactions": 4}
     assert sum(line.importance for line in groups) == pytest.approx(1)
 
 
