@@ -26,8 +26,19 @@ from lapsewatch.plans import (
 from lapsewatch.schema import CUTOFF, InputError
 from lapsewatch.session import build_session
 from lapsewatch.sources.csv_tables import write_csv
+from lapsewatch.sources.tables import load_table
+from lapsewatch.streaming.activity import track_daily_activity, track_listeners
+from lapsewatch.streaming.inbox import Inbox
+from lapsewatch.streaming.payments import load_exports, track_payment_history
 
 _PLANS = (ingestion, profiling, audits, features, signals, sampling, training, comparison, churn, evaluation, ranking)
+_STREAMS = {
+    "listeners": track_listeners,
+    "daily-activity": track_daily_activity,
+    "payment-history": track_payment_history,
+    "payment-exports": load_exports,
+}
+_DATA_FOLDER = "folder with <table>.csv or <table>.parquet"
 _PREVIEW_ROWS = 50
 
 
@@ -60,6 +71,16 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     write_csv(churn.score_with_saved_model(spark, args.input, args.model), f"{args.output}/member_scores")
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    start = _STREAMS[args.stream]
+    needs_labels = "labels" in inspect.signature(start).parameters
+    if needs_labels and not args.labels:
+        raise InputError(f"the stream {args.stream} needs --labels")
+    labels = {"labels": load_table(spark, args.labels, "churn_labels")} if needs_labels else {}
+    inbox = Inbox(args.input, args.format, interval=args.interval)
+    start(spark, inbox, out_dir=args.output, **labels).awaitTermination()
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     job = jobs()[args.job]
     writes_tables = "out_dir" in inspect.signature(job).parameters
@@ -74,10 +95,10 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lapsewatch", description="Subscription churn analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, action: Callable, summary: str, *, needs_output: bool = True, **details):
+    def command(name: str, action: Callable, summary: str, reads: str = _DATA_FOLDER, writes: bool = True, **details):
         sub = commands.add_parser(name, help=summary, description=summary, **details)
-        sub.add_argument("--input", required=True, help="folder with <table>.csv or <table>.parquet")
-        sub.add_argument("--output", required=needs_output, help="folder to write into; it is created if need be")
+        sub.add_argument("--input", required=True, help=reads)
+        sub.add_argument("--output", required=writes, help="folder to write into; it is created if need be")
         sub.set_defaults(action=action)
         return sub
 
@@ -93,12 +114,18 @@ def _parser() -> argparse.ArgumentParser:
     score = command("score", _score, "score the members without a label")
     score.add_argument("--model", required=True, help="the model folder that 'rank' saved")
 
+    stream = command("stream", _stream, "keep a table current as files arrive", reads="folder in which files arrive")
+    stream.add_argument("stream", choices=_STREAMS)
+    stream.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="of the arriving files")
+    stream.add_argument("--labels", help="folder with the table churn_labels, for the streams that use it")
+    stream.add_argument("--interval", help="such as '5 minutes', to keep running instead of ending once caught up")
+
     catalogue = "\n".join(f"  {name:30} {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs().items())
     run = command(
         "run",
         _run,
         "run one job; write its result as CSV, or show it if there is no --output",
-        needs_output=False,
+        writes=False,
         epilog=f"jobs:\n{catalogue}",
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )

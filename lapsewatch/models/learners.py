@@ -18,12 +18,12 @@ from lapsewatch.models import stopping
 from lapsewatch.models.model import VECTOR, ChurnModel, with_vector
 from lapsewatch.operators import sampling
 from lapsewatch.operators.sampling import HOLDOUT, SPLIT, STOPPING, TRAIN, PerClass
-from lapsewatch.runtime import enable_checkpoints
+from lapsewatch.runtime import checkpoint
 from lapsewatch.schema import LABEL, SEED, USER, InputError
 
 Weighting = Callable[[PerClass], Column]
 
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 4_000, 1_000_000
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 4_000, 250_000
 _WEIGHT = "weight"
 _COLUMNS = {"featuresCol": VECTOR, "labelCol": LABEL, "weightCol": _WEIGHT}
 
@@ -62,16 +62,16 @@ def _training_set(rows: DataFrame, features: tuple[str, ...], weighting: Weighti
     """The weighted vectors that MLlib learns from, and the class sizes.
 
     MLlib's sampling depends on how rows are laid out, so they are placed by key: on a cluster of the same size, the
-    same users give the same model however they were stored.
+    same users give the same model however they were stored. The layout is checkpointed, so that what MLlib had cached
+    on a lost executor comes back with a plain read.
     """
-    enable_checkpoints(rows.sparkSession)
     vectors = with_vector(rows, features)
     sizes = sampling.class_sizes(rows)
     if not all(sizes.values()):
         raise InputError(f"training needs both classes, but found {sizes[1]} churners and {sizes[0]} other users")
     tasks = _tasks_for(sum(sizes.values()), rows.sparkSession.sparkContext.defaultParallelism)
     laid_out = vectors.select(USER, VECTOR, LABEL).repartition(tasks, USER).sortWithinPartitions(USER)
-    return laid_out.select(VECTOR, LABEL, weighting(sizes).alias(_WEIGHT)), sizes
+    return checkpoint(laid_out.select(VECTOR, LABEL, weighting(sizes).alias(_WEIGHT))), sizes
 
 
 def _tasks_for(rows: int, cores: int) -> int:

@@ -13,7 +13,9 @@ from lapsewatch.schema import USER, InputError
 MAX_BROADCAST_BYTES = 32 << 20
 # How many of the heaviest keys a skewed join spreads. Every other key holds less than 1/10,000 of the rows.
 HOT_KEYS = 10_000
-ROWS_PER_SALT = 500_000
+ROWS_PER_SALT = 50_000
+# More salts than any cluster has tasks would spread a key no further.
+MAX_SALTS = 200_000
 
 _FIELD_BYTES = 16
 
@@ -63,7 +65,8 @@ def join_summary_back(
         return join_matching_nulls(rows, F.broadcast(summary), on)
 
     heaviest = summary.where(F.col(size) > rows_per_salt).orderBy(F.desc(size), *on).limit(HOT_KEYS)
-    spreads = broadcast_if_small(checkpoint(heaviest.select(*on, F.ceil(F.col(size) / rows_per_salt).alias("_salts"))))
+    needed = F.least(F.ceil(F.col(size) / rows_per_salt), F.lit(MAX_SALTS))
+    spreads = broadcast_if_small(checkpoint(heaviest.select(*on, needed.alias("_salts"))))
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(table: DataFrame, salt: Column) -> DataFrame:

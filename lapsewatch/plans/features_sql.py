@@ -116,6 +116,7 @@ BASELINE_DATASET = _baseline(CUTOFF)
 PAYMENT_DERIVED_FEATURES = _payment_derived(CUTOFF)
 LISTENER_USAGE = _listener_usage(CLEAN_LOGS)
 LOG_FEATURE_TABLE = _usage(CLEAN_LOGS)
+LABELLED_USAGE = f"SELECT * FROM churn_labels JOIN ({LOG_FEATURE_TABLE}) USING (msno)"
 FEATURE_TABLE_V1 = f"SELECT * FROM ({_payment_and_tenure(CUTOFF)}) JOIN ({LOG_FEATURE_TABLE}) USING (msno)"
 
 _PLACED_LOGS = f"""

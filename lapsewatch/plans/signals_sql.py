@@ -6,6 +6,7 @@ from lapsewatch.plans.evaluation_sql import roc_auc_by
 from lapsewatch.plans.features_sql import (
     BASELINE_DATASET,
     FEATURE_TABLE_V1,
+    LABELLED_USAGE,
     LOG_FEATURE_TABLE,
     PAYMENT_DERIVED_FEATURES,
     long_form,
@@ -13,7 +14,6 @@ from lapsewatch.plans.features_sql import (
 from lapsewatch.plans.profiling_sql import NUMBER_SUMMARY
 from lapsewatch.plans.signals import HISTOGRAM_FEATURES, KEY_PAYMENT_FEATURES, KEY_USAGE_FEATURES, SEGMENT_DIMENSIONS
 
-_LABELLED_USAGE = f"SELECT * FROM churn_labels JOIN ({LOG_FEATURE_TABLE}) USING (msno)"
 _UNFILLED_FEATURES = f"""
 SELECT * FROM ({BASELINE_DATASET})
 JOIN ({PAYMENT_DERIVED_FEATURES}) USING (msno) JOIN ({LOG_FEATURE_TABLE}) USING (msno)
@@ -37,7 +37,7 @@ FROM ({long_form(_UNFILLED_FEATURES, KEY_USAGE_FEATURES + KEY_PAYMENT_FEATURES)}
 CLASS_HISTOGRAMS = f"""
 WITH capped AS (
     SELECT feature, is_churn, least(value, quantile_cont(value, 0.99) OVER (PARTITION BY feature, is_churn)) AS v
-    FROM ({long_form(_LABELLED_USAGE, HISTOGRAM_FEATURES)})
+    FROM ({long_form(LABELLED_USAGE, HISTOGRAM_FEATURES)})
 ), ranges AS (
     SELECT feature, is_churn, count(*) AS n, if(min(v) = max(v), 0.5, 0) AS padding,
            min(v) - padding AS lo, max(v) + padding AS hi, (hi - lo) / 40 AS width
@@ -55,7 +55,7 @@ TARGET_CORRELATIONS = f"""
 SELECT *, row_number() OVER (ORDER BY abs(correlation) DESC NULLS LAST, feature)::INT AS position
 FROM (SELECT feature,
              if(count(DISTINCT value) > 1 AND count(DISTINCT is_churn) > 1, corr(value, is_churn), NULL) AS correlation
-      FROM ({long_form(_LABELLED_USAGE, KEY_USAGE_FEATURES)}) GROUP BY feature)
+      FROM ({long_form(LABELLED_USAGE, KEY_USAGE_FEATURES)}) GROUP BY feature)
 """
 
 DESCRIBE_FEATURES = f"SELECT feature, {NUMBER_SUMMARY} FROM ({_V1_VALUES}) GROUP BY feature"

@@ -33,16 +33,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Point Spark's checkpoints, which MLlib also takes during a long fit, at the shared folder."""
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into shared storage, where they outlive any executor."""
+    spark = rows.sparkSession
     folder = shared_folder(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage, where they outlive any executor."""
-    enable_checkpoints(rows.sparkSession)
     return rows.checkpoint()
 
 

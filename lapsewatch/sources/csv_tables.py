@@ -14,11 +14,11 @@ from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegralType, StringType, StructField, StructType
 
-from lapsewatch.operators.cleaning import present_values
+from lapsewatch.functions.numeric import nan_to_null
 from lapsewatch.operators.ordering import number_rows
 from lapsewatch.operators.reshaping import union_all
 from lapsewatch.runtime import in_parallel
@@ -27,15 +27,15 @@ from lapsewatch.sources import files
 
 log = logging.getLogger(__name__)
 
-# Files above this size are worth splitting over several tasks.
-SPLIT_ABOVE_BYTES = 64 << 20
-
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _MAX_HEADER_BYTES = 16 << 10
 _HEADER_READERS = 16
 
 
 class _Layout(NamedTuple):
+    """A file's header as written, the same with aliases resolved, and how its lines end."""
+
+    header: tuple[str, ...]
     columns: tuple[str, ...]
     line_end: str
 
@@ -48,7 +48,6 @@ def read_csv(
     aliases: Mapping[str, str] | None = None,
     lenient: Collection[str] = (),
     position: str | None = None,
-    split_above: int = SPLIT_ABOVE_BYTES,
 ) -> DataFrame:
     """Read the columns of ``schema`` by name. Other columns are skipped, and NaN is read as null.
 
@@ -56,23 +55,20 @@ def read_csv(
     in the ``lenient`` columns, where it becomes null. ``aliases`` maps other header names to declared ones. If no
     file has the column ``position``, it is filled with each row's place in the files.
     """
-    sizes = files.data_files(spark, path) if files.exists(spark, path) else {}
-    if not sizes:
+    paths = files.data_files(spark, path) if files.exists(spark, path) else []
+    if not paths:
         raise InputError(f"missing input: no CSV data at {path}")
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        layouts = dict(zip(sizes, pool.map(partial(_read_layout, spark, aliases=aliases or {}), sizes), strict=True))
+        layouts = dict(zip(paths, pool.map(partial(_read_layout, spark, aliases=aliases or {}), paths), strict=True))
 
     numbered = position in schema.names and not any(position in layout.columns for layout in layouts.values())
     stored = StructType([field for field in schema if not (numbered and field.name == position)])
-    large = [name for name, size in sizes.items() if size > split_above]
-    if unsplittable := _with_quoted_line_breaks(spark, large):
-        log.warning("values span lines in these large files, so each is read by one task: %s", sorted(unsplittable))
-    splittable = set(large) - unsplittable
-    alike = defaultdict(list)
     for name, layout in layouts.items():
         _check_header(name, layout.columns, stored.names)
-        alike[layout, name in splittable].append(name)
 
+    unsplittable, alike = _with_quoted_line_breaks(spark, paths), defaultdict(list)
+    for name, layout in layouts.items():
+        alike[layout, name not in unsplittable].append(name)
     rows = union_all(_read_alike(spark, names, *kind, stored, lenient, numbered) for kind, names in alike.items())
     return (number_rows(rows, ["_place"], position) if numbered else rows).select(schema.names)
 
@@ -82,7 +78,7 @@ def _read_layout(spark: SparkSession, path: str, aliases: Mapping[str, str]) ->
     header, line_end = re.match(r"([^\r\n]*)(\r\n|\r|\n|)", start).groups()
     names = next(csv.reader([header]))
     renamed = [name if aliases.get(name) in names else aliases.get(name, name) for name in names]
-    return _Layout(tuple(renamed), line_end or "\n")
+    return _Layout(tuple(names), tuple(renamed), line_end or "\n")
 
 
 def _check_header(path: str, header: Sequence[str], wanted: Sequence[str]) -> None:
@@ -95,10 +91,9 @@ def _with_quoted_line_breaks(spark: SparkSession, paths: Sequence[str]) -> set[s
     """The files in which some line ends inside quotes.
 
     Spark can split a CSV file only if every line is a whole row. This plain text scan, itself split over the
-    cluster, proves that, so that a large file is not left to one task just in case.
+    cluster, proves that, so that a large file is not left to one task just in case. Only a file whose values do span
+    lines is read by a single task.
     """
-    if not paths:
-        return set()
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     lines = spark.read.text([files.literal(path) for path in paths])
     open_ended = lines.where(F.col("value").contains('"') & (quotes % 2 == 1))
@@ -116,19 +111,39 @@ def _read_alike(
     with_place: bool,
 ) -> DataFrame:
     """Read files that share a header. Spark binds a CSV schema by position, so it is given in the header's order."""
-    types = {field.name: StringType() if field.name in lenient else field.dataType for field in schema}
-    in_file_order = [
-        StructField(name, types[name]) if name in types else StructField(f"_skipped_{index}", StringType())
-        for index, name in enumerate(layout.columns)
-    ]
+    wanted = {old: new for old, new in zip(layout.header, layout.columns, strict=True) if new in schema.names}
+    in_file_order = [name if name in wanted else f"_skipped_{index}" for index, name in enumerate(layout.header)]
     line_options = {} if splittable else {"multiLine": True, "lineSep": layout.line_end}
-    reader = spark.read.schema(StructType(in_file_order)).options(**DIALECT, **line_options, mode="FAILFAST")
-    rows = reader.csv([files.literal(path) for path in paths])
-    columns = [present_values(rows, field.name).try_cast(field.dataType).alias(field.name) for field in schema]
+    reader = spark.read.schema(text_schema(in_file_order)).options(**DIALECT, **line_options, mode="FAILFAST")
+    texts = reader.csv([files.literal(path) for path in paths])
+    columns = typed_columns(schema, lenient)
     if with_place:
         place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-        columns.append(place.alias("_place"))
-    return rows.select(columns)
+        texts, columns = texts.withColumn("_place", place), [*columns, "_place"]
+    return texts.withColumnsRenamed(wanted).select(columns)
+
+
+def text_schema(names: Sequence[str]) -> StructType:
+    """A schema that reads each of these columns as text."""
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def typed_columns(schema: StructType, lenient: Collection[str] = ()) -> list[Column]:
+    """Conversions from text to the columns of ``schema``, which fail on a bad value unless the column is ``lenient``.
+
+    Unlike Spark's CSV reader, they understand what dataframe libraries write: ``nan``, and integers ending in ``.0``.
+    """
+    columns = []
+    for field in schema:
+        text = digits = F.col(field.name)
+        if isinstance(field.dataType, IntegralType):
+            digits = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
+        value = digits.try_cast(field.dataType)
+        if field.name not in lenient and not isinstance(field.dataType, StringType):
+            complaint = F.concat(F.lit(f"{field.name} is not a valid {field.dataType.simpleString()}: "), text)
+            value = F.coalesce(value, F.when(text.isNotNull(), F.raise_error(complaint)))
+        columns.append((nan_to_null(value) if isinstance(field.dataType, DoubleType) else value).alias(field.name))
+    return columns
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

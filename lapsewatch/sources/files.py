@@ -33,15 +33,19 @@ def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or ()]
 
 
-def data_files(spark: SparkSession, path: str) -> dict[str, int]:
-    """The size in bytes of the file ``path``, or of each file in that folder. Hidden and empty files are skipped."""
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The file ``path``, or all files in and below that folder. Hidden and empty files are skipped."""
     file_system, location = _open_path(spark, path)
-    sizes = {}
+    found = []
     for status in file_system.listStatus(location):
         name = status.getPath().toString()
-        if not name.rpartition("/")[2].startswith(("_", ".")):
-            sizes |= data_files(spark, name) if status.isDirectory() else {name: status.getLen()}
-    return {name: size for name, size in sizes.items() if size}
+        if name.rpartition("/")[2].startswith(("_", ".")):
+            continue
+        if status.isDirectory():
+            found += data_files(spark, name)
+        elif status.getLen():
+            found.append(name)
+    return found
 
 
 def first_bytes(spark: SparkSession, path: str, limit: int) -> bytes:

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lapsewatch.schema import TABLES
+from lapsewatch.schema import DATE_COLUMNS, TABLES, InputError
 from lapsewatch.sources import files
-from lapsewatch.sources.csv_tables import DIALECT
+from lapsewatch.sources.csv_tables import DIALECT, text_schema, typed_columns
 
 # A stream binds CSV columns by position, so Spark is told to check each file's header against the declared order.
 _CSV_OPTIONS = {**DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
@@ -22,6 +22,8 @@ class Inbox:
 
     Without an ``interval``, a job works through the files that are there and ends, which suits a scheduler. With
     one, such as ``"5 minutes"``, it keeps running. Either way, its next start takes up where the last one left off.
+
+    Files must be complete when they appear, and CSV files must have the table's columns in their declared order.
     """
 
     path: str
@@ -31,9 +33,14 @@ class Inbox:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The arriving rows, with the declared schema of ``table``."""
-        reader = spark.readStream.format(self.format).schema(TABLES[table])
-        reader = reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=_MAX_FILE_AGE)
-        return reader.load(files.literal(self.path), **(_CSV_OPTIONS if self.format == "csv" else {}))
+        if not files.exists(spark, self.path):
+            raise InputError(f"missing input: there is no folder {self.path}")
+        schema, path = TABLES[table], files.literal(self.path)
+        reader = spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=_MAX_FILE_AGE)
+        if self.format != "csv":
+            return reader.load(path, self.format, schema)
+        texts = reader.schema(text_schema(schema.names)).options(**_CSV_OPTIONS).csv(path)
+        return texts.select(typed_columns(schema, lenient=DATE_COLUMNS.get(table, ())))
 
     def start(self, rows: DataFrame, out_dir: str, store: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Hand the new or changed ``rows`` of each batch to ``store``, with the batch's number.

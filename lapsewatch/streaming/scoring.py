@@ -18,9 +18,14 @@ from lapsewatch.streaming.inbox import Inbox
 SHOWN_FEATURES = ("txn_count", "auto_renew_last", "days_since_registration")
 
 
+def _history_path(scorer_dir: str, cutoff: date) -> str:
+    """The cutoff is part of the path, so that tenure and history cannot be taken at different dates."""
+    return f"{scorer_dir}/payment_history_{cutoff.isoformat()}"
+
+
 def publish_scorer(model: ChurnModel, payments: DataFrame, scorer_dir: str, cutoff: date = CUTOFF) -> None:
     """Store what :func:`score_arrivals` needs: a model of the baseline features, and everyone's payment history."""
-    payment_history(payments, cutoff).write.mode("overwrite").parquet(f"{scorer_dir}/payment_history")
+    payment_history(payments, cutoff).write.mode("overwrite").parquet(_history_path(scorer_dir, cutoff))
     model.save(f"{scorer_dir}/model")
 
 
@@ -37,7 +42,7 @@ def score_arrivals(
     a broadcast, so the large table is never shuffled.
     """
     model = ChurnModel.load(f"{scorer_dir}/model")
-    history = spark.read.parquet(files.literal(f"{scorer_dir}/payment_history"))
+    history = spark.read.parquet(files.literal(_history_path(scorer_dir, cutoff)))
 
     def store(members: DataFrame, batch: int) -> None:
         their_history = restrict_to(history, broadcast_if_small(members.select(USER)))

@@ -70,7 +70,7 @@ STRANGE_TEXT = [
     "msno",
     "\t",
     "é",
-    "é",
+    "e\u0301",
     "～",
     "\U0001f3b5",
     "long" * 2_000,

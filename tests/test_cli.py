@@ -5,6 +5,7 @@ import logging
 import pytest
 
 from lapsewatch import cli
+from lapsewatch.streaming.payments import payment_snapshot
 from tests import samples
 from tests.compare import csv_records
 
@@ -52,6 +53,16 @@ def test_any_job_can_be_shown_or_written(spark, four_users_dir, tmp_path, capsys
     assert (tmp_path / "duplicate_payments").is_dir()
 
 
+def test_a_stream_catches_up_on_its_inbox_and_ends(spark, four_users_dir, tmp_path, capsys):
+    inbox = samples.write_text(tmp_path / "inbox", {"monday": samples.FOUR_USERS["payments"]})
+    command = ["stream", "payment-history", "--format", "csv", "--input", inbox, "--output", str(tmp_path / "out")]
+    assert cli.main(command, spark) == 1
+    assert "needs --labels" in capsys.readouterr().err
+    assert cli.main([*command, "--labels", four_users_dir], spark) == 0
+    counts = payment_snapshot(spark, str(tmp_path / "out")).select("msno", "txn_count")
+    assert dict(counts.collect()) == {"a": 2, "b": 1, "d": 2}
+
+
 def test_the_help_describes_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", "--help"])

@@ -4,7 +4,7 @@ import gzip
 from datetime import date
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql.types import StructType
 
 from lapsewatch.plans import ingestion
@@ -34,16 +34,23 @@ def test_empty_text_and_nan_are_read_as_null(spark, tmp_path):
     assert read(spark, tmp_path, "a STRING, b DOUBLE, c INT").collect() == [(None, None, 1)]
 
 
+def test_numbers_are_read_as_dataframe_libraries_write_them(spark, tmp_path):
+    write_text(tmp_path, {"exported": "day,n,secs\n20170301.0,28.0,nan\n20170301.5,-3,1e3\n,,inf\n"})
+    rows = read(spark, tmp_path, "day INT, n INT, secs DOUBLE", lenient=["day"])
+    assert rows.collect() == [(20170301, 28, None), (None, -3, 1000.0), (None, None, float("inf"))]
+
+
 def test_a_table_without_rows_keeps_its_header(spark, tmp_path):
     assert stage(frame(spark, [], "a INT, b STRING"), str(tmp_path)).count() == 0
     assert read(spark, tmp_path, "b STRING").collect() == []
 
 
 def test_each_file_may_order_and_encode_its_columns_in_its_own_way(spark, tmp_path):
-    texts = {"plain": "a,b\n1,x\n", "windows": '﻿"b",note,a\r\n"y\r\nz",skip,2\r\n', "empty": "", "_notes": "?"}
-    write_text(tmp_path, texts)
+    texts = {"plain": "a,b\n1,x\n", "windows": '\ufeff"b",note,a\r\n"y\r\nz",skip,2\r\n', "empty": "", "_notes": "?"}
+    write_text(tmp_path, texts | {"mixed": "a,b\r\n4,u\n\r\n5,v\r\n"})
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"b,a\nw,3"))
-    assert_same_rows(read(spark, tmp_path, "a INT, b STRING").collect(), [(1, "x"), (2, "y\r\nz"), (3, "w")])
+    rows = read(spark, tmp_path, "a INT, b STRING").collect()
+    assert_same_rows(rows, [(1, "x"), (2, "y\r\nz"), (3, "w"), (4, "u"), (5, "v")])
 
 
 @pytest.mark.parametrize("special, is_split", [('"a ""quoted"", comma"', True), ('"a line\nbreak"', False)])
@@ -52,10 +59,10 @@ def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path, confi
     lines = [f"{number},{special if number == 700 else 'plain'}\n" for number in range(1_000)]
     folder = write_text(tmp_path / "with blank", {"large": "n,text\n" + "".join(lines)})
 
-    rows = read(spark, folder, "seq BIGINT, n INT, text STRING", split_above=1_000, position="seq")
+    rows = read(spark, folder, "seq BIGINT, n INT, text STRING", position="seq")
     unquoted = special[1:-1].replace('""', '"')
     assert_same_rows(rows.collect(), [(n + 1, n, unquoted if n == 700 else "plain") for n in range(1_000)])
-    assert (read(spark, folder, "n INT", split_above=1_000).rdd.getNumPartitions() > 1) == is_split
+    assert (read(spark, folder, "n INT").rdd.getNumPartitions() > 1) == is_split
 
 
 def test_payments_without_seq_get_their_place_in_the_file(spark, tmp_path, four_users_dir):
@@ -70,7 +77,7 @@ def test_an_unreadable_date_is_null_but_an_unreadable_number_fails(spark, tmp_pa
     bad_date = write_text(tmp_path / "date", {"members": header + "a,1,20,male,7,soon\n"})
     assert load_table(spark, bad_date, "members").collect() == [("a", 1, 20, "male", 7, None)]
     bad_age = write_text(tmp_path / "age", {"members": header + "a,1,old,male,7,20170101\n"})
-    with pytest.raises(Py4JJavaError, match="members.csv"):
+    with pytest.raises(SparkRuntimeException, match="bd is not a valid int: old"):
         load_table(spark, bad_age, "members").collect()
 
 

@@ -17,6 +17,12 @@ def stated_sql(job) -> str | None:
 STATED_JOBS = [pytest.param(job, id=name) for name, job in jobs().items() if stated_sql(job)]
 
 
+def test_only_models_estimates_and_file_parsing_go_without_sql():
+    trains = ("training", "comparison", "churn")
+    unstated = {name for name, job in jobs().items() if not stated_sql(job) and not job.__module__.endswith(trains)}
+    assert {name for name in unstated if not name.startswith("approx_")} == {"ingest_payment_exports"}
+
+
 @pytest.mark.parametrize("job", STATED_JOBS)
 def test_on_the_supplied_tables(spark, small_dir, job):
     assert_matches_sql(job(spark, small_dir), stated_sql(job), small_dir)

@@ -13,14 +13,14 @@ from tests.samples import frame, write_parquet
 
 HEADER = ",".join(PAYMENT_COLUMNS)
 LINE = "a,41,30,149,149,1,20170228,20170330,0"
-AMOUNTS = ["", '""', '"7"', "-0", "007", "+1", " 1", "1 ", "1.5", "-", "３", "1 ", "2147483648", "-2147483648"]
+AMOUNTS = ["", '""', '"7"', "-0", "007", "+1", " 1", "1 ", "1.5", "-", "３", "1\u2028", "2147483648", "-2147483648"]
 LONG_NOTE = '"' + 'x, ""y"" ' * 12_000 + '"'
 
 EXPORTS = [
     ("empty", ""),
     ("header only", HEADER),
     ("plain", f"{HEADER}\n{LINE}\n\n{LINE}\n{LINE},extra\n{LINE[:-2]}\n \n,,,,,,,,\n"),
-    ("windows", f"﻿{HEADER}\r\n\r\n{LINE}\r\n"),
+    ("windows", f"\ufeff{HEADER}\r\n\r\n{LINE}\r\n"),
     ("reversed", ",".join(f'"{name}"' for name in PAYMENT_COLUMNS[::-1]) + '\n0,20170231,170301,1,2,3,4,5," ""b"", "'),
     ("notes", f"note,,{HEADER},note\n{LONG_NOTE},,{LINE},\n" + f'"""",",",{LINE},""'),
     ("amounts", "\n".join([HEADER, *(f"a,41,30,149,{amount},1,20170228,20170330,0" for amount in AMOUNTS)])),
@@ -49,7 +49,7 @@ def expected_lines(exports) -> list[tuple]:
     """``(file_name, line_no, text, status, *payment)`` for every data line."""
     parsed = []
     for file_name, body in exports:
-        first, *lines = re.split(r"\r?\n", body.removeprefix("﻿"))
+        first, *lines = re.split(r"\r?\n", body.removeprefix("\ufeff"))
         header = next(csv.reader([first]))
         for number, line in ((number, line) for number, line in enumerate(lines, start=2) if line):
             fields = next(csv.reader([line]))
