@@ -16,7 +16,7 @@ from lapsewatch.schema import CUTOFF, DATE_COLUMNS, USER
 # Two versions of a feature agree if they differ by no more than this share of the first, or of 1 if that is greater.
 PARITY_TOLERANCE = 1e-4
 
-_COPIES_PER_CHUNK = 100_000
+_COPIES_PER_CHUNK, _COPIES_PER_TASK = 100_000, 500_000
 
 
 def count_copies(rows: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
@@ -46,9 +46,11 @@ def duplicated_rows(rows: DataFrame, groups: DataFrame) -> DataFrame:
     if len(compared) < len(rows.columns):
         return join_summary_back(rows, groups, compared, "copies")
 
-    # The groups hold every column, so they are multiplied out again, a large one in chunks over many tasks.
+    # The groups hold every column, so they are multiplied out again, a large one in chunks over many tasks. The
+    # number of tasks is stated, because adaptive execution sees only how small the chunks are before they multiply.
+    tasks = groups.agg(total("copies")).first()[0] // _COPIES_PER_TASK + 1
     starts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_PER_CHUNK))
-    chunks = groups.withColumn("_start", F.explode(starts)).repartition(*compared, "_start")
+    chunks = groups.withColumn("_start", F.explode(starts)).repartition(tasks)
     in_chunk = F.least(F.col("copies") - F.col("_start"), F.lit(_COPIES_PER_CHUNK))
     return chunks.withColumn("_copy", F.explode(F.sequence(F.lit(1), in_chunk))).select(*rows.columns, "copies")
 

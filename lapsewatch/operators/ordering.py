@@ -20,14 +20,23 @@ _SLICE, _SEAT, _FIRST_SEAT = "_slice", "_seat", "_first_seat"
 
 
 def _slices_with_offsets(
-    rows: DataFrame, order: Sequence[Column | str], by: Sequence[str], amounts: Mapping[str, Column]
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    by: Sequence[str],
+    amounts: Mapping[str, Column],
+    has_copies: bool = False,
 ) -> DataFrame:
     """Sort ``rows`` into slices, with consecutive seat numbers within each.
 
     For each amount, ``<name>_before`` is its sum over the group's earlier slices, and ``<name>_total`` over all.
     """
     # Ties are split by the partition they came from, so that a flood of identical rows does not fill one slice.
-    spread = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*by, *order, "_origin")
+    tagged, keys = rows.withColumn("_origin", F.spark_partition_id()), [*by, *order, "_origin"]
+    if has_copies:
+        # Identical rows compress to almost nothing, so adaptive execution would merge their slices again.
+        spread = tagged.repartitionByRange(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    else:
+        spread = tagged.repartitionByRange(*keys)
     ordered = spread.drop("_origin").sortWithinPartitions(*by, *order)
     # Range boundaries are sampled anew on each evaluation. The checkpoint fixes them for both uses below.
     slices = checkpoint(ordered.withColumns({_SLICE: F.spark_partition_id(), _SEAT: F.monotonically_increasing_id()}))
@@ -55,12 +64,14 @@ def number_rows(
     by: Sequence[str] = (),
     start: int = 1,
     size: str | None = None,
+    has_copies: bool = False,
 ) -> DataFrame:
     """Number each group's rows from ``start`` without gaps, in ``order``, with one shuffle.
 
-    Rows that tie get consecutive numbers in no fixed order. ``size`` names a column for the group's row count.
+    Rows that tie get consecutive numbers in no fixed order. ``size`` names a column for the group's row count. Set
+    ``has_copies`` for a table without a key, in which a large share of the rows may be identical.
     """
-    sliced = _slices_with_offsets(rows, order, by, {"_rows": F.lit(1)})
+    sliced = _slices_with_offsets(rows, order, by, {"_rows": F.lit(1)}, has_copies)
     number = F.col("_rows_before") + (F.col(_SEAT) - F.col(_FIRST_SEAT)) + start
     return sliced.select(*rows.columns, number.alias(name), *([F.col("_rows_total").alias(size)] if size else []))
 

@@ -98,7 +98,7 @@ def typed_payments(spark: SparkSession, data_dir: str, strict: bool = False) ->
 def number_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the log, which has no key, gapless row ids from 0 that do not depend on how it is stored."""
     logs = load_table(spark, data_dir, "user_logs")
-    return number_rows(logs, LOG_ORDER, "row_id", start=0).select("row_id", *logs.columns)
+    return number_rows(logs, LOG_ORDER, "row_id", start=0, has_copies=True).select("row_id", *logs.columns)
 
 
 def distinct_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,9 +90,10 @@ def test_quantiles_of_nothing_are_null(spark):
     assert exact_quantiles(frame(spark, [], "v DOUBLE"), "v", {"median": 0.5}).collect() == [(None,)]
 
 
-def test_a_flood_of_identical_rows_is_spread_over_the_slices(spark):
+def test_a_flood_of_identical_rows_is_spread_over_the_slices(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
     rows = spark.range(48_000, numPartitions=16).select(F.when(F.col("id") % 4 == 0, F.col("id")).alias("v"))
-    numbered = number_rows(rows, ["v"], "n")
+    numbered = number_rows(rows, ["v"], "n", has_copies=True)
     assert numbered.agg(F.min("n"), F.max("n"), F.count_distinct("n")).first() == (1, 48_000, 48_000)
     assert max(count for _, count in numbered.groupBy(F.spark_partition_id()).count().collect()) < 48_000 / 4
 

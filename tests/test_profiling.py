@@ -32,7 +32,7 @@ def test_every_row_of_a_duplicate_group_is_written(spark, awkward_dir, tmp_path)
         assert_same_rows(written, [row for row in counted if row[-1] > 1])
 
 
-def test_a_huge_duplicate_group_is_listed_whole_by_many_tasks(spark, like_a_cluster):
+def test_a_huge_duplicate_group_is_listed_whole_by_many_tasks(spark):
     rows = spark.range(1_250_001).select(F.lit("same").alias("v"))
     listed = audits.duplicated_rows(rows, audits.duplicate_groups(rows))
     per_task = [count for _, count in listed.groupBy(F.spark_partition_id()).count().collect()]
