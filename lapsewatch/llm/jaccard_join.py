@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.llm.batches import Columns, map_batches
 from lapsewatch.llm.components import connected_components, to_root
-from lapsewatch.llm.frames import boxed, id_order, text_key, tiled_join, unboxed
+from lapsewatch.llm.frames import boxed, id_order, text_key, unboxed
 from lapsewatch.llm.shingles import shared_shingles
 from lapsewatch.llm.similarity import Threshold
 from lapsewatch.operators.joins import broadcast_if_small, join_matching_nulls, join_summary_back
@@ -114,7 +114,7 @@ class _PrefixJoin:
         prefixes = self.sets.select(
             "text_key", "size", F.size("ranks").alias("shared"), F.posexplode(F.slice("ranks", 1, prefix_length))
         )
-        self.entries = prefixes.selectExpr("col AS shingle", "text_key", "size", "shared - pos AS rest")
+        self.entries = prefixes.selectExpr("col AS token", "text_key", "size", "shared - pos AS rest")
 
     def components(self) -> DataFrame:
         """The connected components of all links, found without listing the links within a group of near copies.
@@ -128,10 +128,10 @@ class _PrefixJoin:
         entries = checkpoint(to_root(self.entries.withColumn("group", F.col("text_key")), early, "group"))
 
         largest = F.max(F.struct("count", "group"))["group"].alias("largest")
-        disputed = entries.groupBy("shingle", "group").count().groupBy("shingle")
+        disputed = entries.groupBy("token", "group").count().groupBy("token")
         disputed = disputed.agg(largest, F.sum("count").alias("entries"), F.count("*").alias("groups"))
         disputed = checkpoint(disputed.where("groups > 1").drop("groups"))
-        entries = checkpoint(join_summary_back(entries, disputed, ["shingle"], "entries").drop("entries"))
+        entries = checkpoint(join_summary_back(entries, disputed, ["token"], "entries").drop("entries"))
         once = (F.col("b.group") == F.col("b.largest")) | (F.col("a.group") < F.col("b.group"))
         pairs = self.candidates(entries.where("group != largest"), entries, once)
         tried = to_hubs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
@@ -141,23 +141,19 @@ class _PrefixJoin:
     def _hub_pairs(self) -> DataFrame:
         """Each text with the hub of its largest crowd: the text there with the least that is rarer than the crowd."""
         own = F.struct((1 - F.col("rest") / F.col("size")).alias("apart"), "text_key", "size", "rest")
-        crowds = self.entries.groupBy("shingle").agg(F.count("*").alias("crowd"), F.min(own).alias("b"))
-        crowded = join_summary_back(self.entries, checkpoint(crowds.where(F.col("crowd") > CROWD)), ["shingle"], "crowd")
-        feasible = crowded.withColumn("a", own).where((F.col("text_key") != F.col("b.text_key")) & self._may_link())
-        best = F.max(F.struct("crowd", F.col("b.text_key").alias("b"), "shingle")).alias("best")
-        chosen = feasible.groupBy(F.col("text_key").alias("a")).agg(best).select("a", "best.b", "best.shingle")
-        pair = F.min(F.struct("a", "b", "shingle")).alias("pair")
+        crowds = self.entries.groupBy("token").agg(F.count("*").alias("crowd"), F.min(own).alias("b"))
+        crowded = join_summary_back(self.entries, checkpoint(crowds.where(F.col("crowd") > CROWD)), ["token"], "crowd")
+        feasible = crowded.withColumn("a", own).where("a.text_key != b.text_key").where(self.threshold.may_link())
+        best = F.max(F.struct("crowd", F.col("b.text_key").alias("b"), "token")).alias("best")
+        chosen = feasible.groupBy(F.col("text_key").alias("a")).agg(best).select("a", "best.b", "best.token")
+        pair = F.min(F.struct("a", "b", "token")).alias("pair")
         return chosen.groupBy(F.least("a", "b"), F.greatest("a", "b")).agg(pair).select("pair.*")
 
     def candidates(self, probes: DataFrame, targets: DataFrame, wanted: Column) -> DataFrame:
-        """The distinct pairs ``(a, b)`` that pass the length and positional filters, and the ``shingle`` they meet at."""
-        met = tiled_join(probes, targets, "shingle").where(wanted & self._may_link())
+        """The distinct pairs ``(a, b)`` that pass the length and positional filters, and the ``token`` they meet at."""
+        met = self.threshold.meetings(probes, targets).where(wanted)
         ends = F.least("a.text_key", "b.text_key").alias("a"), F.greatest("a.text_key", "b.text_key").alias("b")
-        return met.groupBy(*ends).agg(F.min("shingle").alias("shingle"))
-
-    def _may_link(self) -> Column:
-        sizes = F.col("a.size"), F.col("b.size")
-        return self.threshold.sizes_fit(*sizes) & self.threshold.reached(F.least("a.rest", "b.rest"), *sizes)
+        return met.groupBy(*ends).agg(F.min("token").alias("token"))
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The ``pairs`` that pass the suffix filter and are linked, with their ``similarity``."""
@@ -167,7 +163,7 @@ class _PrefixJoin:
 
 
 def _verify(pairs: pa.RecordBatch, threshold: Threshold) -> list[Columns]:
-    a_sizes, b_sizes, meetings = (pairs.column(name).to_numpy() for name in ("a_size", "b_size", "shingle"))
+    a_sizes, b_sizes, meetings = (pairs.column(name).to_numpy() for name in ("a_size", "b_size", "token"))
     overlaps = np.zeros(len(pairs), np.int64)
     for row, sets in enumerate(zip(pairs.column("a_ranks"), pairs.column("b_ranks"), strict=True)):
         a, b = (ranks.values.to_numpy() for ranks in sets)

@@ -1,14 +1,23 @@
-"""What a Jaccard threshold demands of the sizes and the overlap of two sets, in exact integer arithmetic."""
+"""The filters of an exact Jaccard join, in integer arithmetic, and the join of prefixes that they apply to.
 
+An *entry* is a ``token`` in the prefix of a set, with the set's ``size`` and the ``rest`` of it from that token on.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import TypeVar
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.operators.joins import join_summary_back
+from lapsewatch.operators.reshaping import named
+from lapsewatch.runtime import checkpoint
 from lapsewatch.schema import InputError
 
+TILE_ROWS = 1_000
+
 Count = TypeVar("Count", Column, np.ndarray)
 
 
@@ -26,10 +35,46 @@ class Threshold:
         """Whether sets of these sizes are similar with that ``overlap``. Given a bound on it, this is a filter."""
         return (100 + self.percent) * overlap >= self.percent * (size + other_size)
 
-    def sizes_fit(self, size: Column, other_size: Column) -> Column:
-        """The length filter: whether sets of these sizes can be similar at all."""
-        return (100 * size >= self.percent * other_size) & (100 * other_size >= self.percent * size)
-
     def least_overlap(self, size: Column) -> Column:
         """What a set shares at least with a similar one. Its prefix is all but the last ``least_overlap - 1``."""
         return F.ceil(size.cast("long") * self.percent / 100)
+
+    def may_link(self) -> Column:
+        """The length and positional filters on two entries ``a`` and ``b``. Similar sets pass where they first meet."""
+        a, b = F.col("a.size").cast("long"), F.col("b.size").cast("long")
+        sizes_fit = (100 * a >= self.percent * b) & (100 * b >= self.percent * a)
+        return sizes_fit & self.reached(F.least("a.rest", "b.rest").cast("long"), a, b)
+
+    def meetings(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
+        """The entries ``a`` of ``probes`` and ``b`` of ``targets`` that share a token and pass the filters.
+
+        One of the two must come early enough to link with a set of its own size. Late entries, such as the common
+        words of a much used template, are therefore never brought together.
+        """
+        size = F.col("size").cast("long")
+        early = self.reached(F.col("rest").cast("long"), size, size)
+        partners = F.explode(F.when(early, F.lit([True, False])).otherwise(F.lit([True])))
+        sides = probes.withColumn("early", early), targets.withColumn("early", partners)
+        return tiled_join(*sides, ["token", "early"]).where(self.may_link())
+
+
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
+    """An inner join of tables that may both repeat a key very often. The sides are aliased ``a`` and ``b``.
+
+    The meetings of a key are cut into tiles of about ``tile_rows`` rows a side, and the tiles are dealt over all
+    tasks. Each side is read twice, so it should be stored.
+    """
+    sides = left.select(*on, F.lit(True).alias("left")).union(right.select(*on, F.lit(False)))
+    grid = sides.groupBy(*on).agg(
+        F.ceil(F.count_if("left") / tile_rows).alias("_high"),
+        F.ceil(F.count_if(~F.col("left")) / tile_rows).alias("_wide"),
+        F.count("*").alias("_rows"),
+    )
+    grid = checkpoint(grid.where((F.col("_high") > 0) & (F.col("_wide") > 0)))
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        place = {own: F.pmod(F.xxhash64(*side.columns), own), other: F.explode(F.sequence(F.lit(0), F.col(other) - 1))}
+        return join_summary_back(side, grid, on, "_rows").select(*side.columns, *named(place))
+
+    a, b = tiled(left, "_high", "_wide").alias("a"), tiled(right, "_wide", "_high").alias("b")
+    return a.join(b, [*on, "_high", "_wide"])
