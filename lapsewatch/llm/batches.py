@@ -45,13 +45,16 @@ def with_computed(
     """Add the ``fields`` that ``compute`` derives from slices of the text or array column ``source``."""
     added = StructType.fromDDL(fields)
     gone = {*added.names, *([] if keep_source else [source])}
-    kept = StructType([field for field in rows.schema if field.name.lower() not in gone])
+    # Columns travel under their positions, since Spark cannot hand one with a dot in its name to Python.
+    names = {str(position): name for position, name in enumerate(rows.columns)}
+    numbered, source_at = rows.toDF(*names), str(rows.columns.index(source))
+    kept = StructType([field for field in numbered.schema if names[field.name].lower() not in gone])
 
     def extend(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for part in slices(batch, source):
-            yield {name: part.column(name) for name in kept.names} | compute(part.column(source))
+        for part in slices(batch, source_at):
+            yield {at: part.column(at) for at in kept.names} | compute(part.column(source_at))
 
-    return map_batches(rows, extend, StructType([*kept, *added]))
+    return map_batches(numbered, extend, StructType([*kept, *added])).toDF(*map(names.get, kept.names), *added.names)
 
 
 def slices(batch: pa.RecordBatch, source: str) -> Iterator[pa.RecordBatch]:
