@@ -29,8 +29,8 @@ class Detector(NamedTuple):
         none = F.array().cast(_SPANS)
 
         def span(value: Column, end: Column) -> Column:
-            start = end - F.length(value)
-            return F.struct(start.alias("start"), end.alias("end"), F.lit(self.kind).alias("kind"), value.alias("value"))
+            start, kind = end - F.length(value), F.lit(self.kind)
+            return F.struct(start.alias("start"), end.alias("end"), kind.alias("kind"), value.alias("value"))
 
         def locate(matches: Column) -> Column:
             gaps = F.slice(F.split(text, self.pattern), 1, F.size(matches))

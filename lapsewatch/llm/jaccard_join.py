@@ -106,8 +106,8 @@ class _PrefixJoin:
         )
         copied = broadcast_if_small(self.classes.where("copies > 1").select("text_key"))
         texts = keyed.select("text_key", F.coalesce("text", F.lit("")).alias("text"))
-        texts = texts.join(copied, "text_key", "left_anti").union(texts.join(copied, "text_key", "left_semi").distinct())
-        self.sizes, shared = shared_shingles(texts, width)
+        unique, repeated = (texts.join(copied, "text_key", how) for how in ("left_anti", "left_semi"))
+        self.sizes, shared = shared_shingles(unique.union(repeated.distinct()), width)
 
         prefix_length = (F.size("ranks") - self.threshold.least_overlap(F.col("size")) + 1).cast("int")
         self.sets = checkpoint(shared.join(self.sizes, "text_key").where(prefix_length > 0))

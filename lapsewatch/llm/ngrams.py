@@ -26,7 +26,7 @@ class Words(NamedTuple):
 
 
 def split_words(texts: pa.Array) -> Words:
-    """The runs between ASCII white space. ``text`` is a word's row, and ``text_end`` the index after that row's last."""
+    """The runs between ASCII white space. ``text`` is a word's row, and ``text_end`` the index after its last."""
     runs = pc.ascii_split_whitespace(texts.fill_null(""))
     filled = pc.not_equal(runs.flatten(), "")
     strings, text = runs.flatten().filter(filled), pc.list_parent_indices(runs).filter(filled).to_numpy()

@@ -89,8 +89,8 @@ def _propagate(edges: DataFrame, placed: DataFrame, capacity: Sequence[int], max
     best, best_cut = placed, None
     for passes_left in range(max_passes, -1, -1):
         wishes = checkpoint(_wishes(edges, checkpoint(placed)))
-        demand = wishes.groupBy("side", "shard", "target")
-        demand = demand.agg(F.count("*").alias("docs"), total("gain").alias("gain"), total("cut").alias("cut")).collect()
+        sums = F.count("*").alias("docs"), total("gain").alias("gain"), total("cut").alias("cut")
+        demand = wishes.groupBy("side", "shard", "target").agg(*sums).collect()
         cut = sum(row.cut for row in demand)
         if best_cut is not None and cut >= best_cut:
             break
@@ -104,7 +104,7 @@ def _propagate(edges: DataFrame, placed: DataFrame, capacity: Sequence[int], max
 
 
 def _wishes(edges: DataFrame, placed: DataFrame) -> DataFrame:
-    """Each document with the ``target`` that holds most of its neighbours, the ``gain`` there, and its ``cut`` edges."""
+    """Each document with the ``target`` that has most of its neighbours, its ``gain`` there and its ``cut`` edges."""
     neighbours = edges.join(placed.selectExpr("doc_id AS other_id", "shard AS target"), "other_id")
     home = placed.select("doc_id", F.col("shard").alias("target"), "seat", "side")
     votes = neighbours.unionByName(home, allowMissingColumns=True).groupBy("doc_id", "target")
