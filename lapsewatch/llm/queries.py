@@ -10,6 +10,7 @@ from lapsewatch.llm.decontamination import with_contamination
 from lapsewatch.llm.expressions import Detector, listing, of_kind
 from lapsewatch.llm.frames import text_key
 from lapsewatch.llm.jaccard_join import similarity_groups
+from lapsewatch.llm.line_dedup import remove_duplicate_lines
 from lapsewatch.llm.repetition import with_repetition_verdict
 from lapsewatch.llm.sharding import assign_shards, links_within
 from lapsewatch.llm.url_filter import ALLOW, BLOCK, SiteRule, with_url_verdict
@@ -63,6 +64,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(sanitised, F.col("pii_spans"), pii.PERSONAL_DATA)
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that are 80% similar in their words to an earlier line of the corpus."""
+    return remove_duplicate_lines(load(spark, data_dir, "documents")).select("doc_id", "text", "n_lines_removed")
+
+
 def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, how much of it repeats itself and whether it is kept."""
     return with_repetition_verdict(load(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
