@@ -19,7 +19,7 @@ def unboxed(work: DataFrame, **results: Column) -> DataFrame:
     """The packed rows again, with ``results`` added or put in the place of columns of the same name."""
     names = work.schema[ROW].dataType.names
     own = {name: F.col(ROW)[name] for name in names if name in results or name.lower() not in results}
-    return work.select(*named(own | results))
+    return work.select(ROW, *named(results)).select(*named(own | {name: F.col(name) for name in results}))
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
