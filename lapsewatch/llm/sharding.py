@@ -1,13 +1,13 @@
 """Shards of equal row counts that keep linked documents together, by balanced label propagation.
 
 After Ugander and Backstrom (2013): each linked document asks for the shard that holds most of its neighbours, and
-quotas admit the requests of greatest gain, as far as the target has room or sends documents back. Documents without
+quotas admit the requests of greatest gain, as far as the target has room or others make way. Documents without
 links cut no edge wherever they go, so they wait, and fill the shards up at the end.
 """
 
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from lapsewatch.functions.numeric import total
 from lapsewatch.llm.expressions import lookup_table
 from lapsewatch.llm.frames import boxed, unboxed
 from lapsewatch.operators.ordering import number_rows
+from lapsewatch.operators.reshaping import named
 from lapsewatch.runtime import checkpoint
 from lapsewatch.schema import InputError
 
@@ -86,20 +87,21 @@ def _graph(seated: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _propagate(edges: DataFrame, placed: DataFrame, capacity: Sequence[int], max_passes: int) -> DataFrame:
-    best, best_cut = placed, None
+    """The placement with the smallest cut that is reached. The sides take turns, as long as both can move."""
+    best, best_cut, side = placed, None, False
     for passes_left in range(max_passes, -1, -1):
         wishes = checkpoint(_wishes(edges, checkpoint(placed)))
-        sums = F.count("*").alias("docs"), total("gain").alias("gain"), total("cut").alias("cut")
-        demand = wishes.groupBy("side", "shard", "target").agg(*sums).collect()
+        sums = {"docs": F.count("*"), "keen": F.count_if(F.col("gain") > 0), "gain": total("gain"), "cut": total("cut")}
+        demand = wishes.groupBy("side", "shard", "target").agg(*named(sums)).collect()
         cut = sum(row.cut for row in demand)
         if best_cut is not None and cut >= best_cut:
             break
         best, best_cut = wishes, cut
-        plans = {side: _quotas(demand, side, capacity) for side in (True, False)}
-        side = max(plans, key=lambda side: sum(plans[side].values()))
-        if not passes_left or not any(plans[side].values()):
+        plans = ((turn, _quotas(demand, turn, capacity)) for turn in (not side, side))
+        side, quotas = next((plan for plan in plans if plan[1]), (side, None))
+        if not passes_left or not quotas:
             break
-        placed = _move(wishes, side, plans[side], demand, len(capacity))
+        placed = _move(wishes, side, quotas, demand, len(capacity))
     return best
 
 
@@ -110,9 +112,9 @@ def _wishes(edges: DataFrame, placed: DataFrame) -> DataFrame:
     votes = neighbours.unionByName(home, allowMissingColumns=True).groupBy("doc_id", "target")
     votes = votes.agg(F.count("other_id").alias("votes"), F.max("seat").alias("seat"), F.max("side").alias("side"))
     is_home = F.col("seat").isNotNull()
-    choice = F.max(F.struct("votes", is_home, F.xxhash64("doc_id", "target"), "target"))
+    choice = F.max(F.struct("votes", ~is_home, F.xxhash64("doc_id", "target"), "target"))
     at_home = F.max(F.when(is_home, F.col("votes")))
-    return votes.groupBy("doc_id").agg(
+    wishes = votes.groupBy("doc_id").agg(
         F.max("seat").alias("seat"),
         F.max("side").alias("side"),
         F.max(F.when(is_home, F.col("target"))).alias("shard"),
@@ -120,24 +122,51 @@ def _wishes(edges: DataFrame, placed: DataFrame) -> DataFrame:
         (choice["votes"] - at_home).alias("gain"),
         (F.sum("votes") - at_home).alias("cut"),
     )
+    return wishes.where(F.col("seat").isNotNull())
 
 
-def _quotas(demand: Sequence[Row], side: bool, capacity: Sequence[int]) -> dict[Lane, int]:
-    """How many documents of ``side`` may take each lane: as many as come the other way, and then what room allows."""
+def _quotas(demand: Sequence[Row], side: bool, capacity: Sequence[int]) -> Counter[Lane]:
+    """How many documents of ``side`` may take each lane, so that no shard ends up over its capacity.
+
+    Lanes are served by their mean gain. A full shard admits documents only if as many leave it, and so on along a
+    route that ends where there is room or back where the first came from. Those who make way must not lose by it.
+    """
     room = list(capacity)
     for row in demand:
         room[row.shard] -= row.docs
     lanes = [row for row in demand if row.side == side and row.target != row.shard]
-    waiting = Counter({(row.shard, row.target): row.docs for row in lanes})
-    quotas = {}
-    for row in sorted(lanes, key=lambda row: (-row.gain / row.docs, row.shard, row.target)):
-        swapped = min(row.docs, waiting[row.target, row.shard])
-        admitted = min(row.docs - swapped, room[row.target])
-        room[row.target] -= admitted
-        quotas[row.shard, row.target] = swapped + admitted
+    lanes.sort(key=lambda row: (-row.gain / max(row.keen, 1), row.shard, row.target))
+    waiting, dead_ends, quotas = [{} for _ in capacity], [set() for _ in capacity], Counter()
+    for row in lanes:
+        waiting[row.shard][row.target] = row.docs
+    for row in lanes:
+        lane = row.shard, row.target
+        while quotas[lane] < row.keen and (route := _route(lane, waiting, room, dead_ends[row.shard])):
+            space = row.keen if route[-1] == row.shard else room[route[-1]]
+            moved = min(row.keen - quotas[lane], space, *(waiting[a][b] for a, b in pairwise(route)))
+            for a, b in pairwise(route):
+                quotas[a, b] += moved
+                waiting[a][b] -= moved
+            room[row.shard] += moved
+            room[route[-1]] -= moved
     return quotas
 
 
+def _route(lane: Lane, waiting: Sequence[Mapping[int, int]], room: Sequence[int], dead_ends: set[int]) -> list[int]:
+    """The shortest run of shards that starts with ``lane`` and ends in room or where it began; empty if none does."""
+    routes, seen = deque([list(lane)]), {lane[1]}
+    while routes:
+        route = routes.popleft()
+        if route[-1] == lane[0] or room[route[-1]]:
+            return route
+        if route[-1] not in dead_ends:
+            onward = [shard for shard, docs in waiting[route[-1]].items() if docs and shard not in seen]
+            seen.update(onward)
+            routes.extend([*route, shard] for shard in onward)
+    dead_ends.update(seen)
+    return []
+
+
 def _move(wishes: DataFrame, side: bool, quotas: Mapping[Lane, int], demand: Sequence[Row], shards: int) -> DataFrame:
     """Apply the quotas. Documents are ranked by their gain only if some lane admits part of its queue."""
     table = lookup_table((quotas.get(divmod(lane, shards), 0) for lane in range(shards * shards)), "long")
