@@ -61,11 +61,10 @@ def shared_shingles(
     buckets = first_pass.agg(total("size")).first()[0] // bucket_shingles + 1
 
     deal = partial(_deal, width=width, buckets=buckets, heavy=heavy)
-    postings = map_batches(texts, deal, "bucket long, text_key binary, shingles array<long>")
-    # An explicit number of partitions keeps adaptive execution from merging buckets that compress well.
-    grouped = postings.repartition(4 * buckets, "bucket").groupBy("bucket")
-    ranked = grouped.applyInArrow(lambda bucket: _rank(bucket, heavy.value), "text_key binary, ranks array<long>")
-    shared = ranked.groupBy("text_key").agg(F.sort_array(F.flatten(F.collect_list("ranks"))).alias("ranks"))
+    postings = map_batches(texts, deal, "bucket int, text_key binary, shingles array<long>")
+    grouped = postings.repartitionById(buckets, "bucket").groupBy("bucket")
+    ranked = grouped.applyInArrow(lambda bucket: _rank(bucket, heavy.value), "text_key binary, rank long")
+    shared = ranked.groupBy("text_key").agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
     return SharedShingles(first_pass.select("text_key", "size"), shared)
 
 
@@ -116,14 +115,14 @@ def _deal(batch: pa.RecordBatch, width: int, buckets: int, heavy: Broadcast) ->
         starts = _run_starts(cells[order])
         rows, bucket = np.divmod(cells[order[starts]], buckets)
         yield {
-            "bucket": bucket,
+            "bucket": bucket.astype(np.int32),
             "text_key": keys.take(rows),
             "shingles": lists_of(shingles[order], np.diff(starts, append=len(order))),
         }
 
 
 def _rank(bucket: pa.Table, heavy: pa.Table) -> pa.Table:
-    """The ranks of those shingles of a bucket that more than one text has, text by text."""
+    """A row for each text and each of its shingles in this bucket that another text has too."""
     lists = bucket.column("shingles").combine_chunks()
     shingles = lists.flatten().to_numpy()
     ordered = np.sort(shingles)
@@ -131,9 +130,8 @@ def _rank(bucket: pa.Table, heavy: pa.Table) -> pa.Table:
     frequency = np.maximum(_look_up(shingles, recurring, repeats + 1), _look_up(shingles, *heavy.columns))
     shared = np.flatnonzero(frequency)
     classes = (_CLASSES_PER_DOUBLING * np.log2(frequency[shared])).astype(np.int64)
-    lengths = np.diff(np.searchsorted(shared, np.cumsum(lists.value_lengths().to_numpy())), prepend=0)
-    ranks = lists_of(classes << _HASH_BITS | shingles[shared], lengths)
-    return pa.table({"text_key": bucket.column("text_key"), "ranks": ranks}).filter(lengths > 0)
+    owners = bucket.column("text_key").take(np.searchsorted(np.cumsum(lists.value_lengths()), shared, "right"))
+    return pa.table({"text_key": owners, "rank": classes << _HASH_BITS | shingles[shared]})
 
 
 def _look_up(shingles: np.ndarray, known: np.ndarray, counts: np.ndarray) -> np.ndarray:
