@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +27,7 @@ from lapsewatch.plans import (
 from lapsewatch.schema import CUTOFF, InputError
 from lapsewatch.session import build_session
 from lapsewatch.sources.csv_tables import write_csv
-from lapsewatch.sources.tables import load_table
+from lapsewatch.sources.tables import DataFolder, load_table
 from lapsewatch.streaming.activity import track_daily_activity, track_listeners
 from lapsewatch.streaming.inbox import Inbox
 from lapsewatch.streaming.payments import load_exports, track_payment_history
@@ -59,16 +60,27 @@ def _is_job(function: Callable) -> bool:
     return public and required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
 
 
+def _table_path(option: str) -> tuple[str, str]:
+    table, _, path = option.partition("=")
+    if not path:
+        raise argparse.ArgumentTypeError(f"expected TABLE=PATH, not {option}")
+    return table, path
+
+
+def _data(args: argparse.Namespace) -> DataFolder:
+    return DataFolder(args.input, dict(args.table), args.multi_line)
+
+
 def _build_features(spark: SparkSession, args: argparse.Namespace) -> None:
-    features.build_features(spark, args.input, args.output, version=args.version, cutoff=args.cutoff)
+    features.build_features(spark, _data(args), args.output, version=args.version, cutoff=args.cutoff)
 
 
 def _rank(spark: SparkSession, args: argparse.Namespace) -> None:
-    churn.churn_ranking(spark, args.input, args.output, cutoff=args.cutoff, resume=args.resume)
+    churn.churn_ranking(spark, _data(args), args.output, cutoff=args.cutoff, resume=args.resume)
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
-    write_csv(churn.score_with_saved_model(spark, args.input, args.model), f"{args.output}/member_scores")
+    write_csv(churn.score_with_saved_model(spark, _data(args), args.model), f"{args.output}/member_scores")
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -77,14 +89,14 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     if needs_labels and not args.labels:
         raise InputError(f"the stream {args.stream} needs --labels")
     labels = {"labels": load_table(spark, args.labels, "churn_labels")} if needs_labels else {}
-    inbox = Inbox(args.input, args.format, interval=args.interval)
+    inbox = Inbox(args.input, args.format, interval=args.interval, multi_line=args.multi_line)
     start(spark, inbox, out_dir=args.output, **labels).awaitTermination()
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     job = jobs()[args.job]
     writes_tables = "out_dir" in inspect.signature(job).parameters
-    result = job(spark, args.input, args.output) if writes_tables else job(spark, args.input)
+    result = job(spark, _data(args), args.output) if writes_tables else job(spark, _data(args))
     if args.output:
         write_csv(result, f"{args.output}/{args.job}")
     else:
@@ -119,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="of the arriving files")
     stream.add_argument("--labels", help="folder with the table churn_labels, for the streams that use it")
     stream.add_argument("--interval", help="such as '5 minutes', to keep running instead of ending once caught up")
+    stream.add_argument("--multi-line", action="store_true", help="quoted CSV values may span lines")
 
     catalogue = "\n".join(f"  {name:30} {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs().items())
     run = command(
@@ -130,6 +143,11 @@ def _parser() -> argparse.ArgumentParser:
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     run.add_argument("job", choices=jobs(), metavar="JOB")
+
+    for batch in (build, rank, score, run):
+        repeatable = partial(batch.add_argument, action="append", default=[])
+        repeatable("--table", type=_table_path, metavar="TABLE=PATH", help="a table under another name or elsewhere")
+        repeatable("--multi-line", metavar="TABLE", help="a CSV table in which quoted values may span lines")
     return parser
 
 

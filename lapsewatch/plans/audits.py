@@ -16,44 +16,44 @@ from lapsewatch.operators.payments import stale_last_values
 from lapsewatch.operators.reshaping import stack
 from lapsewatch.runtime import in_parallel, new_folder
 from lapsewatch.schema import CUTOFF, DATE_COLUMNS
-from lapsewatch.sources.tables import load_by_name, load_table, load_tables
+from lapsewatch.sources.tables import Data, load_by_name, load_table, load_tables
 
 ADULT_AGE = 18
 # Payment columns whose greatest values are worth a look, and how many rows to list for each.
 OUTLIER_LISTS = {"membership_expire_date": 40, "actual_amount_paid": 10, "payment_plan_days": 30}
 
 
-def payment_cutoff_funnel(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def payment_cutoff_funnel(spark: SparkSession, data_dir: Data, cutoff: date = CUTOFF) -> DataFrame:
     """How many payments and users survive each restriction on the way into the features."""
     return audits.payment_funnel(*load_tables(spark, data_dir, "churn_labels", "payments"), cutoff)
 
 
-def last_value_order_audit(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def last_value_order_audit(spark: SparkSession, data_dir: Data, cutoff: date = CUTOFF) -> DataFrame:
     """The labelled users whose last payment values are stale, because an older row arrived later."""
     labels, payments = load_tables(spark, data_dir, "churn_labels", "payments")
     return restrict_to(stale_last_values(payments, cutoff), labels)
 
 
-def minor_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def minor_members(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The members whose stated age is under 18, zero and negative ages included, for a check of the age field."""
     return member_profiles(load_table(spark, data_dir, "members").where(F.col("bd") < ADULT_AGE))
 
 
-def one_to_one_join_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def one_to_one_join_check(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Whether each raw table can be attached to the labels one to one, and how far a join would multiply rows."""
     tables = load_by_name(spark, data_dir)
     labels = tables.pop("churn_labels")
     return stack({name: audits.join_cardinality(labels, table) for name, table in tables.items()}, "right_table")
 
 
-def key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_overlap(spark: SparkSession, data_dir: Data) -> DataFrame:
     """How many labelled users each raw table knows, and how many of its keys have no label."""
     tables = load_by_name(spark, data_dir)
     labels = tables.pop("churn_labels")
     return stack({name: audits.key_overlap(labels, table) for name, table in tables.items()}, "other_table")
 
 
-def top_payments(spark: SparkSession, data_dir: str, lists: Mapping[str, int] = OUTLIER_LISTS) -> DataFrame:
+def top_payments(spark: SparkSession, data_dir: Data, lists: Mapping[str, int] = OUTLIER_LISTS) -> DataFrame:
     """The most extreme payments by expiry, amount and plan length, to spot outliers. Ties go to the earlier row."""
     payments = parse_dates(load_table(spark, data_dir, "payments"), *DATE_COLUMNS["payments"])
     extremes = {
@@ -63,7 +63,7 @@ def top_payments(spark: SparkSession, data_dir: str, lists: Mapping[str, int] =
     return stack(extremes, "ranked_by").select("ranked_by", "position", *payments.columns)
 
 
-def duplicate_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def duplicate_audit(spark: SparkSession, data_dir: Data, out_dir: str | None = None) -> DataFrame:
     """Count the exact repeats in payments and logs, and list them for inspection.
 
     The rows go to ``<out_dir>/duplicate_<table>``. Payments are compared without ``seq``, which differs even
@@ -81,12 +81,12 @@ def duplicate_audit(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return stack(dict(zip(tables, summaries, strict=True)), "table_name")
 
 
-def duplicate_payment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_payment_rows(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Every payment that equals another in all but its file position, as candidates for double charges."""
     payments = load_table(spark, data_dir, "payments")
     return audits.duplicated_rows(payments, audits.duplicate_groups(payments, ignore=["seq"]))
 
 
-def plan_duration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_duration_audit(spark: SparkSession, data_dir: Data) -> DataFrame:
     """How often a payment's expiry date lies exactly its plan length after its transaction date."""
     return audits.plan_duration_check(load_table(spark, data_dir, "payments"))

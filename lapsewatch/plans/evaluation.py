@@ -10,66 +10,66 @@ from lapsewatch.runtime import new_folder
 from lapsewatch.schema import MODEL
 from lapsewatch.sources import reports
 from lapsewatch.sources.batch_table import BatchTable
-from lapsewatch.sources.tables import load_table
+from lapsewatch.sources.tables import Data, load_table
 
 # The models in service, which the budget table has a column for.
 SERVED_MODELS = ("champion", "challenger", "legacy", "scorecard")
 RECORDED_METRICS = ("roc_auc", "avg_precision", "accuracy", "precision", "recall", "f1")
 
 
-def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def _scores(spark: SparkSession, data_dir: Data) -> DataFrame:
     return load_table(spark, data_dir, "model_scores")
 
 
-def model_leaderboard(spark: SparkSession, data_dir: str, by: str = "avg_precision") -> DataFrame:
+def model_leaderboard(spark: SparkSession, data_dir: Data, by: str = "avg_precision") -> DataFrame:
     """The models by exact average precision, with exact ROC AUC and the metrics at threshold 0.5."""
     return evaluation.leaderboard(evaluation.model_metrics(_scores(spark, data_dir)), by)
 
 
-def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_ranking_metrics(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each model's ROC AUC and average precision, closely estimated without a sort, for very large score tables."""
     return evaluation.estimated_ranking_metrics(_scores(spark, data_dir))
 
 
 def threshold_sweep(
-    spark: SparkSession, data_dir: str, thresholds: Sequence[float] = evaluation.SWEEP_THRESHOLDS
+    spark: SparkSession, data_dir: Data, thresholds: Sequence[float] = evaluation.SWEEP_THRESHOLDS
 ) -> DataFrame:
     """Each model's confusion matrix and its trade of precision against recall at several thresholds."""
     return evaluation.threshold_sweep(_scores(spark, data_dir), thresholds)
 
 
-def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def classification_report(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each model's precision, recall and F1 per class, with accuracy and macro and weighted averages."""
     return evaluation.classification_report(_scores(spark, data_dir))
 
 
-def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def roc_curve(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Every point of each model's exact ROC curve."""
     return evaluation.roc_curve(evaluation.operating_points(_scores(spark, data_dir)))
 
 
-def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def precision_recall_curve(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Every point of each model's exact precision-recall curve, with the churn rate as its baseline."""
     return evaluation.precision_recall_curve(evaluation.operating_points(_scores(spark, data_dir)))
 
 
-def metrics_at_k(spark: SparkSession, data_dir: str, budgets: Sequence[int] = evaluation.BUDGETS) -> DataFrame:
+def metrics_at_k(spark: SparkSession, data_dir: Data, budgets: Sequence[int] = evaluation.BUDGETS) -> DataFrame:
     """How many churners each model reaches when only its riskiest users can be contacted, budget by budget."""
     return evaluation.metrics_at_k(_scores(spark, data_dir), budgets)
 
 
-def cumulative_gain(spark: SparkSession, data_dir: str, step: int = evaluation.GAIN_STEP) -> DataFrame:
+def cumulative_gain(spark: SparkSession, data_dir: Data, step: int = evaluation.GAIN_STEP) -> DataFrame:
     """The share of churners reached as the contact list grows, against a random list."""
     return evaluation.cumulative_gain(_scores(spark, data_dir), step)
 
 
-def pivot_metrics_at_k(spark: SparkSession, data_dir: str, models: Sequence[str] = SERVED_MODELS) -> DataFrame:
+def pivot_metrics_at_k(spark: SparkSession, data_dir: Data, models: Sequence[str] = SERVED_MODELS) -> DataFrame:
     """Recall and precision by contact budget, side by side with one column per model."""
     scores = _scores(spark, data_dir).where(F.col(MODEL).isin(*models))
     return evaluation.pivot_by_model(evaluation.metrics_at_k(scores), models)
 
 
-def metrics_report_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def metrics_report_json(spark: SparkSession, data_dir: Data, out_dir: str | None = None) -> DataFrame:
     """Publish each model's final metrics as a JSON record.
 
     The records go to ``<out_dir>/metrics``, and are returned as read back, with a row per model and budget.

@@ -22,14 +22,14 @@ from lapsewatch.schema import CUTOFF, LABEL, RAW_TABLES, SEED, USER
 from lapsewatch.sources import files
 from lapsewatch.sources.csv_tables import stage
 from lapsewatch.sources.feature_store import FeatureRecipe, StagedFeatures, find_staged_features, stage_features
-from lapsewatch.sources.tables import load_table, load_tables
+from lapsewatch.sources.tables import Data, load_table, load_tables
 
 MONTH_ENDS = (date(2016, 11, 30), date(2016, 12, 31), date(2017, 1, 31), date(2017, 2, 28))
 WEEK_ENDS = (date(2017, 3, 7), date(2017, 3, 14), date(2017, 3, 21), date(2017, 3, 28))
 
 
 def compute_features(
-    spark: SparkSession, data_dir: str, version: int = DEFAULT_VERSION, cutoff: date = CUTOFF
+    spark: SparkSession, data_dir: Data, version: int = DEFAULT_VERSION, cutoff: date = CUTOFF
 ) -> tuple[DataFrame, features.FeatureConstants]:
     """The checked feature table of the labelled users, and its constants, without writing either.
 
@@ -44,7 +44,7 @@ def compute_features(
 
 def build_features(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     out_dir: str | None = None,
     *,
     version: int = DEFAULT_VERSION,
@@ -63,20 +63,20 @@ def build_features(
 
 
 def feature_table_v1(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = CUTOFF
+    spark: SparkSession, data_dir: Data, out_dir: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
     """Write the model-ready table of 26 payment, tenure and usage features per labelled user."""
     return build_features(spark, data_dir, out_dir, version=1, cutoff=cutoff).table
 
 
 def feature_table_v2(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = CUTOFF
+    spark: SparkSession, data_dir: Data, out_dir: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
     """Write the model-ready table of 44 features, which adds listening trends and interaction flags."""
     return build_features(spark, data_dir, out_dir, version=2, cutoff=cutoff).table
 
 
-def feature_version_parity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def feature_version_parity(spark: SparkSession, data_dir: Data, out_dir: str | None = None) -> DataFrame:
     """Write both feature table versions and compare what was written, feature by feature."""
     jobs = (feature_table_v1, feature_table_v2)
     v1, v2 = in_parallel(spark, *[partial(job, spark, data_dir, out_dir) for job in jobs])
@@ -84,7 +84,7 @@ def feature_version_parity(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def baseline_dataset(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = CUTOFF
+    spark: SparkSession, data_dir: Data, out_dir: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
     """Stage each labelled user's cleaned profile and their payment history at the cutoff, as ``baseline``."""
     labels, members, paid = load_tables(spark, data_dir, "churn_labels", "members", "payments")
@@ -92,42 +92,42 @@ def baseline_dataset(
     return stage(baseline, f"{out_dir or new_folder(spark, 'staging')}/baseline")
 
 
-def transaction_aggregates(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def transaction_aggregates(spark: SparkSession, data_dir: Data, cutoff: date = CUTOFF) -> DataFrame:
     """The payment history at the cutoff of each labelled user who has one, with no defaults filled in."""
     labels, paid = load_tables(spark, data_dir, "churn_labels", "payments")
     return restrict_to(payments.payment_history(paid, cutoff), labels)
 
 
-def activity_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_aggregates(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The eleven version 1 usage features of every listener, labelled or not, with no defaults filled in."""
     return features.listener_features(load_table(spark, data_dir, "user_logs"))
 
 
-def activity_aggregates_windowed(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_aggregates_windowed(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The 25 version 2 usage and trend features of every listener, labelled or not, with no defaults filled in."""
     logs = load_table(spark, data_dir, "user_logs")
     return features.listener_features(logs, activity.WINDOW_DAYS).drop(*REPLACED_IN_V2)
 
 
-def labelled_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def labelled_usage(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each labelled user's label and eleven usage features, with zeros for silent users."""
     labels, logs = load_tables(spark, data_dir, "churn_labels", "user_logs")
     return features.with_activity_features(labels.select(USER, LABEL), activity.activity_totals(logs))
 
 
-def log_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def log_feature_table(spark: SparkSession, data_dir: Data, out_dir: str | None = None) -> DataFrame:
     """Stage each labelled user's eleven usage features as ``log_features``, with zeros for silent users."""
     usage = labelled_usage(spark, data_dir).drop(LABEL)
     return stage(usage, f"{out_dir or new_folder(spark, 'staging')}/log_features")
 
 
-def lifetime_member_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def lifetime_member_profile(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each labelled user's uncleaned profile and a summary of all their payments, for exploration."""
     labels, members, paid = load_tables(spark, data_dir, "churn_labels", "members", "payments")
     return attach(labels.select(USER, LABEL), features.member_profiles(members), payments.lifetime_history(paid))
 
 
-def payment_derived_features(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def payment_derived_features(spark: SparkSession, data_dir: Data, cutoff: date = CUTOFF) -> DataFrame:
     """Each labelled user's payment recency, frequency, typical amount, discount and plan stability."""
     labels, paid = load_tables(spark, data_dir, "churn_labels", "payments")
     history = checkpoint(attach(labels.select(USER), payments.payment_history(paid, cutoff)))
@@ -135,14 +135,14 @@ def payment_derived_features(spark: SparkSession, data_dir: str, cutoff: date =
 
 
 def activity_window_features(
-    spark: SparkSession, data_dir: str, windows: Sequence[int] = activity.WINDOW_DAYS
+    spark: SparkSession, data_dir: Data, windows: Sequence[int] = activity.WINDOW_DAYS
 ) -> DataFrame:
     """Each listener's first days of activity against their last, to show fading use."""
     logs = load_table(spark, data_dir, "user_logs").where(F.col(USER).isNotNull())
     return activity.activity_totals(logs, windows).select(USER, *named(activity.trend_features(windows)))
 
 
-def interaction_flags(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, seed: int = SEED) -> DataFrame:
+def interaction_flags(spark: SparkSession, data_dir: Data, cutoff: date = CUTOFF, seed: int = SEED) -> DataFrame:
     """Each labelled user's interaction flags, beside the usage threshold and the sample it was calibrated on."""
     labels, paid, logs = load_tables(spark, data_dir, "churn_labels", "payments", "user_logs")
     users = features.behaviour_features(labels, paid, logs, cutoff)
@@ -153,19 +153,19 @@ def interaction_flags(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF,
     return flagged.select(USER, LABEL, "total_secs_sum", *named(calibration), *INTERACTION_FEATURES)
 
 
-def latest_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_expiry(spark: SparkSession, data_dir: Data) -> DataFrame:
     """When each labelled, paying user's membership runs out, by the latest expiry date on record."""
     labels, paid = load_tables(spark, data_dir, "churn_labels", "payments")
     return restrict_to(payments.latest_expiry(paid), labels)
 
 
-def activity_span_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_span_offsets(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Every log row's place within its user's own activity span, as a base for windows of any length."""
     return activity.with_span_offsets(load_table(spark, data_dir, "user_logs"))
 
 
 def payment_features_at_cutoffs(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoffs: Sequence[date] = MONTH_ENDS
+    spark: SparkSession, data_dir: Data, out_dir: str | None = None, cutoffs: Sequence[date] = MONTH_ENDS
 ) -> DataFrame:
     """Backfill the payment and tenure features as they stood at several cutoffs.
 
@@ -179,6 +179,6 @@ def payment_features_at_cutoffs(
     return spark.read.schema(snapshots.schema).parquet(files.literal(path)).select(snapshots.columns)
 
 
-def log_features_as_of(spark: SparkSession, data_dir: str, days: Sequence[date] = WEEK_ENDS) -> DataFrame:
+def log_features_as_of(spark: SparkSession, data_dir: Data, days: Sequence[date] = WEEK_ENDS) -> DataFrame:
     """The usage features as they stood on several days, so that later listening cannot leak in."""
     return features.usage_features_as_of(*load_tables(spark, data_dir, "churn_labels", "user_logs"), days)

@@ -18,7 +18,7 @@ from lapsewatch.runtime import checkpoint, in_parallel, new_folder
 from lapsewatch.schema import LABEL, PLAY_COLUMNS, USER, require_columns
 from lapsewatch.sources import daily_logs, payment_exports
 from lapsewatch.sources.csv_tables import read_csv
-from lapsewatch.sources.tables import load_by_name, load_table
+from lapsewatch.sources.tables import Data, load_by_name, load_table
 
 # The smallest types that hold any sound value of these payment columns.
 PAYMENT_TYPES = {
@@ -42,13 +42,13 @@ HANDOVER_COLUMNS = (
 )
 
 
-def load_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_control_totals(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Load the four raw tables and give counts and totals per column, to show that nothing was lost."""
     tables = load_by_name(spark, data_dir)
     return stack({name: profiling.control_totals(table) for name, table in tables.items()}, profiling.TABLE)
 
 
-def ingest_payment_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_payment_exports(spark: SparkSession, data_dir: Data, out_dir: str | None = None) -> DataFrame:
     """Parse the resellers' payment files, and return every line with its status.
 
     Good lines go to the typed table ``<out_dir>/payments`` and bad ones, as they came, to ``<out_dir>/quarantine``.
@@ -62,7 +62,7 @@ def ingest_payment_exports(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def store_logs_by_day(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, only_day: date | None = None
+    spark: SparkSession, data_dir: Data, out_dir: str | None = None, only_day: date | None = None
 ) -> DataFrame:
     """Convert the log to a typed table with a folder per day, and total the rows, plays and seconds of each.
 
@@ -81,26 +81,26 @@ def store_logs_by_day(
 
 
 def read_staged_table(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, columns: Sequence[str] = HANDOVER_COLUMNS
+    spark: SparkSession, data_dir: Data, out_dir: str | None = None, columns: Sequence[str] = HANDOVER_COLUMNS
 ) -> DataFrame:
     """Stage the baseline table and hand over chosen columns of it, read back by name with their types and dates."""
     out_dir = out_dir or new_folder(spark, "staging")
     staged = baseline_dataset(spark, data_dir, out_dir).schema
     require_columns(staged.names, columns, "the staged baseline table")
-    return read_csv(spark, f"{out_dir}/baseline", StructType([staged[name] for name in columns]))
+    return read_csv(spark, f"{out_dir}/baseline", StructType([staged[name] for name in columns]), multi_line=True)
 
 
-def typed_payments(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def typed_payments(spark: SparkSession, data_dir: Data, strict: bool = False) -> DataFrame:
     """Payments with real dates and narrow integers. Values that do not convert are marked, or fail a strict run."""
     return convert_types(load_table(spark, data_dir, "payments"), PAYMENT_TYPES, strict=strict)
 
 
-def number_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def number_log_rows(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Give the log, which has no key, gapless row ids from 0 that do not depend on how it is stored."""
     logs = load_table(spark, data_dir, "user_logs")
     return number_rows(logs, LOG_ORDER, "row_id", start=0, has_copies=True).select("row_id", *logs.columns)
 
 
-def distinct_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_log_rows(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The log without exact repeats, each row with the number of copies that came."""
     return audits.count_copies(load_table(spark, data_dir, "user_logs"))

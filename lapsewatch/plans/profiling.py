@@ -14,14 +14,14 @@ from lapsewatch.operators.reshaping import melt, stack, union_all
 from lapsewatch.plans.features import lifetime_member_profile
 from lapsewatch.runtime import checkpoint
 from lapsewatch.schema import CUTOFF, DATE_COLUMNS, LABEL, USER
-from lapsewatch.sources.tables import load_by_name, load_table, load_tables
+from lapsewatch.sources.tables import Data, load_by_name, load_table, load_tables
 
 EMPTIEST_COLUMNS = 10
 LOG_PERCENTS = (25, 50, 75, 99)
 PLAN_VARIABLES = ("plan_days_median", "last_plan_days", "avg_plan_price")
 
 
-def _each_table(spark: SparkSession, data_dir: str, profile: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _each_table(spark: SparkSession, data_dir: Data, profile: Callable[[DataFrame], DataFrame]) -> DataFrame:
     return stack({name: profile(table) for name, table in load_by_name(spark, data_dir).items()}, profiling.TABLE)
 
 
@@ -30,46 +30,46 @@ def _measures(name: str, table: DataFrame) -> DataFrame:
     return profiling.columns_of_type(table.drop("seq", *DATE_COLUMNS.get(name, ())), NumericType)
 
 
-def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_overview(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each raw table's size, and each column's type and number of filled values."""
     return _each_table(spark, data_dir, profiling.overview)
 
 
-def describe_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe_numeric_columns(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of every numeric raw column."""
     tables = load_by_name(spark, data_dir)
     return profiling.describe_numbers({name: _measures(name, table) for name, table in tables.items()})
 
 
-def describe_date_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe_date_columns(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Valid and bad counts, mean, extremes and exact quartiles of every raw date column."""
     tables = load_by_name(spark, data_dir, tuple(DATE_COLUMNS))
     return profiling.describe_dates({name: table.select(*DATE_COLUMNS[name]) for name, table in tables.items()})
 
 
-def describe_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe_text_columns(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Count, distinct count and most frequent value of every raw text column, which exposes hot keys."""
     return _each_table(
         spark, data_dir, lambda table: profiling.describe_text(profiling.columns_of_type(table, StringType))
     )
 
 
-def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_counts(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Exactly how many different values each raw column holds."""
     return _each_table(spark, data_dir, profiling.distinct_counts)
 
 
-def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_counts(spark: SparkSession, data_dir: Data) -> DataFrame:
     """About how many different values each raw column holds, for routine profiling of very large inputs."""
     return _each_table(spark, data_dir, profiling.estimated_distinct_counts)
 
 
-def approx_log_percentiles(spark: SparkSession, data_dir: str, percents: Sequence[int] = LOG_PERCENTS) -> DataFrame:
+def approx_log_percentiles(spark: SparkSession, data_dir: Data, percents: Sequence[int] = LOG_PERCENTS) -> DataFrame:
     """Estimated quartiles and 99th percentile of every listening measure, from one scan of the log."""
     return profiling.estimated_percentiles(_measures("user_logs", load_table(spark, data_dir, "user_logs")), percents)
 
 
-def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def value_counts(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Frequency tables of the label, the sign-up channel, the payment flags, and those flags summed per user."""
     labels, members, payments = load_tables(spark, data_dir, "churn_labels", "members", "payments")
     per_user = (
@@ -87,33 +87,33 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.frequency_tables(values, "value", by=["variable"])
 
 
-def plan_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_value_counts(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Frequency tables of the paying users' typical plan length, latest plan length and mean list price."""
     plans = lifetime_history(load_table(spark, data_dir, "payments"))
     return profiling.frequency_tables(melt(plans, PLAN_VARIABLES, "variable"), "value", by=["variable"])
 
 
-def _joined_users(spark: SparkSession, data_dir: str, cutoff: date) -> DataFrame:
+def _joined_users(spark: SparkSession, data_dir: Data, cutoff: date) -> DataFrame:
     labels, members, payments = load_tables(spark, data_dir, "churn_labels", "members", "payments")
     return features.join_history(labels.select(USER, LABEL), members, payments, cutoff)
 
 
-def null_counts(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def null_counts(spark: SparkSession, data_dir: Data, cutoff: date = CUTOFF) -> DataFrame:
     """The ten emptiest columns of the joined user table before any filling, to decide what needs a default."""
     return profiling.emptiest_columns(_joined_users(spark, data_dir, cutoff), EMPTIEST_COLUMNS)
 
 
-def describe_joined_users(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def describe_joined_users(spark: SparkSession, data_dir: Data, cutoff: date = CUTOFF) -> DataFrame:
     """A profile of every column of the joined user table before any filling, to decide what needs cleaning."""
     return profiling.describe_table(checkpoint(_joined_users(spark, data_dir, cutoff)))
 
 
-def describe_member_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe_member_profile(spark: SparkSession, data_dir: Data) -> DataFrame:
     """A profile of every column of the labelled users' member data and lifetime payment summary."""
     return profiling.describe_table(checkpoint(lifetime_member_profile(spark, data_dir)))
 
 
-def temporal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def temporal_coverage(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Which period and how many users each dated input covers."""
     tables = load_by_name(spark, data_dir, tuple(DATE_COLUMNS))
     coverage = {name: profiling.date_coverage(table, DATE_COLUMNS[name]) for name, table in tables.items()}

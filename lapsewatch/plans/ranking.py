@@ -9,12 +9,12 @@ from lapsewatch.runtime import in_parallel, new_folder
 from lapsewatch.schema import LABEL, MODEL, SCORE, USER
 from lapsewatch.sources import reports
 from lapsewatch.sources.csv_tables import write_csv
-from lapsewatch.sources.tables import load_table, load_tables
+from lapsewatch.sources.tables import Data, load_table, load_tables
 
 PROFILE_FEATURES = ("auto_renew_last", "days_since_last_txn", "avg_payment", "active_days", "total_secs_sum")
 
 
-def risk_ranking_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def risk_ranking_export(spark: SparkSession, data_dir: Data, out_dir: str | None = None) -> DataFrame:
     """Give every scored user a risk tier and a gapless rank.
 
     Writes each model's list under ``<out_dir>/ranking``, and the users per tier to ``<out_dir>/tier_sizes``.
@@ -31,7 +31,7 @@ def risk_ranking_export(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def top_percent_lists(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, percents: Sequence[int] = ranking.TOP_PERCENTS
+    spark: SparkSession, data_dir: Data, out_dir: str | None = None, percents: Sequence[int] = ranking.TOP_PERCENTS
 ) -> DataFrame:
     """Each model's riskiest 1, 5 and 10 percent of users, without their labels.
 
@@ -47,13 +47,13 @@ def top_percent_lists(
     return lists
 
 
-def approx_risk_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_risk_tiers(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Risk tiers from estimated score percentiles, for when no exact ranking is needed. Nothing is sorted."""
     scores = load_table(spark, data_dir, "model_scores").select(MODEL, USER, SCORE)
     return ranking.with_risk_tiers(scores, ranking.estimated_tier_thresholds(scores))
 
 
-def risk_tier_profile(spark: SparkSession, data_dir: str, names: Sequence[str] = PROFILE_FEATURES) -> DataFrame:
+def risk_tier_profile(spark: SparkSession, data_dir: Data, names: Sequence[str] = PROFILE_FEATURES) -> DataFrame:
     """Who lands in each risk tier: its size, actual churn, and typical payment and listening behaviour."""
     scores, *raw = load_tables(spark, data_dir, "model_scores", "churn_labels", "payments", "user_logs")
     tiered, users = in_parallel(
@@ -64,6 +64,6 @@ def risk_tier_profile(spark: SparkSession, data_dir: str, names: Sequence[str] =
     return ranking.tier_profile(tiered, users, names)
 
 
-def top_list_overlap(spark: SparkSession, data_dir: str, percent: int = 10) -> DataFrame:
+def top_list_overlap(spark: SparkSession, data_dir: Data, percent: int = 10) -> DataFrame:
     """How far every two models' top contact lists agree, to know before one model replaces another."""
     return ranking.top_list_overlap(load_table(spark, data_dir, "model_scores"), percent)

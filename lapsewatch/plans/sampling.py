@@ -10,25 +10,25 @@ from lapsewatch.operators import sampling
 from lapsewatch.operators.features import CALIBRATION_FRACTION
 from lapsewatch.runtime import in_parallel
 from lapsewatch.schema import LABEL, SEED, USER
-from lapsewatch.sources.tables import load_table
+from lapsewatch.sources.tables import Data, load_table
 
 # The rows that a slow learner is given, and a pilot size.
 SUBSAMPLE_SIZES = (200_000, 1_000)
 
 
-def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def _labels(spark: SparkSession, data_dir: Data) -> DataFrame:
     return load_table(spark, data_dir, "churn_labels").select(USER, LABEL)
 
 
 def stratified_split(
-    spark: SparkSession, data_dir: str, holdout: float = sampling.HOLDOUT_FRACTION, seed: int = SEED
+    spark: SparkSession, data_dir: Data, holdout: float = sampling.HOLDOUT_FRACTION, seed: int = SEED
 ) -> DataFrame:
     """Split the labelled users 80/20 into a training set and a holdout, with exact class shares."""
     return sampling.with_split(_labels(spark, data_dir), holdout, seed)
 
 
 def stratified_fraction(
-    spark: SparkSession, data_dir: str, fraction: float = CALIBRATION_FRACTION, seed: int = SEED
+    spark: SparkSession, data_dir: Data, fraction: float = CALIBRATION_FRACTION, seed: int = SEED
 ) -> DataFrame:
     """Mark an exact fraction of each class as a sample. A fraction of 1 or more marks everyone."""
     labels = _labels(spark, data_dir)
@@ -36,7 +36,7 @@ def stratified_fraction(
 
 
 def stratified_subsample(
-    spark: SparkSession, data_dir: str, sizes: Sequence[int] = SUBSAMPLE_SIZES, seed: int = SEED
+    spark: SparkSession, data_dir: Data, sizes: Sequence[int] = SUBSAMPLE_SIZES, seed: int = SEED
 ) -> DataFrame:
     """For each sample size, mark that many users with the class shares kept."""
     labels = _labels(spark, data_dir)
@@ -48,7 +48,7 @@ def stratified_subsample(
     return labels.select(F.inline(F.array(*samples)))
 
 
-def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_weights(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each labelled user with the two training weights that offset the rarity of churners."""
     labels = _labels(spark, data_dir)
     sizes = sampling.class_sizes(labels)

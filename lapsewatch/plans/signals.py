@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewatch.feature_sets import DEFAULT_VERSION, features_of
 from lapsewatch.operators import features, profiling, signals
 from lapsewatch.plans.features import compute_features, labelled_usage
-from lapsewatch.sources.tables import load_tables
+from lapsewatch.sources.tables import Data, load_tables
 
 # The features and columns that each report looks at by default.
 KEY_USAGE_FEATURES = (
@@ -42,30 +42,30 @@ HISTOGRAM_FEATURES = (
 SEGMENT_DIMENSIONS = ("city", "gender", "registered_via", "auto_renew_last", "payment_plan_days_last", "has_cancelled")
 
 
-def label_rate_by_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_rate_by_presence(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The churn rate of users who listened at all, against that of silent users."""
     return signals.churn_by_presence(*load_tables(spark, data_dir, "churn_labels", "user_logs"))
 
 
 def class_means(
-    spark: SparkSession, data_dir: str, names: Sequence[str] = KEY_USAGE_FEATURES + KEY_PAYMENT_FEATURES
+    spark: SparkSession, data_dir: Data, names: Sequence[str] = KEY_USAGE_FEATURES + KEY_PAYMENT_FEATURES
 ) -> DataFrame:
     """Each feature's mean among churners and among other users. Missing last payment values are skipped."""
     users = features.behaviour_features(*load_tables(spark, data_dir, "churn_labels", "payments", "user_logs"))
     return signals.class_means(users, names)
 
 
-def class_histograms(spark: SparkSession, data_dir: str, names: Sequence[str] = HISTOGRAM_FEATURES) -> DataFrame:
+def class_histograms(spark: SparkSession, data_dir: Data, names: Sequence[str] = HISTOGRAM_FEATURES) -> DataFrame:
     """Each class's distribution of the usage features as 40-bin densities, capped at the 99th percentile."""
     return signals.class_histograms(labelled_usage(spark, data_dir), names)
 
 
-def target_correlations(spark: SparkSession, data_dir: str, names: Sequence[str] = KEY_USAGE_FEATURES) -> DataFrame:
+def target_correlations(spark: SparkSession, data_dir: Data, names: Sequence[str] = KEY_USAGE_FEATURES) -> DataFrame:
     """The usage features by the strength of their linear correlation with churn."""
     return signals.label_correlations(labelled_usage(spark, data_dir), names)
 
 
-def describe_features(spark: SparkSession, data_dir: str, version: int = DEFAULT_VERSION) -> DataFrame:
+def describe_features(spark: SparkSession, data_dir: Data, version: int = DEFAULT_VERSION) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of every model feature."""
     table, _ = compute_features(spark, data_dir, version)
     summary = profiling.describe_numbers({"features": table.select(*features_of(version))})
@@ -73,14 +73,14 @@ def describe_features(spark: SparkSession, data_dir: str, version: int = DEFAULT
 
 
 def churn_rate_by_segment(
-    spark: SparkSession, data_dir: str, dimensions: Sequence[str] = SEGMENT_DIMENSIONS
+    spark: SparkSession, data_dir: Data, dimensions: Sequence[str] = SEGMENT_DIMENSIONS
 ) -> DataFrame:
     """Where churn concentrates: by city, gender, sign-up channel, renewal setting, plan length and cancellation."""
     baseline = features.baseline_table(*load_tables(spark, data_dir, "churn_labels", "members", "payments"))
     return signals.churn_by_segment(baseline, dimensions)
 
 
-def single_feature_auc(spark: SparkSession, data_dir: str, version: int = DEFAULT_VERSION) -> DataFrame:
+def single_feature_auc(spark: SparkSession, data_dir: Data, version: int = DEFAULT_VERSION) -> DataFrame:
     """How well each feature ranks churners on its own: a baseline for the models, and a check for leakage."""
     table, _ = compute_features(spark, data_dir, version)
     return signals.single_feature_auc(table, features_of(version))

@@ -61,6 +61,9 @@ TABLES = {
 # The tables that features are built from.
 RAW_TABLES = ("churn_labels", "members", "payments", "user_logs")
 
+# The tables with free text, whose values may span lines in CSV.
+FREE_TEXT_TABLES = ("members", "payment_exports")
+
 # The columns that hold dates as YYYYMMDD integers.
 DATE_COLUMNS = {
     "members": ("registration_init_time",),

@@ -6,7 +6,6 @@ null; dates are ISO. A table is a single file or a folder of files.
 
 import csv
 import logging
-import re
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -28,8 +27,10 @@ from lapsewatch.sources import files
 log = logging.getLogger(__name__)
 
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_MAX_HEADER_BYTES = 16 << 10
 _HEADER_READERS = 16
+# A line whose last field opens a quote and does not close it. A quote in the middle of a field is just a character.
+_QUOTED = '"(?:[^"]++|"")*+'
+_OPEN_ENDED = rf'^(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
 
 
 class _Layout(NamedTuple):
@@ -48,12 +49,16 @@ def read_csv(
     aliases: Mapping[str, str] | None = None,
     lenient: Collection[str] = (),
     position: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read the columns of ``schema`` by name. Other columns are skipped, and NaN is read as null.
 
     A missing file or column fails at once, by name. A value of the wrong type fails the job that reads it, except
     in the ``lenient`` columns, where it becomes null. ``aliases`` maps other header names to declared ones. If no
     file has the column ``position``, it is filled with each row's place in the files.
+
+    Files are read once, split over many tasks, and a quoted value that spans lines fails the job. With
+    ``multi_line``, a split scan first finds the files that have such values, and each of those is read by one task.
     """
     paths = files.data_files(spark, path) if files.exists(spark, path) else []
     if not paths:
@@ -66,7 +71,7 @@ def read_csv(
     for name, layout in layouts.items():
         _check_header(name, layout.columns, stored.names)
 
-    unsplittable, alike = _with_quoted_line_breaks(spark, paths), defaultdict(list)
+    unsplittable, alike = _with_quoted_line_breaks(spark, paths) if multi_line else (), defaultdict(list)
     for name, layout in layouts.items():
         alike[layout, name not in unsplittable].append(name)
     rows = union_all(_read_alike(spark, names, *kind, stored, lenient, numbered) for kind, names in alike.items())
@@ -74,11 +79,10 @@ def read_csv(
 
 
 def _read_layout(spark: SparkSession, path: str, aliases: Mapping[str, str]) -> _Layout:
-    start = files.first_bytes(spark, path, _MAX_HEADER_BYTES).decode("utf-8-sig", errors="replace")
-    header, line_end = re.match(r"([^\r\n]*)(\r\n|\r|\n|)", start).groups()
-    names = next(csv.reader([header]))
+    header, line_end = files.first_line(spark, path)
+    names = next(csv.reader([header.decode("utf-8-sig", errors="replace")]))
     renamed = [name if aliases.get(name) in names else aliases.get(name, name) for name in names]
-    return _Layout(tuple(names), tuple(renamed), line_end or "\n")
+    return _Layout(tuple(names), tuple(renamed), line_end.decode() or "\n")
 
 
 def _check_header(path: str, header: Sequence[str], wanted: Sequence[str]) -> None:
@@ -87,16 +91,13 @@ def _check_header(path: str, header: Sequence[str], wanted: Sequence[str]) -> No
         raise InputError(f"{path} repeats the columns: {', '.join(repeated)}")
 
 
-def _with_quoted_line_breaks(spark: SparkSession, paths: Sequence[str]) -> set[str]:
-    """The files in which some line ends inside quotes.
+def _ends_inside_quotes(line: Column) -> Column:
+    return line.contains('"') & line.rlike(_OPEN_ENDED)
 
-    Spark can split a CSV file only if every line is a whole row. This plain text scan, itself split over the
-    cluster, proves that, so that a large file is not left to one task just in case. Only a file whose values do span
-    lines is read by a single task.
-    """
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    lines = spark.read.text([files.literal(path) for path in paths])
-    open_ended = lines.where(F.col("value").contains('"') & (quotes % 2 == 1))
+
+def _with_quoted_line_breaks(spark: SparkSession, paths: Sequence[str]) -> set[str]:
+    """The files in which a value spans lines. Only these cannot be split."""
+    open_ended = spark.read.text([files.literal(path) for path in paths]).where(_ends_inside_quotes(F.col("value")))
     found = {unquote(urlsplit(uri).path) for (uri,) in open_ended.select("_metadata.file_path").distinct().collect()}
     return {path for path in paths if path.endswith(tuple(found))}
 
@@ -113,16 +114,37 @@ def _read_alike(
     """Read files that share a header. Spark binds a CSV schema by position, so it is given in the header's order."""
     wanted = {old: new for old, new in zip(layout.header, layout.columns, strict=True) if new in schema.names}
     in_file_order = [name if name in wanted else f"_skipped_{index}" for index, name in enumerate(layout.header)]
-    line_options = {} if splittable else {"multiLine": True, "lineSep": layout.line_end}
-    reader = spark.read.schema(text_schema(in_file_order)).options(**DIALECT, **line_options, mode="FAILFAST")
-    texts = reader.csv([files.literal(path) for path in paths])
+    patterns = [files.literal(path) for path in paths]
+    if splittable:
+        texts = spark.read.text(patterns)
+    else:
+        reader = spark.read.schema(text_schema(in_file_order)).options(**DIALECT, mode="FAILFAST")
+        texts = reader.csv(patterns, multiLine=True, lineSep=layout.line_end)
     columns = typed_columns(schema, lenient)
     if with_place:
         place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
         texts, columns = texts.withColumn("_place", place), [*columns, "_place"]
+    if splittable:
+        texts = parse_lines(texts, in_file_order, layout.header)
     return texts.withColumnsRenamed(wanted).select(columns)
 
 
+def parse_lines(lines: DataFrame, names: Sequence[str], header: Sequence[str]) -> DataFrame:
+    """Replace each line, ``value``, by its fields as text under ``names``. Blank lines and the ``header`` are skipped.
+
+    Spark's own CSV reader would silently cut a value that spans lines in two. Here it fails the job.
+    """
+    line, fields = F.col("value"), F.col("_fields")
+    complaint = F.concat(F.lit("a quoted value spans lines, so read this table as multi-line: "), line)
+    options = {name: str(value) for name, value in DIALECT.items()} | {"mode": "FAILFAST"}
+    whole = F.when(_ends_inside_quotes(line), F.raise_error(complaint)).otherwise(line)
+    # Filters cannot be pushed through the generator, where each would parse the line again.
+    parsed = F.explode(F.array(F.from_csv(whole, text_schema(names).toDDL(), options)))
+    is_header = fields.eqNullSafe(F.struct(*[F.lit(name or None).cast("string") for name in header]))
+    rows = lines.where(F.trim(line) != "").withColumn("_fields", parsed).where(~is_header)
+    return rows.select(*lines.drop("value").columns, "_fields.*")
+
+
 def text_schema(names: Sequence[str]) -> StructType:
     """A schema that reads each of these columns as text."""
     return StructType([StructField(name, StringType()) for name in names])
@@ -154,12 +176,19 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 
 
 def stage(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path``, log its size, and return it as read back, for later steps to start from."""
+    """Replace the table at ``path``, log its size, and return it as read back, for later steps to start from.
+
+    The scan that counts the rows also sees whether a value spans lines. Unless one does, the files are read split.
+    """
     write_csv(rows, path)
-    reader = rows.sparkSession.read.schema(rows.schema).options(**DIALECT, multiLine=True, lineSep="\n")
-    stored = reader.csv(files.literal(path), mode="FAILFAST")
+    spark, line = rows.sparkSession, F.col("value")
     # Observing the write would save this scan, but in Spark 4.1 that leaves the session unable to use linear models.
-    log.info("%s holds %d rows and %d columns", path, stored.count(), len(stored.columns))
+    lines = spark.read.text(files.literal(path))
+    line_count, open_ended = lines.agg(F.count("*"), F.count_if(_ends_inside_quotes(line))).first()
+    reader = spark.read.schema(rows.schema).options(**DIALECT, multiLine=open_ended > 0, lineSep="\n")
+    stored = reader.csv(files.literal(path), mode="FAILFAST")
+    row_count = stored.count() if open_ended else line_count - len(lines.inputFiles())
+    log.info("%s holds %d rows and %d columns", path, row_count, len(stored.columns))
     return stored
 
 

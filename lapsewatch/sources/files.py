@@ -4,6 +4,8 @@ import re
 
 from pyspark.sql import SparkSession
 
+_FIRST_READ_BYTES = 4 << 10
+
 
 def _open_path(spark: SparkSession, path: str):
     context = spark.sparkContext
@@ -27,6 +29,12 @@ def literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the subfolders, of which there are none if ``folder`` does not exist."""
+    file_system, pattern = _open_path(spark, f"{literal(folder)}/*")
+    return [found.getPath().getName() for found in file_system.globStatus(pattern) or () if found.isDirectory()]
+
+
 def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the subfolders into which a Spark write ran to its end."""
     file_system, pattern = _open_path(spark, f"{literal(folder)}/*/_SUCCESS")
@@ -48,8 +56,8 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     return found
 
 
-def first_bytes(spark: SparkSession, path: str, limit: int) -> bytes:
-    """The start of a file, decompressed if its name calls for it."""
+def first_line(spark: SparkSession, path: str) -> tuple[bytes, bytes]:
+    """A file's whole first line, however long, and its line end. It is decompressed if its name calls for that."""
     file_system, location = _open_path(spark, path)
     codecs = spark.sparkContext._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
     codec = codecs.getCodec(location)
@@ -57,6 +65,10 @@ def first_bytes(spark: SparkSession, path: str, limit: int) -> bytes:
     try:
         if codec is not None:
             stream = codec.createInputStream(stream)
-        return bytes(stream.readNBytes(limit))
+        start = b""
+        # A carriage return may be the first half of a line end, so the byte after it is needed too.
+        while not re.search(rb"\n|\r.", start) and (more := stream.readNBytes(max(len(start), _FIRST_READ_BYTES))):
+            start += more
+        return re.match(rb"([^\r\n]*)(\r\n|\r|\n|)", start).groups()
     finally:
         stream.close()

@@ -1,11 +1,13 @@
 """The input tables. A data folder holds each as ``<table>.parquet`` or ``<table>.csv``, a file or a folder of files."""
 
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.runtime import in_parallel
-from lapsewatch.schema import DATE_COLUMNS, RAW_TABLES, TABLES, InputError, require_columns
+from lapsewatch.schema import DATE_COLUMNS, FREE_TEXT_TABLES, RAW_TABLES, TABLES, InputError, require_columns
 from lapsewatch.sources import files
 from lapsewatch.sources.csv_tables import read_csv
 
@@ -14,25 +16,54 @@ _EXTENSIONS = (".parquet", ".csv", ".csv.gz")
 _ALIASES = {"user_logs": {"date": "log_date"}}
 
 
-def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+@dataclass(frozen=True)
+class DataFolder:
+    """A data folder that needs some explaining. Every job takes one in the place of a plain path.
+
+    ``tables`` gives the paths of tables that lie under other names, in the folder or elsewhere. ``multi_line`` names
+    the CSV tables in which a quoted value may span lines, beyond those with free text, where it always may.
+    """
+
+    path: str
+    tables: Mapping[str, str] = field(default_factory=dict)
+    multi_line: Collection[str] = ()
+
+    def __post_init__(self):
+        if unknown := sorted({*self.tables, *self.multi_line} - TABLES.keys()):
+            raise InputError(f"unknown tables: {', '.join(unknown)}; the tables are {', '.join(TABLES)}")
+
+    def candidates(self, name: str) -> list[str]:
+        """The paths at which the table ``name`` is looked for, in order."""
+        if (own := self.tables.get(name)) is None:
+            return [f"{self.path}/{name}{extension}" for extension in _EXTENSIONS]
+        return [own if own.startswith("/") or ":/" in own else f"{self.path}/{own}"]
+
+
+Data = str | DataFolder
+
+
+def load_tables(spark: SparkSession, data_dir: Data, *names: str) -> list[DataFrame]:
     """The named tables. If any are missing, the error names them all before anything is read."""
-    paths = {name: _locate(spark, data_dir, name) for name in names}
+    folder = data_dir if isinstance(data_dir, DataFolder) else DataFolder(data_dir)
+    paths = {name: next(filter(partial(files.exists, spark), folder.candidates(name)), None) for name in names}
     if missing := [name for name, path in paths.items() if path is None]:
-        raise InputError(f"missing input in {data_dir}: {', '.join(missing)} (looked for {', '.join(_EXTENSIONS)})")
-    return in_parallel(spark, *[partial(read_table, spark, path, name) for name, path in paths.items()])
+        tried = ", ".join(path for name in missing for path in folder.candidates(name))
+        raise InputError(f"missing input: {', '.join(missing)} (looked for {tried})")
+    reads = [partial(read_table, spark, path, name, name in folder.multi_line) for name, path in paths.items()]
+    return in_parallel(spark, *reads)
 
 
-def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def load_table(spark: SparkSession, data_dir: Data, name: str) -> DataFrame:
     """One table of the data folder."""
     return load_tables(spark, data_dir, name)[0]
 
 
-def load_by_name(spark: SparkSession, data_dir: str, names: tuple[str, ...] = RAW_TABLES) -> dict[str, DataFrame]:
+def load_by_name(spark: SparkSession, data_dir: Data, names: tuple[str, ...] = RAW_TABLES) -> dict[str, DataFrame]:
     """The named tables, by default the four raw ones, under their names."""
     return dict(zip(names, load_tables(spark, data_dir, *names), strict=True))
 
 
-def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, path: str, name: str, multi_line: bool = False) -> DataFrame:
     """Read ``path`` as the table ``name``: as Parquet if it ends in ``.parquet``, and as headered CSV otherwise.
 
     Dates stay YYYYMMDD integers. In CSV, a date that is not even a number is null, and payments without ``seq``
@@ -42,10 +73,12 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
         rows = spark.read.parquet(files.literal(path))
         require_columns(rows.columns, TABLES[name].names, path)
         return rows
-    lenient = DATE_COLUMNS.get(name, ())
-    return read_csv(spark, path, TABLES[name], aliases=_ALIASES.get(name), lenient=lenient, position="seq")
-
-
-def _locate(spark: SparkSession, data_dir: str, name: str) -> str | None:
-    candidates = (f"{data_dir}/{name}{extension}" for extension in _EXTENSIONS)
-    return next((path for path in candidates if files.exists(spark, path)), None)
+    return read_csv(
+        spark,
+        path,
+        TABLES[name],
+        aliases=_ALIASES.get(name),
+        lenient=DATE_COLUMNS.get(name, ()),
+        position="seq",
+        multi_line=multi_line or name in FREE_TEXT_TABLES,
+    )

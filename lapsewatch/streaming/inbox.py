@@ -6,12 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lapsewatch.schema import DATE_COLUMNS, TABLES, InputError
+from lapsewatch.schema import DATE_COLUMNS, FREE_TEXT_TABLES, TABLES, InputError
 from lapsewatch.sources import files
-from lapsewatch.sources.csv_tables import DIALECT, text_schema, typed_columns
+from lapsewatch.sources.csv_tables import DIALECT, parse_lines, text_schema, typed_columns
 
 # A stream binds CSV columns by position, so Spark is told to check each file's header against the declared order.
-_CSV_OPTIONS = {**DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+_WHOLE_FILES = {**DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 # By default Spark would ignore a file stamped a week before the newest, as a moved backlog may well be.
 _MAX_FILE_AGE = "36500d"
 
@@ -24,12 +24,15 @@ class Inbox:
     one, such as ``"5 minutes"``, it keeps running. Either way, its next start takes up where the last one left off.
 
     Files must be complete when they appear, and CSV files must have the table's columns in their declared order.
+    CSV files are split over tasks, and a quoted value that spans lines fails the job. With ``multi_line``, and in
+    the tables with free text, values may span lines, and each file is read by one task.
     """
 
     path: str
     format: str = "parquet"
     files_per_batch: int = 1_000
     interval: str | None = None
+    multi_line: bool = False
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The arriving rows, with the declared schema of ``table``."""
@@ -39,7 +42,10 @@ class Inbox:
         reader = spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=_MAX_FILE_AGE)
         if self.format != "csv":
             return reader.load(path, self.format, schema)
-        texts = reader.schema(text_schema(schema.names)).options(**_CSV_OPTIONS).csv(path)
+        if self.multi_line or table in FREE_TEXT_TABLES:
+            texts = reader.schema(text_schema(schema.names)).options(**_WHOLE_FILES).csv(path)
+        else:
+            texts = parse_lines(reader.text(path), schema.names, schema.names)
         return texts.select(typed_columns(schema, lenient=DATE_COLUMNS.get(table, ())))
 
     def start(self, rows: DataFrame, out_dir: str, store: Callable[[DataFrame, int], None]) -> StreamingQuery:

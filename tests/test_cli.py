@@ -39,6 +39,19 @@ def test_a_missing_input_is_named(spark, tmp_path, capsys):
     assert not (tmp_path / "out").exists()
 
 
+def test_tables_may_lie_under_other_names_and_span_lines(spark, tmp_path, capsys):
+    texts = dict(samples.FOUR_USERS)
+    elsewhere = samples.write_text(tmp_path / "elsewhere", {"march": texts.pop("user_logs")})
+    texts["to model"] = texts.pop("churn_labels") + '"e\nf",0\n'
+    raw = samples.write_text(tmp_path / "raw", texts)
+    options = ["--table", "churn_labels=to model.csv", "--table", f"user_logs={elsewhere}/march.csv"]
+    assert build(spark, raw, tmp_path / "out", *options, "--multi-line", "churn_labels") == 0
+    active_days = {record["msno"]: record["active_days"] for record in csv_records(tmp_path / "out" / "features_v1")}
+    assert active_days == {"a": "4", "b": "1", "c": "0", "d": "2", "e\nf": "0"}
+    assert build(spark, raw, tmp_path / "out", "--table", "logs=march.csv") == 1
+    assert "unknown tables: logs" in capsys.readouterr().err
+
+
 def test_scoring_needs_a_saved_model(spark, four_users_dir, tmp_path, capsys):
     command = ["score", "--input", four_users_dir, "--model", four_users_dir, "--output", str(tmp_path)]
     assert cli.main(command, spark) == 1

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql.types import StructType
 
-from lapsewatch.plans import ingestion
+from lapsewatch.plans import features, ingestion
 from lapsewatch.schema import RAW_TABLES, InputError
 from lapsewatch.sources.csv_tables import read_csv, stage, write_csv
 from lapsewatch.sources.tables import load_table, load_tables
@@ -25,7 +25,7 @@ def test_any_text_survives_a_round_trip_and_other_readers_agree(spark, tmp_path)
     rows = [(text, date(1969, 12, 31), 0.1 + index, text) for index, text in enumerate(STRANGE_TEXT)] + [(None,) * 4]
     path = tmp_path / "odd [name] {1}"
     assert_same_rows(stage(frame(spark, rows, ddl), str(path)).collect(), rows, tolerance=0)
-    assert_same_rows(read(spark, path, ddl).collect(), rows, tolerance=0)
+    assert_same_rows(read(spark, path, ddl, multi_line=True).collect(), rows, tolerance=0)
     assert sorted(record["last"] for record in csv_records(path)) == sorted(["", *STRANGE_TEXT])
 
 
@@ -49,20 +49,68 @@ def test_each_file_may_order_and_encode_its_columns_in_its_own_way(spark, tmp_pa
     texts = {"plain": "a,b\n1,x\n", "windows": '\ufeff"b",note,a\r\n"y\r\nz",skip,2\r\n', "empty": "", "_notes": "?"}
     write_text(tmp_path, texts | {"mixed": "a,b\r\n4,u\n\r\n5,v\r\n"})
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"b,a\nw,3"))
-    rows = read(spark, tmp_path, "a INT, b STRING").collect()
+    rows = read(spark, tmp_path, "a INT, b STRING", multi_line=True).collect()
     assert_same_rows(rows, [(1, "x"), (2, "y\r\nz"), (3, "w"), (4, "u"), (5, "v")])
 
 
-@pytest.mark.parametrize("special, is_split", [('"a ""quoted"", comma"', True), ('"a line\nbreak"', False)])
-def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path, configure, special, is_split):
+@pytest.fixture
+def small_splits(configure):
     configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"})
+
+
+@pytest.mark.parametrize(
+    "special, value, multi_line, is_split",
+    [
+        ('"a ""quoted"", comma"', 'a "quoted", comma', False, True),
+        ('stray"quote', 'stray"quote', False, True),
+        ('stray"quote', 'stray"quote', True, True),
+        ('"a line\nbreak"', "a line\nbreak", True, False),
+    ],
+)
+def test_a_large_file_is_split_unless_a_value_spans_lines(
+    spark, tmp_path, small_splits, special, value, multi_line, is_split
+):
     lines = [f"{number},{special if number == 700 else 'plain'}\n" for number in range(1_000)]
     folder = write_text(tmp_path / "with blank", {"large": "n,text\n" + "".join(lines)})
 
-    rows = read(spark, folder, "seq BIGINT, n INT, text STRING", position="seq")
-    unquoted = special[1:-1].replace('""', '"')
-    assert_same_rows(rows.collect(), [(n + 1, n, unquoted if n == 700 else "plain") for n in range(1_000)])
-    assert (read(spark, folder, "n INT").rdd.getNumPartitions() > 1) == is_split
+    rows = read(spark, folder, "seq BIGINT, n INT, text STRING", position="seq", multi_line=multi_line)
+    assert_same_rows(rows.collect(), [(n + 1, n, value if n == 700 else "plain") for n in range(1_000)])
+    assert (read(spark, folder, "n INT", multi_line=multi_line).rdd.getNumPartitions() > 1) == is_split
+
+
+def test_a_split_read_keeps_any_text_on_one_line_and_refuses_the_rest(spark, tmp_path):
+    rows = [(text, text) for text in [*STRANGE_TEXT, None] if not {"\r", "\n"} & set(text or "")]
+    write_csv(frame(spark, rows, "a STRING, b STRING"), str(tmp_path / "flat"))
+    assert_same_rows(read(spark, tmp_path / "flat", "a STRING, b STRING").collect(), rows)
+    broken = write_text(tmp_path / "broken", {"notes": 'n,skipped\n1,"a line\n2,break"\n'})
+    with pytest.raises(SparkRuntimeException, match="spans lines"):
+        read(spark, broken, "n INT").count()
+
+
+def test_a_staged_feature_table_is_read_back_split(spark, small_dir, tmp_path, request):
+    table = features.feature_table_v1(spark, small_dir, str(tmp_path))
+    request.getfixturevalue("small_splits")
+    assert table.rdd.getNumPartitions() > 2 * len(table.inputFiles())
+
+
+def test_loading_the_log_scans_nothing_in_advance(spark, four_users_dir):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "load-log")
+    try:
+        logs = load_table(spark, four_users_dir, "user_logs")
+        assert context.statusTracker().getJobIdsForGroup("load-log") == []
+        assert len(logs.collect()) == 9
+        assert len(context.statusTracker().getJobIdsForGroup("load-log")) == 1
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_columns_at_the_far_end_of_a_very_long_header_keep_their_values(spark, tmp_path):
+    header = "".join(f"an_unused_column_number_{number}," for number in range(1_000))
+    gap = "," * 1_000
+    write_text(tmp_path, {"wide": f"{header}seq,msno\r\n{gap}900,a\r\n{gap}7,b\r\n"})
+    assert len(header) > 16 << 10
+    assert read(spark, tmp_path, "seq BIGINT, msno STRING", position="seq").collect() == [(900, "a"), (7, "b")]
 
 
 def test_payments_without_seq_get_their_place_in_the_file(spark, tmp_path, four_users_dir):
