@@ -23,7 +23,10 @@ from lapsewatch.schema import LABEL, SEED, USER, InputError
 
 Weighting = Callable[[PerClass], Column]
 
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 4_000, 250_000
+# The most thresholds that an ensemble tries on a feature.
+BINS = 255
+
+_FIRST_TASK_ROWS, _MAX_ROWS_PER_TASK = 2_000, 250_000
 _WEIGHT = "weight"
 _COLUMNS = {"featuresCol": VECTOR, "labelCol": LABEL, "weightCol": _WEIGHT}
 
@@ -61,22 +64,22 @@ class Learner(Protocol):
 def _training_set(rows: DataFrame, features: tuple[str, ...], weighting: Weighting) -> tuple[DataFrame, PerClass]:
     """The weighted vectors that MLlib learns from, and the class sizes.
 
-    MLlib's sampling depends on how rows are laid out, so they are placed by key: on a cluster of the same size, the
-    same users give the same model however they were stored. The layout is checkpointed, so that what MLlib had cached
-    on a lost executor comes back with a plain read.
+    MLlib's sampling depends on how rows are laid out, so they are placed by their key and their number alone: the same
+    users give the same model, however they were stored and on any cluster. The layout is checkpointed, so that what
+    MLlib had cached on a lost executor comes back with a plain read.
     """
     vectors = with_vector(rows, features)
     sizes = sampling.class_sizes(rows)
     if not all(sizes.values()):
         raise InputError(f"training needs both classes, but found {sizes[1]} churners and {sizes[0]} other users")
-    tasks = _tasks_for(sum(sizes.values()), rows.sparkSession.sparkContext.defaultParallelism)
+    tasks = _tasks_for(sum(sizes.values()))
     laid_out = vectors.select(USER, VECTOR, LABEL).repartition(tasks, USER).sortWithinPartitions(USER)
     return checkpoint(laid_out.select(VECTOR, LABEL, weighting(sizes).alias(_WEIGHT))), sizes
 
 
-def _tasks_for(rows: int, cores: int) -> int:
-    """One task per core, as every further task adds statistics to merge in each pass, within the size limits."""
-    return min(math.ceil(rows / _MIN_ROWS_PER_TASK), max(cores, math.ceil(rows / _MAX_ROWS_PER_TASK)))
+def _tasks_for(rows: int) -> int:
+    """Each task adds statistics to merge in every pass, so tasks grow in number and size alike, up to a size limit."""
+    return math.ceil(max(math.sqrt(rows / _FIRST_TASK_ROWS), rows / _MAX_ROWS_PER_TASK))
 
 
 def _in(split: str) -> Column:
@@ -131,7 +134,7 @@ class Forest:
     trees: int
     depth: int
     leaf_rows: int = 1
-    bins: int = 32
+    bins: int = BINS
     seed: int = SEED
 
     def fit(self, users: DataFrame, features: tuple[str, ...]) -> Fit:
@@ -190,7 +193,7 @@ class Boosting:
     feature_fraction: float = 1.0
     max_rows: int | None = None
     early_stop: EarlyStop | None = None
-    bins: int = 32
+    bins: int = BINS
     seed: int = SEED
 
     def fit(self, users: DataFrame, features: tuple[str, ...]) -> Fit:

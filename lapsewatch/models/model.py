@@ -6,12 +6,13 @@ from pyspark.ml import PipelineModel, PredictionModel
 from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.numeric import flag
 from lapsewatch.operators.cleaning import fill_missing
-from lapsewatch.schema import DECISION_THRESHOLD, SCORE, require_columns
+from lapsewatch.schema import DECISION_THRESHOLD, SCORE, InputError, require_columns
+from lapsewatch.sources import files
 
 VECTOR = "features"
 
@@ -53,3 +54,18 @@ class ChurnModel:
         """Read what :meth:`save` wrote."""
         assembler, fitted = PipelineModel.load(path).stages
         return cls(tuple(assembler.getInputCols()), fitted)
+
+
+def saved_features(spark: SparkSession, path: str) -> list[str]:
+    """The features of a saved model, in order, without loading the model."""
+    if not files.is_complete(spark, f"{path}/metadata"):
+        raise InputError(f"missing input: {path} holds no completely saved model")
+    return spark.read.json(f"{files.literal(path)}/stages/0_*/metadata").first().paramMap.inputCols
+
+
+def saved_nodes(spark: SparkSession, path: str) -> DataFrame:
+    """The node table of a saved tree or ensemble. ``split.featureIndex`` is -1 in the leaves."""
+    stored = spark.read.parquet(f"{files.literal(path)}/stages/1_*/data")
+    nodes = stored.select("nodeData.*") if "nodeData" in stored.columns else stored
+    require_columns(nodes.columns, ["split"], f"the model at {path}, which should be made of trees,")
+    return nodes

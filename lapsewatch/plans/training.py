@@ -18,7 +18,7 @@ from lapsewatch.plans.features import baseline_dataset, compute_features
 from lapsewatch.runtime import checkpoint, new_folder
 from lapsewatch.schema import LABEL, MODEL, SCORE, USER
 from lapsewatch.sources.csv_tables import write_reports
-from lapsewatch.sources.tables import load_tables
+from lapsewatch.sources.tables import Data, load_tables
 
 log = logging.getLogger(__name__)
 
@@ -27,25 +27,26 @@ LOSS_REPORT_EVERY = 100
 _SCORED = (USER, LABEL, SPLIT, SCORE, "prediction")
 
 
-def _baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def _baseline(spark: SparkSession, data_dir: Data) -> DataFrame:
     return features.baseline_table(*load_tables(spark, data_dir, "churn_labels", "members", "payments"))
 
 
-def fit_on_features(spark: SparkSession, data_dir: str, learner: Learner, version: int = 2) -> Fit:
+def fit_on_features(spark: SparkSession, data_dir: Data, learner: Learner, version: int = 2) -> Fit:
     """Build a version of the feature table, split it, and fit ``learner`` on all its features."""
     table, _ = compute_features(spark, data_dir, version)
     return learner.fit(checkpoint(with_split(table)), features_of(version))
 
 
 def baseline_logistic_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, learner: Logistic = recipes.LOGISTIC
+    spark: SparkSession, data_dir: Data, out_dir: str | None = None, learner: Logistic = recipes.LOGISTIC
 ) -> DataFrame:
     """Train the logistic baseline on the nine features of the staged baseline table, and score every user.
 
     The holdout's metrics, per-class report and threshold sweep, and the coefficients, go to ``<out_dir>/reports``.
     """
     out_dir = out_dir or new_folder(spark, "baseline-model")
-    fit = learner.fit(with_split(baseline_dataset(spark, data_dir, out_dir)), tuple(BASELINE_FEATURES))
+    users = checkpoint(baseline_dataset(spark, data_dir, out_dir).select(USER, LABEL, *BASELINE_FEATURES))
+    fit = learner.fit(with_split(users), tuple(BASELINE_FEATURES))
     scored = checkpoint(fit.scores().select(*_SCORED))
     holdout = scored.where(F.col(SPLIT) == HOLDOUT).withColumn(MODEL, F.lit("logistic"))
     reports = {
@@ -58,37 +59,37 @@ def baseline_logistic_model(
     return scored
 
 
-def fit_baseline_on_everyone(spark: SparkSession, data_dir: str, learner: Logistic = recipes.LOGISTIC) -> ChurnModel:
+def fit_baseline_on_everyone(spark: SparkSession, data_dir: Data, learner: Logistic = recipes.LOGISTIC) -> ChurnModel:
     """The logistic baseline fitted on all labelled users, with no holdout."""
     users = checkpoint(_baseline(spark, data_dir).select(USER, LABEL, *BASELINE_FEATURES))
     return learner.fit(users.withColumn(SPLIT, F.lit(TRAIN)), tuple(BASELINE_FEATURES)).model
 
 
-def logistic_coefficients(spark: SparkSession, data_dir: str, learner: Logistic = recipes.LOGISTIC) -> DataFrame:
+def logistic_coefficients(spark: SparkSession, data_dir: Data, learner: Logistic = recipes.LOGISTIC) -> DataFrame:
     """Each baseline feature's effect on the log-odds of churn, in its own units, over all labelled users."""
     return explain.coefficients(spark, fit_baseline_on_everyone(spark, data_dir, learner))
 
 
-def fit_decision_tree(spark: SparkSession, data_dir: str, learner: Tree = recipes.TREE) -> DataFrame:
+def fit_decision_tree(spark: SparkSession, data_dir: Data, learner: Tree = recipes.TREE) -> DataFrame:
     """Train one shallow, readable tree on the payment and tenure features, and score every user."""
     users = with_split(features.with_payment_features(checkpoint(_baseline(spark, data_dir))))
     return learner.fit(users, PAYMENT_AND_TENURE).scores().select(*_SCORED)
 
 
-def fit_random_forest(spark: SparkSession, data_dir: str, learner: Forest = recipes.DEEP_FOREST) -> DataFrame:
+def fit_random_forest(spark: SparkSession, data_dir: Data, learner: Forest = recipes.DEEP_FOREST) -> DataFrame:
     """Train the class-balanced deep random forest on the 44 features, and score every user."""
     return fit_on_features(spark, data_dir, learner).scores().select(*_SCORED)
 
 
 def fit_boosted_subsample(
-    spark: SparkSession, data_dir: str, learner: Boosting = recipes.BOOSTED_SUBSAMPLE
+    spark: SparkSession, data_dir: Data, learner: Boosting = recipes.BOOSTED_SUBSAMPLE
 ) -> DataFrame:
     """Train unweighted boosted trees on a stratified subsample of the training rows, and score every user."""
     return fit_on_features(spark, data_dir, learner).scores().select(*_SCORED, "in_fit")
 
 
 def fit_boosted_early_stop(
-    spark: SparkSession, data_dir: str, learner: Boosting = recipes.BOOSTED_EARLY_STOP
+    spark: SparkSession, data_dir: Data, learner: Boosting = recipes.BOOSTED_EARLY_STOP
 ) -> DataFrame:
     """Train class-balanced boosted trees until the holdout loss stops falling, and score every user."""
     fit = fit_on_features(spark, data_dir, learner)
@@ -96,7 +97,7 @@ def fit_boosted_early_stop(
 
 
 def fit_boosted_inner_holdout(
-    spark: SparkSession, data_dir: str, learner: Boosting = recipes.BOOSTED_INNER_HOLDOUT
+    spark: SparkSession, data_dir: Data, learner: Boosting = recipes.BOOSTED_INNER_HOLDOUT
 ) -> DataFrame:
     """Train boosted trees that stop on their own slice of the training rows, so the holdout stays unseen."""
     fit = fit_on_features(spark, data_dir, learner)
@@ -104,7 +105,7 @@ def fit_boosted_inner_holdout(
 
 
 def fit_boosted_pos_weight(
-    spark: SparkSession, data_dir: str, learner: Boosting = recipes.BOOSTED_POS_WEIGHT
+    spark: SparkSession, data_dir: Data, learner: Boosting = recipes.BOOSTED_POS_WEIGHT
 ) -> DataFrame:
     """Train boosted trees with up-weighted churners and row and feature sampling, and score every user.
 
@@ -117,23 +118,31 @@ def fit_boosted_pos_weight(
 
 
 def boosting_loss_curve(
-    spark: SparkSession, data_dir: str, learner: Boosting = recipes.BOOSTED_EARLY_STOP
+    spark: SparkSession, data_dir: Data, learner: Boosting = recipes.BOOSTED_EARLY_STOP
 ) -> DataFrame:
     """The holdout loss tree by tree, to show where boosting stops and how many trees are kept."""
     return explain.loss_curve(spark, fit_on_features(spark, data_dir, learner))
 
 
-def forest_feature_importance(spark: SparkSession, data_dir: str, learner: Forest = recipes.DEEP_FOREST) -> DataFrame:
+def forest_feature_importance(spark: SparkSession, data_dir: Data, learner: Forest = recipes.DEEP_FOREST) -> DataFrame:
     """The 26 version 1 features by their importance in the deep forest, with the total of each feature group."""
     return explain.impurity_importance(spark, fit_on_features(spark, data_dir, learner, version=1).model)
 
 
-def importance_by_group(spark: SparkSession, data_dir: str, learner: Forest = recipes.DEEP_FOREST) -> DataFrame:
+def importance_by_group(spark: SparkSession, data_dir: Data, learner: Forest = recipes.DEEP_FOREST) -> DataFrame:
     """How the deep forest's importance divides among the four groups of the 44 version 2 features."""
     forest = fit_on_features(spark, data_dir, learner).model
     return explain.importance_by_source(explain.impurity_importance(spark, forest))
 
 
-def boosted_split_importance(spark: SparkSession, data_dir: str, learner: Boosting = recipes.FINAL) -> DataFrame:
-    """The 25 features that the final model splits on most often."""
-    return explain.split_importance(spark, fit_on_features(spark, data_dir, learner).model)
+def boosted_split_importance(
+    spark: SparkSession, data_dir: Data, learner: Boosting = recipes.FINAL, model_dir: str | None = None
+) -> DataFrame:
+    """The 25 features that the final model splits on most often.
+
+    The model is trained first, unless ``model_dir`` names one that the ranking job has saved.
+    """
+    if model_dir is None:
+        model_dir = new_folder(spark, "model")
+        fit_on_features(spark, data_dir, learner).model.save(model_dir)
+    return explain.split_importance(spark, model_dir)

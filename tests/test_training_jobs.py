@@ -12,12 +12,14 @@ import numpy as np
 import pytest
 
 from lapsewatch import cli
+from lapsewatch.feature_sets import features_of
 from lapsewatch.models import recipes
-from lapsewatch.models.learners import Boosting
+from lapsewatch.models.learners import Boosting, EarlyStop
 from lapsewatch.plans import churn, comparison, features, training
 from lapsewatch.plans.sampling_sql import STRATIFIED_SPLIT
 from lapsewatch.schema import InputError
-from tests.compare import assert_same_rows, average_precision, csv_records, pairwise_auc, run_sql
+from lapsewatch.sources.tables import DataFolder, load_table
+from tests.compare import assert_same_rows, average_precision, csv_records, log_loss, pairwise_auc, run_sql
 
 FIRST_TREES = 6
 
@@ -56,6 +58,7 @@ def test_auto_renewal_lowers_the_odds_of_churn(spark, medium_dir):
         (training.fit_boosted_subsample, recipes.BOOSTED_SUBSAMPLE, ["in_fit"], 0.6),
         (training.fit_boosted_early_stop, recipes.BOOSTED_EARLY_STOP, ["best_round"], 0.6),
         (training.fit_boosted_inner_holdout, recipes.BOOSTED_INNER_HOLDOUT, ["rounds_used"], 0.6),
+        (training.fit_boosted_pos_weight, recipes.BOOSTED_POS_WEIGHT, [], 0.6),
     ],
 )
 def test_a_single_model_scores_everyone_and_beats_chance(spark, medium_dir, job, learner, extra_columns, least_auc):
@@ -74,6 +77,21 @@ def test_boosting_without_a_stop_logs_its_holdout_loss_also_on_awkward_rows(spar
     assert all(0 <= row.score <= 1 for row in scored)
 
 
+def test_the_loss_curve_ends_when_patience_does_and_keeps_the_model_that_scores(spark, small_dir):
+    # A high rate overfits within a few trees, so that the stop is reached.
+    hasty = replace(recipes.BOOSTED_EARLY_STOP, rate=1.0, early_stop=EarlyStop(patience=2))
+    curve = sorted(training.boosting_loss_curve(spark, small_dir, hasty).collect())
+    losses = [line.holdout_logloss for line in curve]
+    assert [line.round for line in curve] == list(range(1, len(curve) + 1))
+    assert [line.best_so_far for line in curve] == [np.argmin(losses[: line.round]) + 1 for line in curve]
+    assert [line.round for line in curve if line.round - line.best_so_far >= 2] == [len(curve)]
+
+    (kept,) = (line for line in curve if line.is_kept)
+    holdout = training.fit_boosted_early_stop(spark, small_dir, hasty).where("split = 'holdout'").collect()
+    assert kept.round == curve[-1].best_so_far == holdout[0].best_round
+    assert kept.holdout_logloss == pytest.approx(log_loss([r.is_churn for r in holdout], [r.score for r in holdout]))
+
+
 def test_forest_importances_add_up_within_and_across_feature_groups(spark, small_dir):
     lines = training.forest_feature_importance(spark, small_dir, recipes.FOREST).toArrow().to_pandas()
     assert lines.source.value_counts().to_dict() == {"logs": 11, "baseline": 9, "txn-new": 6}
@@ -159,9 +177,33 @@ def test_the_ranking_job_writes_every_deliverable(final_run):
 
     lengths = {folder.name: len(csv_records(folder)) for folder in (out_dir / "reports").iterdir()}
     assert lengths.pop("roc_curve") == lengths.pop("precision_recall_curve") > 10
+    assert (lengths.pop("classification_report"), lengths.pop("loss_curve")) == (5, FIRST_TREES)
+    (kept,) = (line for line in csv_records(out_dir / "reports" / "loss_curve") if line["is_kept"] == "true")
+    assert int(kept["round"]) == record["best_round"]
     assert lengths == {"cumulative_gain": 1, "feature_importance": 25, "tier_sizes": 3}
 
 
+def test_split_importance_is_that_of_the_ranking_model_whether_saved_or_trained(spark, medium_dir, final_run, tmp_path):
+    saved = training.boosted_split_importance(spark, str(tmp_path), model_dir=str(final_run[0] / "model")).collect()
+    assert_same_rows(training.boosted_split_importance(spark, medium_dir, shortened(recipes.FINAL)).collect(), saved)
+    saved.sort(key=lambda line: (-line.split_count, line.feature))
+    assert [line.position for line in saved] == list(range(1, 26))
+    assert {line.feature for line in saved} < set(features_of(2))
+    (total_splits,) = {line.total_splits for line in saved}
+    assert 0 < sum(line.split_count for line in saved) <= total_splits
+
+
+def test_a_members_score_is_the_ranking_models_whoever_else_is_scored(spark, medium_dir, final_run, tmp_path):
+    scored = churn.score_unlabelled_members(spark, medium_dir, learner=shortened(recipes.FINAL)).collect()
+    assert all(0 <= row.score <= 1 and row.prediction == (row.score >= 0.5) for row in scored)
+    assert any(row.has_txn_history == row.total_secs_sum == 0 for row in scored)
+
+    few = str(tmp_path / "few.parquet")
+    load_table(spark, medium_dir, "members").where("msno < 'G'").write.parquet(few)
+    alone = churn.score_with_saved_model(spark, DataFolder(medium_dir, {"members": few}), str(final_run[0] / "model"))
+    assert_same_rows(alone.collect(), [row for row in scored if row.msno < "G"])
+
+
 def test_a_restart_begins_from_the_staged_features_of_the_same_cutoff(spark, final_run, tmp_path):
     out_dir, no_raw_tables = str(final_run[0]), str(tmp_path)
     assert features.build_features(spark, no_raw_tables, out_dir, version=2, resume=True).table.count() == 2_000
