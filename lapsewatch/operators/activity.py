@@ -3,7 +3,7 @@
 Logs are first reduced to *totals*: counts, sums, the peak and the squared deviations of the seconds heard. Totals
 of different days merge exactly, so the batch, point-in-time, incremental and streaming jobs all derive their
 features from the same columns with the same expressions. The first reduction is combined before the shuffle and
-leaves a user at most one row per calendar day, so a hot account never burdens one task.
+leaves a user at most one row per calendar day, or else hot accounts are salted, so none ever burdens one task.
 
 Every log row counts on its own, repeats and undated rows included. Means and the peak are per row, not per day.
 """
@@ -25,7 +25,14 @@ from lapsewatch.functions.numeric import (
     total,
 )
 from lapsewatch.operators.cleaning import dated_up_to, parse_dates
-from lapsewatch.operators.joins import join_summary_back
+from lapsewatch.operators.joins import (
+    ROWS_PER_SALT,
+    broadcast_if_small,
+    heavy_keys,
+    join_matching_nulls,
+    join_summary_back,
+    row_hash,
+)
 from lapsewatch.operators.reshaping import named
 from lapsewatch.runtime import checkpoint
 from lapsewatch.schema import PLAY_COLUMNS, USER
@@ -79,7 +86,7 @@ def activity_totals(logs: DataFrame, windows: Sequence[int] = ()) -> DataFrame:
     in ``windows`` the totals include the seconds and plays of the user's first and last days.
     """
     if windows:
-        return totals_with_windows(daily_totals(logs), windows)
+        return windowed_totals(logs, windows)
     if logs.isStreaming:
         # A stream allows one aggregation, so its state holds the user's dates, at most one per calendar day.
         days = {"active_days": F.size(F.collect_set("log_date")).cast("long"), "last_log_date": F.max("log_date")}
@@ -95,7 +102,31 @@ def activity_totals_as_of(logs: DataFrame, days: Sequence[date]) -> DataFrame:
     return _merge_periods(periods.withColumn("as_of", each_on_or_after(F.col("as_of"), days)), keys)
 
 
-def _period_totals(cleaned: DataFrame, keys: Sequence[str]) -> DataFrame:
+def windowed_totals(logs: DataFrame, windows: Sequence[int], rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """:func:`activity_totals` with window sums, for which the log is shuffled once.
+
+    A user's rows meet in one task, which finds their first and last date and sums them. The rows of a hot account
+    are dealt over many tasks instead, and come with that account's dates, which are worked out beforehand.
+    """
+    rows = clean_logs(logs).select(USER, "log_date", "total_secs", "total_songs", "num_100", "num_unq")
+    keys, first, last = [USER], F.col("log_date"), F.col("log_date")
+    if not (hot := heavy_keys(rows, USER, rows_per_salt)).isEmpty():
+        spans = join_matching_nulls(rows, broadcast_if_small(hot), [USER]).groupBy(USER, "salts")
+        spans = checkpoint(spans.agg(F.min("log_date").alias("first"), F.max("log_date").alias("last")))
+        marked = join_matching_nulls(rows.withColumn("salt", row_hash(rows)), broadcast_if_small(spans), [USER], "left")
+        rows = marked.withColumn("salt", F.pmod("salt", "salts"))
+        keys, first, last = [USER, "salt"], F.coalesce("first", first), F.coalesce("last", last)
+    own_rows, sums = Window.partitionBy(*keys), _window_sums(windows, F.col("total_secs"), F.col("total_songs"))
+    placed = rows.withColumns(_offsets(F.min(first).over(own_rows), F.max(last).over(own_rows)))
+    periods = _period_totals(placed, keys, *named(sums))
+    added = named({name: F.sum(name) for name in sums})
+    if "salt" in keys:
+        days = {"day_bits": F.bit_or("day_bits"), "last_log_date": F.max("last_log_date")}
+        periods = periods.repartition(USER).groupBy(USER, "period").agg(*named(_totals_of_totals() | days), *added)
+    return _merge_periods(periods, [USER], *added)
+
+
+def _period_totals(cleaned: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
     """Totals per key and period of 64 days.
 
     The active days of such a period fit the bits of one integer. That counts distinct days exactly without
@@ -103,13 +134,13 @@ def _period_totals(cleaned: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     day = F.unix_date("log_date")
     day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(day, F.lit(64)))
-    days = {"active_days": or_zero(F.bit_count(F.bit_or(day_bit))), "last_log_date": F.max("log_date")}
-    return cleaned.groupBy(*keys, F.shiftright(day, 6).alias("period")).agg(*named(_totals_of_logs() | days))
+    days = {"day_bits": F.bit_or(day_bit), "last_log_date": F.max("log_date")}
+    return cleaned.groupBy(*keys, F.shiftright(day, 6).alias("period")).agg(*named(_totals_of_logs() | days), *extra)
 
 
-def _merge_periods(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
-    days = {"active_days": F.sum("active_days"), "last_log_date": F.max("last_log_date")}
-    return periods.groupBy(*keys).agg(*named(_totals_of_totals() | days))
+def _merge_periods(periods: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
+    days = {"active_days": total(F.bit_count("day_bits")), "last_log_date": F.max("last_log_date")}
+    return periods.groupBy(*keys).agg(*named(_totals_of_totals() | days), *extra)
 
 
 def daily_totals(logs: DataFrame) -> DataFrame:
@@ -133,14 +164,18 @@ def totals_with_windows(daily: DataFrame, windows: Sequence[int] = WINDOW_DAYS,
     """
     own_days = Window.partitionBy(USER)
     placed = daily.withColumns(_offsets(F.min("log_date").over(own_days), F.max("log_date").over(own_days)))
-    sums = {
-        f"{measure}_{end}_{length}d": total(F.when(F.col(offset) < length, F.col(measure)))
+    sums = _window_sums(windows, F.col("secs"), F.col("plays"))
+    days = {"active_days": F.count("log_date"), "last_log_date": F.max("log_date")}
+    return placed.groupBy(USER).agg(*named(_totals_of_totals() | days | sums), *extra)
+
+
+def _window_sums(windows: Sequence[int], secs: Column, plays: Column) -> dict[str, Column]:
+    return {
+        f"{measure}_{end}_{length}d": total(F.when(F.col(offset) < length, amount))
         for length in windows
-        for measure in _WINDOW_MEASURES
+        for measure, amount in zip(_WINDOW_MEASURES, (secs, plays), strict=True)
         for end, offset in (("first", "days_from_first"), ("last", "days_before_last"))
     }
-    days = {"active_days": F.count("log_date"), "last_log_date": F.max("log_date")}
-    return placed.groupBy(USER).agg(*named(_totals_of_totals() | days | sums), *extra)
 
 
 def _offsets(first: Column, last: Column) -> dict[str, Column]:

@@ -92,7 +92,7 @@ def operating_points(scores: DataFrame) -> DataFrame:
     the class sizes. Ties collapse before the shuffle, so a score that most users share costs nothing.
     """
     amounts = {"point": F.lit(1), "tp": F.col("churned"), "fp": F.col("stayed")}
-    return running_totals(_class_counts(scores), [F.desc(SCORE)], amounts, by=[MODEL])
+    return running_totals(_class_counts(scores), [-F.col(SCORE)], amounts, by=[MODEL])
 
 
 def _ranking_metrics() -> dict[str, Column]:
@@ -213,7 +213,7 @@ def cumulative_gain(scores: DataFrame, step: int = GAIN_STEP) -> DataFrame:
     """The share of churners reached after every ``step`` contacts and after the last, against a random list."""
     k, reached = F.col("k"), F.col("churners_reached")
     amounts = {"k": F.lit(1), "churners_reached": F.col(LABEL)}
-    progress = running_totals(scores.select(MODEL, USER, LABEL, SCORE), [F.desc(SCORE), USER], amounts, by=[MODEL])
+    progress = running_totals(scores.select(MODEL, USER, LABEL, SCORE), [-F.col(SCORE), USER], amounts, by=[MODEL])
     return progress.where((k % step == 0) | (k == F.col("k_total"))).select(
         MODEL,
         k,

@@ -133,19 +133,23 @@ def with_payment_features(
 
 
 def with_activity_features(
-    users: DataFrame, totals: DataFrame, windows: Sequence[int] = (), snapshot: str | None = None
+    users: DataFrame, totals: DataFrame, windows: Sequence[int] = (), snapshot: str | None = None, fill: bool = True
 ) -> DataFrame:
     """Add the features of activity ``totals``, with zeros for silent users and undefined values.
 
     Recency is measured from the latest date of any listener, wanted or not. So the join keeps all listeners until
     that date is known, which spares the logs a second scan. The result rests on a checkpoint of the join.
 
-    Zeros are filled in last. A silent user thus has ``days_since_last_log`` 0, but is not recently active.
+    Zeros are filled in last. A silent user thus has ``days_since_last_log`` 0, but is not recently active. Without
+    ``fill``, undefined values stay null, and so does every feature of a silent user.
     """
     keys = [snapshot, USER] if snapshot else [USER]
     everyone = checkpoint(attach(users.withColumn("_wanted", F.lit(True)), totals, on=keys, how="full"))
     features = _activity_features(F.col("_latest"), windows)
     dated = _with_overall(everyone, "_latest", F.max("last_log_date"), snapshot).where("_wanted")
+    if not fill:
+        listened = F.col("row_count").isNotNull()
+        return dated.select(*users.columns, *[F.when(listened, value).alias(name) for name, value in features.items()])
     return fill_missing(dated.withColumns(features).select(*users.columns, *features), features)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType
 
 from lapsewatch.functions.numeric import or_zero, total
 from lapsewatch.runtime import checkpoint
-from lapsewatch.schema import USER, InputError
+from lapsewatch.schema import SEED, USER, InputError
 
 MAX_BROADCAST_BYTES = 32 << 20
 # How many of the heaviest keys a skewed join spreads. Every other key holds less than 1/10,000 of the rows.
@@ -18,6 +18,8 @@ ROWS_PER_SALT = 50_000
 MAX_SALTS = 200_000
 
 _FIELD_BYTES = 16
+# The sample that looks for heavy keys draws about this many rows for each salt that a key needs.
+_DRAWS_PER_SALT = 50
 
 
 def broadcast_if_small(stored: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -72,13 +74,28 @@ def join_summary_back(
     def salted(table: DataFrame, salt: Column) -> DataFrame:
         return join_matching_nulls(table, spreads, on, "left").withColumn("_salt", salt).drop("_salts")
 
-    # The partition id separates identical rows and, unlike a random number, is the same when a task runs again.
-    hashed = rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *rows.columns))
+    hashed = rows.withColumn("_salt", row_hash(rows))
     dealt = salted(hashed, F.pmod("_salt", salts))
     repeated = salted(summary, F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_matching_nulls(dealt, repeated, [*on, "_salt"]).drop("_salt")
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash to salt by. The partition id separates identical rows and, unlike a random number, survives a rerun."""
+    return F.xxhash64(F.spark_partition_id(), *rows.columns)
+
+
+def heavy_keys(rows: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """Up to ``HOT_KEYS`` keys that seem to have more than ``rows_per_salt`` rows, with the ``salts`` they call for.
+
+    This is judged from a sample, so that hardly anything is shuffled. Use it to choose a layout, not for a result.
+    """
+    fraction = min(1.0, _DRAWS_PER_SALT / rows_per_salt)
+    needed = F.least(F.ceil(F.count("*") / (fraction * rows_per_salt)), F.lit(MAX_SALTS))
+    drawn = rows.select(key).sample(fraction, SEED).groupBy(key).agg(needed.alias("salts"))
+    return checkpoint(drawn.where("salts > 1").orderBy(F.desc("salts"), key).limit(HOT_KEYS))
+
+
 def restrict_to(rows: DataFrame, population: DataFrame, key: str = USER) -> DataFrame:
     """The rows whose key is in ``population``. Reduce a skewed table to one row per key before calling this."""
     return rows.join(population.select(key), key, "left_semi")

@@ -1,7 +1,7 @@
 """Exact row numbers and running totals over groups of any size.
 
 A window runs each of its groups in one task, and the groups here (a model's scores, a whole table) can be most of
-the data. So rows are range-sorted into slices of even size instead. Each slice is totalled, the totals of the
+the data. So the order is cut into slices of even size instead. Each slice is totalled, the totals of the
 slices before it become its offset, and a row's result is that offset plus its standing within the slice. Where the
 slices are cut affects the balance only, never the result.
 """
@@ -15,36 +15,51 @@ from lapsewatch.functions.numeric import or_zero, total
 from lapsewatch.operators.joins import broadcast_if_small, join_matching_nulls
 from lapsewatch.operators.reshaping import named
 from lapsewatch.runtime import checkpoint
+from lapsewatch.schema import SEED
 
 _SLICE, _SEAT, _FIRST_SEAT = "_slice", "_seat", "_first_seat"
+_DRAWS_PER_SLICE = 20
+_SLICES_PER_PARTITION = 4
 
 
-def _slices_with_offsets(
-    rows: DataFrame,
-    order: Sequence[Column | str],
-    by: Sequence[str],
-    amounts: Mapping[str, Column],
-    has_copies: bool = False,
-) -> DataFrame:
-    """Sort ``rows`` into slices, with consecutive seat numbers within each.
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    For each amount, ``<name>_before`` is its sum over the group's earlier slices, and ``<name>_total`` over all.
-    """
+
+def _sorted_into_slices(rows: DataFrame, order: Sequence[Column | str], has_copies: bool) -> DataFrame:
+    """Sort ``rows`` into slices, with consecutive seat numbers within each."""
     # Ties are split by the partition they came from, so that a flood of identical rows does not fill one slice.
-    tagged, keys = rows.withColumn("_origin", F.spark_partition_id()), [*by, *order, "_origin"]
+    tagged, keys = rows.withColumn("_origin", F.spark_partition_id()), [*order, "_origin"]
     if has_copies:
         # Identical rows compress to almost nothing, so adaptive execution would merge their slices again.
-        spread = tagged.repartitionByRange(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+        spread = tagged.repartitionByRange(_shuffle_partitions(rows), *keys)
     else:
         spread = tagged.repartitionByRange(*keys)
-    ordered = spread.drop("_origin").sortWithinPartitions(*by, *order)
-    # Range boundaries are sampled anew on each evaluation. The checkpoint fixes them for both uses below.
-    slices = checkpoint(ordered.withColumns({_SLICE: F.spark_partition_id(), _SEAT: F.monotonically_increasing_id()}))
-
-    subtotals = slices.groupBy(*by, _SLICE).agg(
-        F.min(_SEAT).alias(_FIRST_SEAT), *[total(amount).alias(name) for name, amount in amounts.items()]
-    )
-    # A group has one row per slice here, so these windows are no longer than the number of partitions.
+    ordered = spread.drop("_origin").sortWithinPartitions(*order)
+    # Range boundaries are sampled anew on each evaluation. The checkpoint fixes them for every later use.
+    return checkpoint(ordered.withColumns({_SLICE: F.spark_partition_id(), _SEAT: F.monotonically_increasing_id()}))
+
+
+def _tagged_with_slices(stored: DataFrame, key: Column) -> DataFrame:
+    """Give each row the number of its slice of ``key`` without moving it, by binary search among sampled bounds."""
+    slices = _SLICES_PER_PARTITION * _shuffle_partitions(stored)
+    drawn = stored.sample(min(1.0, _DRAWS_PER_SLICE * slices / max(stored.count(), 1)), SEED)
+    bounds = F.filter(F.sort_array(F.collect_list(key)), lambda _, index: index % _DRAWS_PER_SLICE == 0)
+    bounds = checkpoint(drawn.agg(bounds)).scalar()
+    tagged = stored.withColumn(_SLICE, F.lit(0))
+    for bit in reversed(range(slices.bit_length())):
+        further = F.col(_SLICE) + 2**bit
+        tagged = tagged.withColumn(_SLICE, F.when(F.get(bounds, further) <= key, further).otherwise(F.col(_SLICE)))
+    return tagged
+
+
+def _with_offsets(slices: DataFrame, by: Sequence[str], amounts: Mapping[str, Column], *extra: Column) -> DataFrame:
+    """For each amount, add ``<name>_before``, its sum over the group's earlier slices, and ``<name>_total`` over all.
+
+    ``extra`` are further aggregates of a group's slice.
+    """
+    subtotals = slices.groupBy(*by, _SLICE).agg(*extra, *[total(value).alias(name) for name, value in amounts.items()])
+    # A group has one row per slice here, so the length of these windows follows the number of partitions.
     by_slice = Window.partitionBy(*by).orderBy(_SLICE)
     so_far = by_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_group = by_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -71,7 +86,8 @@ def number_rows(
     Rows that tie get consecutive numbers in no fixed order. ``size`` names a column for the group's row count. Set
     ``has_copies`` for a table without a key, in which a large share of the rows may be identical.
     """
-    sliced = _slices_with_offsets(rows, order, by, {"_rows": F.lit(1)}, has_copies)
+    sliced = _sorted_into_slices(rows, [*by, *order], has_copies)
+    sliced = _with_offsets(sliced, by, {"_rows": F.lit(1)}, F.min(_SEAT).alias(_FIRST_SEAT))
     number = F.col("_rows_before") + (F.col(_SEAT) - F.col(_FIRST_SEAT)) + start
     return sliced.select(*rows.columns, number.alias(name), *([F.col("_rows_total").alias(size)] if size else []))
 
@@ -83,10 +99,14 @@ def running_totals(
     *,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """For each amount, add its running sum in ``order`` as ``<name>`` and its group's sum as ``<name>_total``."""
-    so_far = Window.partitionBy(*by, _SLICE).orderBy(_SEAT).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    """For each amount, add its running sum in ``order`` as ``<name>`` and its group's sum as ``<name>_total``.
+
+    ``order`` is ascending, so negate a number to start from its greatest value. Rows that tie share a slice, so it
+    should tell nearly all rows apart. They are shuffled and sorted once.
+    """
+    so_far = Window.partitionBy(*by, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = {name: F.col(f"{name}_before") + or_zero(F.sum(amount).over(so_far)) for name, amount in amounts.items()}
-    sliced = _slices_with_offsets(rows, order, by, amounts)
+    sliced = _with_offsets(_tagged_with_slices(checkpoint(rows), F.struct(*by, *order)), by, amounts)
     return sliced.select(*rows.columns, *named(sums), *[f"{name}_total" for name in amounts])
 
 

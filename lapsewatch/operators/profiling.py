@@ -212,7 +212,7 @@ def estimated_percentiles(table: DataFrame, percents: Sequence[int]) -> DataFram
 def frequency_tables(values: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """Each group's non-null values with their frequency, share and position by frequency, ties to the smaller."""
     amounts = {"position": F.lit(1), "counted": F.col("frequency")}
-    ranked = running_totals(_count_values(values, value, by), [F.desc("frequency"), value], amounts, by=by)
+    ranked = running_totals(_count_values(values, value, by), [-F.col("frequency"), value], amounts, by=by)
     portion = F.col("frequency") / F.col("counted_total")
     return ranked.select(*by, value, "frequency", portion.alias("share"), F.col("position").cast("int"))
 

@@ -54,6 +54,11 @@ def _close(a: object, b: object, tolerance: float) -> bool:
     return a == b
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan with its exchanges, one operator a line, each above those that feed it."""
+    return rows._jdf.queryExecution().executedPlan().treeString()
+
+
 def csv_records(folder: Path) -> list[dict[str, str]]:
     """The rows of a folder of headered CSV files, in the order of the file names."""
     records = []

@@ -1,6 +1,7 @@
 """The feature tables against values worked out by hand, and the rules that they must obey."""
 
 import math
+import re
 from datetime import date
 
 import pytest
@@ -12,7 +13,7 @@ from lapsewatch.plans import features as jobs
 from lapsewatch.schema import RAW_TABLES, InputError
 from lapsewatch.sources.tables import load_table, load_tables
 from tests import samples
-from tests.compare import assert_same_rows, csv_records
+from tests.compare import assert_same_rows, csv_records, plan_of
 from tests.samples import frame
 
 # The features of users a, b, c and d of the four-user example.
@@ -172,3 +173,21 @@ def test_rebuilding_one_cutoff_leaves_the_others(spark, tmp_path, four_users_dir
     only_a = samples.write_text(tmp_path / "fewer", samples.FOUR_USERS | {"churn_labels": "msno,is_churn\na,0\n"})
     table = jobs.payment_features_at_cutoffs(spark, only_a, out, cutoffs=[february])
     assert dict(table.groupBy("cutoff").count().collect()) == {january: 4, february: 1}
+
+
+def test_the_log_is_shuffled_once_for_the_windows_and_a_hot_account_is_spread(spark, awkward_dir):
+    logs = load_table(spark, awkward_dir, "user_logs")
+    expected = activity.totals_with_windows(activity.daily_totals(logs)).collect()
+    plain, salted = (activity.windowed_totals(logs, activity.WINDOW_DAYS, rows) for rows in (1_000_000, 20))
+    keys = [re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan_of(totals)) for totals in (plain, salted)]
+    assert [[re.sub(r"#\w+", "", key) for key in found] for found in keys] == [["msno"], ["msno", "msno, salt"]]
+    assert_same_rows(plain.collect(), expected)
+    assert_same_rows(salted.collect(), expected)
+
+
+def test_without_filling_a_silent_user_has_no_values_and_undefined_ones_stay_null(spark, four_users_dir):
+    labels, logs = load_tables(spark, four_users_dir, "churn_labels", "user_logs")
+    aligned = features.with_activity_features(labels.select("msno"), activity.activity_totals(logs), fill=False)
+    a, b, c, d = sorted(aligned.collect())
+    assert set(c) == {"c", None} and None not in a and None not in d
+    assert (b.total_secs_sum, b.days_since_last_log, b.has_recent_activity, b.activity_cv) == (0, 8, 0, None)

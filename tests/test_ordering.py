@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.operators.ordering import number_rows, running_totals, top_rows
 from lapsewatch.operators.quantiles import BIN_SPLITS, exact_quantiles
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 from tests.samples import frame
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -50,6 +50,14 @@ def test_running_totals_carry_over_between_slices(spark, rows):
     assert_same_rows(running_totals(table, ["v"], {"sum": F.col("v")}, by=["g"]).collect(), expected)
 
 
+def test_running_totals_shuffle_and_sort_once_and_spread_a_single_group(spark):
+    totals = running_totals(spark.range(5_000), [-F.col("id")], {"position": F.lit(1)})
+    assert plan_of(totals).count("- Exchange") == plan_of(totals).count("- Sort") == 1
+    assert totals.where("position != 5000 - id OR position_total != 5000").isEmpty()
+    sizes = totals.groupBy(F.spark_partition_id()).agg(F.count_distinct("position")).collect()
+    assert max(size for _, size in sizes) < 2_000
+
+
 @A_FEW_EXAMPLES
 @given(rows=GROUPED_VALUES)
 @example(rows=[("single", 3), ("pair", 1), ("pair", 2)])
