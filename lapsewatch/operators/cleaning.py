@@ -38,6 +38,13 @@ def dated_up_to(rows: DataFrame, name: str, cutoff: date) -> DataFrame:
     return parse_dates(rows, name).where(F.col(name) <= F.lit(cutoff))
 
 
+def dated_on(rows: DataFrame, name: str, day: date) -> DataFrame:
+    """The rows whose column ``name`` is ``day``, as they are stored. The scan can use this test to skip files."""
+    if isinstance(rows.schema[name].dataType, IntegralType):
+        return rows.where(F.col(name) == compact_number(day))
+    return rows.where(date_values(rows, name) == F.lit(day))
+
+
 def convert_types(rows: DataFrame, types: Mapping[str, str], *, strict: bool = False) -> DataFrame:
     """Convert columns to narrower types, or from YYYYMMDD to ``"date"``.
 

@@ -48,10 +48,13 @@ class BatchTable:
         """The table's current rows."""
         return self._resolve(self._written_folders())
 
-    def read_before(self, batch: int) -> DataFrame | None:
-        """The rows as they stood before ``batch``, or None if nothing had been written."""
+    def read_before(self, batch: int, keys: DataFrame | None = None) -> DataFrame | None:
+        """The rows as they stood before ``batch``, or None if nothing had been written.
+
+        With ``keys``, only their rows are given. The others are dropped as they are scanned, before any is shuffled.
+        """
         folders = self._current_folders(batch)
-        return self._resolve(folders) if folders else None
+        return self._resolve(folders, keys) if folders else None
 
     def history(self) -> DataFrame:
         """The current rows together with some that they replaced. Unlike :meth:`read`, this needs no shuffle."""
@@ -74,8 +77,10 @@ class BatchTable:
         paths = [files.literal(f"{self.path}/{name}") for name in folders]
         return self.spark.read.option("mergeSchema", self.columns_vary).parquet(*paths)
 
-    def _resolve(self, folders: list[str]) -> DataFrame:
+    def _resolve(self, folders: list[str], keys: DataFrame | None = None) -> DataFrame:
         rows = self._scan(folders)
+        if keys is not None:
+            rows = rows.join(keys, list(self.key), "left_semi")
         return (self._latest(rows) if self.key and len(folders) > 1 else rows).drop(_BATCH)
 
     def _latest(self, rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from lapsewatch.operators.cleaning import parse_dates, present_values
+from lapsewatch.operators.cleaning import dated_on, parse_dates, present_values
 from lapsewatch.schema import TABLES
 from lapsewatch.sources import files
 
@@ -33,7 +33,7 @@ def write_by_day(logs: DataFrame, path: str) -> None:
 
 def replace_day(logs: DataFrame, path: str, day: date) -> None:
     """Replace one day of the table with the rows of ``logs`` for that day, and leave the other days."""
-    rows = _typed(logs).where(F.col("log_date") == F.lit(day)).drop(DAY)
+    rows = _typed(dated_on(logs, "log_date", day)).drop(DAY)
     rows.hint("rebalance").write.mode("overwrite").parquet(f"{path}/{DAY}={day.isoformat()}")
 
 

@@ -14,6 +14,7 @@ from lapsewatch.operators.reshaping import named, union_all
 from lapsewatch.runtime import checkpoint
 from lapsewatch.schema import LABEL, USER
 from lapsewatch.sources.batch_table import BatchTable
+from lapsewatch.sources.daily_keys import DailyKeys
 from lapsewatch.streaming.inbox import Inbox
 
 _USER_DAY = ["log_date", USER]
@@ -56,9 +57,11 @@ def track_daily_activity(spark: SparkSession, inbox: Inbox, labels: DataFrame, o
     """
 
     def store(logs: DataFrame, batch: int) -> None:
-        seen, days = BatchTable(spark, f"{out_dir}/seen"), _days(spark, out_dir)
-        visits = checkpoint(_mark_first_visits(_visits(logs), seen.read_before(batch)))
-        seen.write(visits.where(F.col("user_count") == 1).select(_USER_DAY).sortWithinPartitions("log_date"), batch)
+        seen, days = DailyKeys(spark, f"{out_dir}/seen"), _days(spark, out_dir)
+        visits = checkpoint(_visits(logs))
+        touched = [day for (day,) in visits.select(F.col("log_date").cast("string")).distinct().collect()]
+        visits = _mark_first_visits(visits, seen.read_before(batch, touched))
+        seen.add(visits.where(F.col("user_count") == 1).select(_USER_DAY), batch, touched)
 
         segment = F.when(F.col(LABEL) == 1, "churn").when(F.col(LABEL) == 0, "no_churn").otherwise("unlabelled")
         parts = [attach(visits, labels.select(USER, LABEL)).withColumn("segment", segment), days.read_before(batch)]
@@ -77,15 +80,14 @@ def _visits(logs: DataFrame) -> DataFrame:
 def _mark_first_visits(visits: DataFrame, seen: DataFrame | None) -> DataFrame:
     """Add ``user_count``: 1 if the user is new to that day, else 0.
 
-    The stored pairs are first cut down to those of this batch. The scan skips files outside the batch's days, and
-    for a batch of ordinary size the rest is checked against a broadcast, so the ever-growing table is not shuffled.
+    The stored pairs are first cut down to those of this batch. For a batch of ordinary size that is a check against
+    a broadcast, so a day's stored pairs are not shuffled.
     """
     if seen is None:
         return visits.withColumn("user_count", F.lit(1))
-    visits = checkpoint(visits)
-    in_period = seen.where(F.col("log_date").between(*visits.agg(F.min("log_date"), F.max("log_date")).first()))
-    known = in_period.join(broadcast_if_small(visits.select(_USER_DAY)), _USER_DAY, "left_semi")
-    return fill_missing(attach(visits, known.withColumn("user_count", F.lit(0)), on=_USER_DAY), ["user_count"], 1)
+    known = seen.join(broadcast_if_small(visits.select(_USER_DAY)), _USER_DAY, "left_semi")
+    marked = attach(visits, known.withColumn("user_count", F.lit(0)), on=_USER_DAY)
+    return checkpoint(fill_missing(marked, ["user_count"], 1))
 
 
 def daily_activity(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.numeric import total
 from lapsewatch.operators import activity
-from lapsewatch.operators.joins import broadcast_if_small, restrict_to
+from lapsewatch.operators.joins import broadcast_if_small
 from lapsewatch.operators.reshaping import named
 from lapsewatch.runtime import checkpoint
 from lapsewatch.schema import USER, InputError
@@ -34,8 +34,8 @@ class TrendStore:
             return False
 
         arrived = daily = checkpoint(activity.daily_totals(logs.where(F.col(USER).isNotNull())))
-        if (known := self._users.read_before(batch)) is not None:
-            touched = restrict_to(known, broadcast_if_small(arrived.select(USER)))
+        if batch:
+            touched = self._users.read_before(batch, broadcast_if_small(checkpoint(arrived.select(USER).distinct())))
             daily = activity.merge_daily_totals(touched.select(USER, F.inline("days")), arrived)
 
         # One entry per calendar day, however many rows the user has.

@@ -2,19 +2,22 @@
 
 from datetime import date
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lapsewatch import runtime
 from lapsewatch.operators import activity
+from lapsewatch.operators.ordering import number_rows
 from lapsewatch.plans.ingestion import store_logs_by_day
 from lapsewatch.schema import InputError
-from lapsewatch.sources import daily_logs
+from lapsewatch.sources import daily_logs, reports
 from lapsewatch.sources.batch_table import BatchTable
 from lapsewatch.sources.tables import load_table
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, csv_records, plan_of
 from tests.samples import NAN, frame, write_parquet
 
 
@@ -61,6 +64,13 @@ def test_reloading_a_day_replaces_that_day_alone(spark, tmp_path):
     assert_same_rows(folders.collect(), [("2017-03-01", 1, 4, 1.0), ("2017-03-02", 2, 8, 40.0), ("undated", 2, 8, 4.0)])
 
 
+def test_reloading_a_day_filters_in_the_scan(spark, tmp_path, monkeypatch, capsys):
+    logs = load_table(spark, log_folder(tmp_path / "a", (20170301, 1.0)), "user_logs")
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: writer._df.explain("formatted"))
+    daily_logs.replace_day(logs, str(tmp_path), date(2017, 3, 2))
+    assert "PushedFilters: [IsNotNull(log_date), EqualTo(log_date,20170302)]" in capsys.readouterr().out
+
+
 def test_logs_stored_by_day_give_the_same_totals_and_are_read_by_folder(spark, awkward_dir, tmp_path, capsys):
     logs = load_table(spark, awkward_dir, "user_logs")
     daily_logs.write_by_day(logs, str(tmp_path))
@@ -73,6 +83,15 @@ def test_logs_stored_by_day_give_the_same_totals_and_are_read_by_folder(spark, a
     assert "PartitionFilters: [isnotnull(log_day" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("scattered", [False, True])
+def test_a_ranking_is_shuffled_for_export_only_if_it_left_its_slices(spark, tmp_path, like_a_cluster, scattered):
+    ranked = number_rows(spark.range(500).withColumn("model", F.col("id") % 2), [F.hash("id")], "rank", by=["model"])
+    with mock.patch.object(reports, "write_csv", wraps=reports.write_csv) as write:
+        reports.write_in_rank_order(ranked.repartition(4, "id") if scattered else ranked, str(tmp_path), ["model"])
+    assert ("rangepartitioning" in plan_of(write.call_args.args[0])) == scattered
+    assert [int(line["rank"]) for line in csv_records(tmp_path / "model=1")] == list(range(1, 251))
+
+
 def session_stub(master: str, **settings):
     folders = []
     context = SimpleNamespace(

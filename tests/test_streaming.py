@@ -1,7 +1,10 @@
 """Streams and incremental merges end where a batch over all rows would, across restarts and failures."""
 
 import itertools
+import re
+from collections import Counter
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,12 +16,13 @@ from lapsewatch.operators.activity import clean_logs
 from lapsewatch.plans.features_sql import ACTIVITY_WINDOW_FEATURES, LISTENER_USAGE, TRANSACTION_AGGREGATES, zero_filled
 from lapsewatch.plans.training import fit_baseline_on_everyone
 from lapsewatch.sources.batch_table import BatchTable
+from lapsewatch.sources.daily_keys import DailyKeys
 from lapsewatch.sources.tables import load_table, load_tables
 from lapsewatch.streaming import activity, payments, scoring
 from lapsewatch.streaming.deliveries import TrendStore
 from lapsewatch.streaming.inbox import Inbox
 from tests import samples
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, plan_of
 from tests.test_payment_exports import EXPORTS, expected_ledger, expected_lines
 
 AWKWARD = samples.awkward_tables()
@@ -94,6 +98,28 @@ def test_daily_activity_counts_a_listener_once_per_day(spark, awkward_dir, feed)
     assert_same_rows(activity.daily_activity(spark, out_dir).collect(), expected)
 
 
+def test_a_long_stream_reads_only_the_touched_days_from_a_few_folders(spark, tmp_path, monkeypatch):
+    inbox, opened, read = Inbox(str(tmp_path / "inbox"), files_per_batch=1), [], DailyKeys.read_before
+    for part in range(20):
+        days = (20170331, 20170301 + part % 5)
+        rows = [(f"user{part % 15}", day, 0, 0, 0, 0, 1, 1, 1.0) for day in days]
+        samples.write_rows(Path(inbox.path, f"{part}.parquet"), rows, "user_logs")
+
+    def recorded(*arguments):
+        if (pairs := read(*arguments)) is not None:
+            opened.append(Counter(piece.parent.name for piece in {Path(file).parent for file in pairs.inputFiles()}))
+        return pairs
+
+    monkeypatch.setattr(DailyKeys, "read_before", recorded)
+    labels = samples.frame(spark, [("user0", 1)], "msno STRING, is_churn INT")
+    activity.track_daily_activity(spark, inbox, labels, str(tmp_path)).awaitTermination()
+
+    assert len(opened) >= 19 and max(map(len, opened)) == 2
+    assert max(pieces["day=2017-03-31"] for pieces in opened) == DailyKeys.max_pieces
+    totals = activity.daily_activity(spark, str(tmp_path)).groupBy(F.day("log_date")).sum("row_count", "user_count")
+    assert_same_rows(totals.collect(), [(31, 20, 15), *((day, 4, 3) for day in range(1, 6))])
+
+
 def test_payment_history(spark, awkward_dir, feed):
     labels = load_table(spark, awkward_dir, "churn_labels")
     out_dir = feed(
@@ -123,6 +149,16 @@ def test_arriving_members_get_the_scores_of_a_batch(spark, awkward_dir, tmp_path
     assert_same_rows(streamed.collect(), at_once.select(streamed.columns).collect())
 
 
+def test_a_delivery_picks_its_users_from_the_store_before_any_shuffle(spark, four_users_dir, tmp_path):
+    logs, store = load_table(spark, four_users_dir, "user_logs"), TrendStore(spark, str(tmp_path / "store"))
+    store.merge("first", logs)
+    store.merge("second", logs)
+    with mock.patch.object(BatchTable, "write") as write:
+        store.merge("third", logs.where("msno = 'a'"))
+    steps = re.findall(r"\bExchange|Window|LeftSemi|FileScan", plan_of(write.call_args_list[0].args[0]))
+    assert steps[-2:] == ["LeftSemi", "FileScan"] and "Window" in steps
+
+
 def test_deliveries_merge_in_any_order_and_survive_replays_and_stops(spark, awkward_dir, tmp_path, monkeypatch):
     logs = load_table(spark, awkward_dir, "user_logs")
     early, late, rest = (logs.where(F.pmod(F.xxhash64(*logs.columns), F.lit(3)) == part) for part in range(3))
