@@ -110,11 +110,12 @@ def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 def _mentions(docs: DataFrame) -> DataFrame:
     """Each distinct text that holds personal data, with its ``entities`` and its number of ``copies``."""
     text = F.col("text")
-    suspects = docs.where(text.rlike("[0-9@]")).groupBy("text").agg(F.count("*").alias("copies"))
     entities = by_start(*[detector.spans(text) for detector in PERSONAL_DATA])
     # A filter on the spans would make Spark search each text twice.
     if_any = F.explode(F.filter(F.array(entities), lambda spans: F.size(spans) > 0))
-    return store(suspects.select(text_key(text).alias("text_key"), "text", "copies", if_any.alias("entities")), "pii")
+    found = docs.where(text.rlike("[0-9@]")).select("text", if_any.alias("entities"))
+    distinct = found.groupBy("text", "entities").agg(F.count("*").alias("copies"))
+    return store(distinct.withColumn("text_key", text_key(text)), "pii")
 
 
 def _disclosures(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
