@@ -118,7 +118,13 @@ def _line_sets(docs: DataFrame, threshold: Threshold, rarity_buckets: int) -> Da
         bitmap(F.col("tokens")).alias("bitmap"),
         F.when(size >= _FINE_BITMAP_FROM, F.array(*[bitmap(quarter(n)) for n in range(4)])).alias("fine"),
         F.slice("tokens", 1, length.cast("int")).alias("prefix"),
-    )
+    ).withColumn("crowd", _crowd_key(F.col("prefix")))
+
+
+def _crowd_key(prefix: Column) -> Column:
+    """A MinHash of the neighbouring words of a prefix. Near copies mostly agree in it, and other lines hardly ever."""
+    neighbours = F.zip_with(prefix, F.slice(prefix, 2, F.size(prefix)), lambda a, b: F.xxhash64(a, b))
+    return F.array_min(F.slice(neighbours, 1, F.greatest(F.size(prefix) - 1, F.lit(1))))
 
 
 def _extra_meetings(size: Column) -> Column:
@@ -137,50 +143,45 @@ def _later_copies(lines: DataFrame) -> DataFrame:
 def _later_similar(docs: DataFrame, lines: DataFrame, threshold: Threshold) -> DataFrame:
     """The places of those ``lines``, which all have different sets, that are similar to an earlier one.
 
-    One match is enough, so the pairs within a group of near copies need not be listed: lines are first compared
-    with a few early hubs, and those that match probe no further. Prefixes then meet in a plain join on the rare
-    words, and in a tiled one on the words that are frequent or in a hub's prefix.
+    One match is enough, so the pairs within a group of near copies need not be listed: lines are first compared with
+    a few early hubs, and those that match are settled and look no further back. Prefixes then meet in a plain join
+    on the rare words, and in a tiled one on the frequent words.
     """
-    entries = _entries(lines)
-    hubs = checkpoint(_hub_entries(lines))
-    marks = broadcast_if_small(checkpoint(hubs.select("token", F.lit(True).alias("in_hub")).distinct()))
-    frequent_from = int(_CLASSES_PER_DOUBLING * math.log2(FREQUENT)) << _HASH_BITS
-    is_crowded = F.col("in_hub").isNotNull() | (F.col("token") >= frequent_from)
-    entries = entries.join(marks, "token", "left")
-    rare, crowded = entries.where(~is_crowded), store(entries.where(is_crowded).drop("in_hub"), "crowded-lines")
-
     feasible, is_later = _may_match(threshold), F.col("a.place") > F.col("b.place")
-    to_hubs = crowded.alias("a").join(broadcast_if_small(hubs).alias("b"), "token").where(feasible & is_later)
+    hubs = broadcast_if_small(checkpoint(_hub_entries(lines)))
+    to_hubs = _entries(lines).alias("a").join(hubs.alias("b"), "token").where(feasible & is_later)
     nearest = F.min_by("b.line", F.bit_count(F.col("a.bitmap").bitwiseXOR(F.col("b.bitmap")))).alias("b")
     settled = checkpoint(_verified(docs, lines, to_hubs.groupBy(F.col("a.line").alias("a")).agg(nearest), threshold))
 
-    unsettled = crowded.join(broadcast_if_small(settled.select("line")), "line", "left_anti")
-    on_crowded = threshold.meetings(unsettled, crowded).where(feasible & is_later)
-    on_rare = rare.alias("a").join(rare.alias("b"), "token").where((F.col("a.line") < F.col("b.line")) & feasible)
+    marked = lines.join(broadcast_if_small(settled.select("line", F.lit(True).alias("settled"))), "line", "left")
+    entries = _entries(marked, "doc_id", "settled")
+    is_frequent = F.col("token") >= int(_CLASSES_PER_DOUBLING * math.log2(FREQUENT)) << _HASH_BITS
+    rare, frequent = entries.where(~is_frequent), store(entries.where(is_frequent), "frequent-words")
+    on_frequent = threshold.meetings(frequent.where("settled IS NULL"), frequent).where(feasible & is_later)
+    needless = F.expr("(a.settled AND a.doc_id > b.doc_id OR b.settled AND b.doc_id > a.doc_id) IS TRUE")
+    on_rare = rare.alias("a").join(rare.alias("b"), "token").where(feasible & F.expr("a.line < b.line") & ~needless)
     pair = [F.least("a.line", "b.line"), F.greatest("a.line", "b.line"), _extra_meetings(F.least("a.size", "b.size"))]
-    met = on_rare.select(*pair).union(on_crowded.select(*pair)).toDF("a", "b", "extra")
+    met = on_rare.select(*pair).union(on_frequent.select(*pair)).toDF("a", "b", "extra")
     pairs = met.groupBy("a", "b", "extra").count().where("count > extra")
     return settled.union(_verified(docs, lines, pairs, threshold)).select("place")
 
 
-def _entries(lines: DataFrame) -> DataFrame:
-    size = F.col("size")
-    exploded = lines.select("line", _place(), size, "bitmap", "fine", F.posexplode("prefix").alias("at", "token"))
+def _entries(lines: DataFrame, *carried: str) -> DataFrame:
+    size, prefix = F.col("size"), F.posexplode("prefix").alias("at", "token")
+    exploded = lines.select("line", _place(), size, "bitmap", "fine", *carried, prefix)
     return exploded.withColumn("rest", size - F.col("at") + _extra_meetings(size)).drop("at")
 
 
 def _hub_entries(lines: DataFrame) -> DataFrame:
-    """The entries of a few early lines from each crowd, at most ``HUBS_PER_CROWD`` for a token.
+    """The entries of a few early lines from each crowd, at most ``HUBS_PER_CROWD`` for a token."""
 
-    A crowd is the lines that agree in a MinHash of the neighbouring words in their prefixes.
-    """
-    neighbours = F.zip_with("prefix", F.slice("prefix", 2, F.size("prefix")), lambda a, b: F.xxhash64(a, b))
-    keyed = lines.where(F.size("prefix") > 0).withColumn("crowd", F.array_min(neighbours))
-    crowds = checkpoint(keyed.groupBy("crowd").count().where(F.col("count") >= CROWD).select("crowd"))
-    members = _entries(keyed.join(broadcast_if_small(crowds), "crowd"))
-    entry = F.struct("place", *members.drop("place").columns)
-    earliest = members.groupBy("token", F.pmod(F.hash("place"), F.lit(HUBS_PER_CROWD))).agg(F.min(entry).alias("entry"))
-    return earliest.select("entry.*")
+    def earliest(rows: DataFrame, key: str, place: Column) -> DataFrame:
+        lanes = rows.groupBy(key, F.pmod(F.hash(place), F.lit(HUBS_PER_CROWD)))
+        return lanes.agg(F.min_by(F.struct(*rows.columns), place).alias("hub")).select("hub.*")
+
+    crowds = checkpoint(lines.groupBy("crowd").count().where(F.col("count") >= CROWD).select("crowd"))
+    hubs = earliest(lines.join(broadcast_if_small(crowds), "crowd"), "crowd", _place())
+    return earliest(_entries(hubs), "token", F.col("place"))
 
 
 def _may_match(threshold: Threshold) -> Column:
