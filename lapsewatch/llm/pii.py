@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.expressions import Detector, bind, by_start, excerpt, outside, placeholder, redact
-from lapsewatch.llm.frames import ROW, boxed, store, text_key, unboxed
+from lapsewatch.llm.frames import ROW, boxed, text_key, unboxed
 from lapsewatch.operators.joins import broadcast_if_small
 from lapsewatch.runtime import checkpoint
 
@@ -115,7 +115,7 @@ def _mentions(docs: DataFrame) -> DataFrame:
     if_any = F.explode(F.filter(F.array(entities), lambda spans: F.size(spans) > 0))
     found = docs.where(text.rlike("[0-9@]")).select("text", if_any.alias("entities"))
     distinct = found.groupBy("text", "entities").agg(F.count("*").alias("copies"))
-    return store(distinct.withColumn("text_key", text_key(text)), "pii")
+    return checkpoint(distinct.withColumn("text_key", text_key(text)))
 
 
 def _disclosures(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
