@@ -42,15 +42,15 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """A manifest of 40 shards with equal row counts, in which equal texts lie together as far as they fit.
 
-    ``size`` is a text's UTF-8 bytes plus 16 for its framing, and a null text has no checksum. ``law`` names what is
+    ``size`` is a text's UTF-8 bytes plus 16 for its framing, and a null text counts as empty. ``law`` names what is
     balanced. Placement depends on the whole corpus, so ``grown_shard``, the place among 41 shards, is not known.
     """
-    text = F.col("text")
+    text = F.coalesce("text", F.lit(""))
     items = load(spark, data_dir, "documents").select(
         "doc_id",
-        (F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 16).alias("size"),
+        (F.octet_length(text).cast("long") + 16).alias("size"),
         F.crc32(text).alias("text_crc32"),
-        F.when(text.isNotNull(), text_key(text)).alias("text_key"),
+        text_key(text).alias("text_key"),
     )
     items = checkpoint(items)
     placed = assign_shards(items.drop("text_key"), links_within(items, "text_key"), SHARDS)

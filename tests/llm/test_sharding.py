@@ -66,7 +66,7 @@ def test_the_job_keeps_equal_texts_together(spark, medium_dir, tmp_path):
     for row in rows:
         text = texts.pop(row.doc_id)
         data = (text or "").encode()
-        assert (row.size, row.text_crc32) == (len(data) + 16, None if text is None else zlib.crc32(data))
+        assert (row.size, row.text_crc32) == (len(data) + 16, zlib.crc32(data))
         assert (row.law, row.grown_shard) == ("rows", None)
         homes[text].append(row.shard)
     together = [len(set(shards)) == 1 for shards in homes.values() if len(shards) > 1]
