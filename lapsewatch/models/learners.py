@@ -23,9 +23,6 @@ from lapsewatch.schema import LABEL, SEED, USER, InputError
 
 Weighting = Callable[[PerClass], Column]
 
-# The most thresholds that an ensemble tries on a feature.
-BINS = 255
-
 _FIRST_TASK_ROWS, _MAX_ROWS_PER_TASK = 2_000, 250_000
 _WEIGHT = "weight"
 _COLUMNS = {"featuresCol": VECTOR, "labelCol": LABEL, "weightCol": _WEIGHT}
@@ -128,13 +125,14 @@ class Tree:
 class Forest:
     """A class-balanced random forest of trees like :class:`Tree`.
 
-    Each tree sees a bootstrap sample, and each split the square root of the number of features.
+    Each tree sees a bootstrap sample, and each split the square root of the number of features. Averaging trees
+    evens out coarse thresholds, so more ``bins`` cost time without ranking users any better.
     """
 
     trees: int
     depth: int
     leaf_rows: int = 1
-    bins: int = BINS
+    bins: int = 32
     seed: int = SEED
 
     def fit(self, users: DataFrame, features: tuple[str, ...]) -> Fit:
@@ -193,7 +191,7 @@ class Boosting:
     feature_fraction: float = 1.0
     max_rows: int | None = None
     early_stop: EarlyStop | None = None
-    bins: int = BINS
+    bins: int = 255
     seed: int = SEED
 
     def fit(self, users: DataFrame, features: tuple[str, ...]) -> Fit:

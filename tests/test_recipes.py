@@ -47,7 +47,7 @@ def test_a_boosted_job_has_its_recipe(spark, job, settings, weighting, early_sto
 
 def test_the_other_jobs_and_the_comparisons_have_their_recipes():
     logistic, tree = Logistic(max_iterations=1_000), Tree(depth=5, bins=256, seed=42)
-    forest, deep_forest = Forest(100, 10, 1, bins=255, seed=42), Forest(200, 15, 50, bins=255, seed=42)
+    forest, deep_forest = Forest(100, 10, 1, bins=32, seed=42), Forest(200, 15, 50, bins=32, seed=42)
     jobs = (training.baseline_logistic_model, training.fit_decision_tree, training.fit_random_forest)
     assert list(map(default_learner, jobs)) == [logistic, tree, deep_forest]
 
