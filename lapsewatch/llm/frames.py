@@ -1,5 +1,8 @@
 """Working on a caller's table without trusting its column names, its keys or its balance."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +27,24 @@ def unboxed(work: DataFrame, **results: Column) -> DataFrame:
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in shared storage. Unlike a checkpoint, it is read by column."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
+    return _written(rows, new_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def stored_meanwhile(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """As :func:`store`, but the folder that is made for the table is removed again at the end of the block."""
+    folder, context = new_folder(rows.sparkSession, purpose), rows.sparkSession.sparkContext
+    table = _written(rows, folder)
+    try:
+        yield table
+    finally:
+        made = context._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(context._jsc.hadoopConfiguration()).delete(made, True)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.option("parquet.enable.dictionary", "false").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(files.literal(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(folder))
 
 
 def text_key(text: Column) -> Column:

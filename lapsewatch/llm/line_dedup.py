@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.expressions import bind
-from lapsewatch.llm.frames import ROW, boxed, id_order, store, unboxed
+from lapsewatch.llm.frames import ROW, boxed, id_order, stored_meanwhile, unboxed
 from lapsewatch.llm.similarity import Threshold
 from lapsewatch.operators.joins import broadcast_if_small, join_matching_nulls
 from lapsewatch.runtime import checkpoint
@@ -45,12 +45,12 @@ def remove_duplicate_lines(docs: DataFrame, percent: int = PERCENT, rarity_bucke
     all get its result.
     """
     threshold = Threshold(percent)
-    lines = store(_line_sets(docs, threshold, rarity_buckets), "lines")
-    copies = checkpoint(_later_copies(lines))
-    distinct = lines.join(broadcast_if_small(copies.select("line")), "line", "left_anti")
-    later = copies.where("later").select("place").union(_later_similar(docs, distinct, threshold))
+    with stored_meanwhile(_line_sets(docs, threshold, rarity_buckets), "lines") as lines:
+        copies = checkpoint(_later_copies(lines))
+        distinct = lines.join(broadcast_if_small(copies.select("line")), "line", "left_anti")
+        later = copies.where("later").select("place").union(_later_similar(docs, distinct, threshold))
+        removed = checkpoint(later.select("place.*").groupBy(*_DOCUMENT).agg(F.collect_set("number").alias("removed")))
 
-    removed = checkpoint(later.select("place.*").groupBy(*_DOCUMENT).agg(F.collect_set("number").alias("removed")))
     rows = boxed(docs, doc_id=F.col("doc_id"), text_hash=F.xxhash64("text"))
     rows = join_matching_nulls(rows, broadcast_if_small(removed), _DOCUMENT, "left")
 
@@ -156,7 +156,7 @@ def _later_similar(docs: DataFrame, lines: DataFrame, threshold: Threshold) -> D
     marked = lines.join(broadcast_if_small(settled.select("line", F.lit(True).alias("settled"))), "line", "left")
     entries = _entries(marked, "doc_id", "settled")
     is_frequent = F.col("token") >= int(_CLASSES_PER_DOUBLING * math.log2(FREQUENT)) << _HASH_BITS
-    rare, frequent = entries.where(~is_frequent), store(entries.where(is_frequent), "frequent-words")
+    rare, frequent = entries.where(~is_frequent), checkpoint(entries.where(is_frequent))
     on_frequent = threshold.meetings(frequent.where("settled IS NULL"), frequent).where(feasible & is_later)
     needless = F.expr("(a.settled AND a.doc_id > b.doc_id OR b.settled AND b.doc_id > a.doc_id) IS TRUE")
     on_rare = rare.alias("a").join(rare.alias("b"), "token").where(feasible & F.expr("a.line < b.line") & ~needless)
@@ -211,7 +211,7 @@ def _verified(docs: DataFrame, lines: DataFrame, pairs: DataFrame, threshold: Th
     sources = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     sources = join_matching_nulls(sources, broadcast_if_small(wanted), _DOCUMENT)
     texts = sources.select(*_DOCUMENT, F.inline(bind(F.split("text", "\n"), with_text))).distinct()
-    texts = store(texts.select("line", _place(), "text"), "candidate-lines")
+    texts = checkpoint(texts.select("line", _place(), "text"))
     for end in ("a", "b"):
         pairs = pairs.join(texts.selectExpr(f"line {end}", f"struct(place, line) {end}_end", f"text {end}_text"), end)
 
