@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.runtime import checkpoint
+from lapsewatch.llm.frames import store
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -30,13 +30,13 @@ def to_root(rows: DataFrame, roots: DataFrame, name: str) -> DataFrame:
 
 def _downward(edges: DataFrame) -> DataFrame:
     """The distinct edges without loops, each from its greater to its smaller end."""
-    return checkpoint(edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
+    return store(edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct(), "edges")
 
 
 def _flattened(parents: DataFrame) -> DataFrame:
-    parents = checkpoint(parents)
+    parents = store(parents, "parents")
     while True:
-        jumped = checkpoint(to_root(parents.withColumn("before", F.col("root")), parents, "root"))
+        jumped = store(to_root(parents.withColumn("before", F.col("root")), parents, "root"), "parents")
         parents = jumped.drop("before")
         if jumped.where("root != before").isEmpty():
             return parents

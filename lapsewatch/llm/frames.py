@@ -26,7 +26,11 @@ def unboxed(work: DataFrame, **results: Column) -> DataFrame:
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table in shared storage. Unlike a checkpoint, it is read by column."""
+    """Compute ``rows`` once into a Parquet table in shared storage.
+
+    Unlike a checkpoint, it is read by column and Spark knows its true size. Loops need that: a checkpoint inherits
+    the size estimate of its plan, each join multiplies the estimates, and the planner ends up stuck in arithmetic.
+    """
     return _written(rows, new_folder(rows.sparkSession, purpose))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.numeric import total
 from lapsewatch.llm.expressions import lookup_table
-from lapsewatch.llm.frames import boxed, unboxed
+from lapsewatch.llm.frames import boxed, store, unboxed
 from lapsewatch.operators.ordering import number_rows
 from lapsewatch.operators.reshaping import named
 from lapsewatch.runtime import checkpoint
@@ -90,7 +90,7 @@ def _propagate(edges: DataFrame, placed: DataFrame, capacity: Sequence[int], max
     """The placement with the smallest cut that is reached. The sides take turns, as long as both can move."""
     best, best_cut, side = placed, None, False
     for passes_left in range(max_passes, -1, -1):
-        wishes = checkpoint(_wishes(edges, checkpoint(placed)))
+        wishes = checkpoint(_wishes(edges, store(placed, "placement")))
         sums = {"docs": F.count("*"), "keen": F.count_if(F.col("gain") > 0), "gain": total("gain"), "cut": total("cut")}
         demand = wishes.groupBy("side", "shard", "target").agg(*named(sums)).collect()
         cut = sum(row.cut for row in demand)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.numeric import or_zero, total
 from lapsewatch.llm.batches import Columns, map_batches
+from lapsewatch.llm.frames import store
 from lapsewatch.llm.warc_writer import REVISIT, payload_digest
 from lapsewatch.runtime import checkpoint
 from lapsewatch.schema import InputError
@@ -115,7 +116,8 @@ def _reachable(candidates: DataFrame, most_ranges: int) -> DataFrame:
         marks = nodes.where("reached").selectExpr("archive", "jump AS offset", "true AS marked")
         onward = nodes.selectExpr("archive", "offset AS jump", "jump AS further")
         joined = nodes.join(marks, place, "left").join(onward, ["archive", "jump"], "left")
-        nodes = checkpoint(joined.selectExpr(*place, "exit", "further AS jump", "coalesce(marked, reached) AS reached"))
+        jumped = joined.selectExpr(*place, "exit", "further AS jump", "coalesce(marked, reached) AS reached")
+        nodes = store(jumped, "jumps")
     return nodes.where("reached").select(*place, "exit")
 
 

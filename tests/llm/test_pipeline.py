@@ -12,7 +12,8 @@ ITEM = "If Nora buys 14 pens and gives 5 of them to her brother, how many pens d
 
 
 def data_folder(spark, folder, rows):
-    documents(spark, rows).selectExpr("*", "long(length(text)) AS n_chars").write.parquet(f"{folder}/documents.parquet")
+    docs = documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
+    docs.write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([(1, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
