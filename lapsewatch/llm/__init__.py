@@ -4,9 +4,9 @@ Operators take DataFrames of documents (``doc_id``, ``text``) or pages (``page_i
 return their input keep all of its other columns, except where a result column of the same name replaces one.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# Tasks carry this package's code with them, so it does not have to be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import lapsewatch
+
+# Tasks carry the library code that they use, so it does not have to be installed on the executors.
+cloudpickle.register_pickle_by_value(lapsewatch)
