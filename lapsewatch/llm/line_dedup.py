@@ -14,6 +14,7 @@ from lapsewatch.llm.expressions import bind
 from lapsewatch.llm.frames import ROW, boxed, id_order, stored_meanwhile, unboxed
 from lapsewatch.llm.similarity import Threshold
 from lapsewatch.operators.joins import broadcast_if_small, join_matching_nulls
+from lapsewatch.operators.reshaping import union_all
 from lapsewatch.runtime import checkpoint
 
 PERCENT = 80
@@ -21,7 +22,8 @@ PERCENT = 80
 RARITY_BUCKETS = 1 << 20
 # So many lines with the same two rare words probably are a group of near copies.
 CROWD = 8
-HUBS_PER_CROWD = 3
+# Lines are compared with this many of a crowd first. That decides how much work is left, never the result.
+HUBS_PER_CROWD = 8
 # A word that occurs more often than this may be in too many prefixes for one task.
 FREQUENT = 10_000
 
@@ -150,8 +152,7 @@ def _later_similar(docs: DataFrame, lines: DataFrame, threshold: Threshold) -> D
     feasible, is_later = _may_match(threshold), F.col("a.place") > F.col("b.place")
     hubs = broadcast_if_small(checkpoint(_hub_entries(lines)))
     to_hubs = _entries(lines).alias("a").join(hubs.alias("b"), "token").where(feasible & is_later)
-    nearest = F.min_by("b.line", F.bit_count(F.col("a.bitmap").bitwiseXOR(F.col("b.bitmap")))).alias("b")
-    settled = checkpoint(_verified(docs, lines, to_hubs.groupBy(F.col("a.line").alias("a")).agg(nearest), threshold))
+    settled = checkpoint(_verified(docs, lines, _candidates(to_hubs), threshold))
 
     marked = lines.join(broadcast_if_small(settled.select("line", F.lit(True).alias("settled"))), "line", "left")
     entries = _entries(marked, "doc_id", "settled")
@@ -160,10 +161,14 @@ def _later_similar(docs: DataFrame, lines: DataFrame, threshold: Threshold) -> D
     on_frequent = threshold.meetings(frequent.where("settled IS NULL"), frequent).where(feasible & is_later)
     needless = F.expr("(a.settled AND a.doc_id > b.doc_id OR b.settled AND b.doc_id > a.doc_id) IS TRUE")
     on_rare = rare.alias("a").join(rare.alias("b"), "token").where(feasible & F.expr("a.line < b.line") & ~needless)
+    return settled.union(_verified(docs, lines, _candidates(on_rare, on_frequent), threshold)).select("place")
+
+
+def _candidates(*meetings: DataFrame) -> DataFrame:
+    """The distinct pairs of lines ``(a, b)`` whose entries met as often as their length demands."""
     pair = [F.least("a.line", "b.line"), F.greatest("a.line", "b.line"), _extra_meetings(F.least("a.size", "b.size"))]
-    met = on_rare.select(*pair).union(on_frequent.select(*pair)).toDF("a", "b", "extra")
-    pairs = met.groupBy("a", "b", "extra").count().where("count > extra")
-    return settled.union(_verified(docs, lines, pairs, threshold)).select("place")
+    met = union_all(entries.select(*pair).toDF("a", "b", "extra") for entries in meetings)
+    return met.groupBy("a", "b", "extra").count().where("count > extra").select("a", "b")
 
 
 def _entries(lines: DataFrame, *carried: str) -> DataFrame:
@@ -200,7 +205,7 @@ def _may_match(threshold: Threshold) -> Column:
 
 def _verified(docs: DataFrame, lines: DataFrame, pairs: DataFrame, threshold: Threshold) -> DataFrame:
     """The ``line`` and ``place`` of the later end of those ``pairs`` whose words are similar indeed."""
-    pairs = checkpoint(pairs.select("a", "b"))
+    pairs = checkpoint(pairs)
     ends = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("line")))
     wanted = lines.join(ends, "line", "left_semi").groupBy(*_DOCUMENT)
     wanted = checkpoint(wanted.agg(F.collect_list(F.struct("line", "number")).alias("wanted")))
