@@ -75,6 +75,6 @@ def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def lists_of(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+def lists_of(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """``values`` cut into consecutive lists of the given ``lengths``."""
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)

@@ -1,7 +1,7 @@
 """The word shingles of a corpus, reduced to those that texts share and ordered from rare to frequent.
 
 A shingle is a 56-bit hash. Its *rank* puts a logarithmic class of its frequency in the bits above, so that sorting
-ranks sorts shingles by rarity. Shingles travel to be counted in arrays, one for each text and range of hashes.
+ranks sorts shingles by rarity. Shingles travel to be counted packed by slice of texts and range of hashes.
 """
 
 from collections.abc import Iterator
@@ -61,7 +61,7 @@ def shared_shingles(
     buckets = first_pass.agg(total("size")).first()[0] // bucket_shingles + 1
 
     deal = partial(_deal, width=width, buckets=buckets, heavy=heavy)
-    postings = map_batches(texts, deal, "bucket int, text_key binary, shingles array<long>")
+    postings = map_batches(texts, deal, "bucket int, postings array<struct<text_key: binary, shingles: array<long>>>")
     grouped = postings.repartitionById(buckets, "bucket").groupBy("bucket")
     ranked = grouped.applyInArrow(lambda bucket: _rank(bucket, heavy.value), "text_key binary, rank long")
     shared = ranked.groupBy("text_key").agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
@@ -104,33 +104,32 @@ def _size_up(batch: pa.RecordBatch, width: int) -> Iterator[Columns]:
 
 
 def _deal(batch: pa.RecordBatch, width: int, buckets: int, heavy: Broadcast) -> Iterator[Columns]:
-    """A row for each text and bucket. Heavy shingles go to a bucket chosen by their text, which spreads them."""
+    """A row for each slice and bucket. Heavy shingles go to a bucket chosen by their text, which spreads them."""
     for part in slices(batch, "text"):
         keys = part.column("text_key")
         text, shingles = _shingle_sets(part.column("text"), width)
         homes = (hash_strings(keys) % np.uint64(buckets)).astype(np.int64)
         is_heavy = _look_up(shingles, *heavy.value.columns) > 0
-        cells = text * buckets + np.where(is_heavy, homes[text], shingles // ((1 << _HASH_BITS) // buckets + 1))
-        order = np.argsort(cells, kind="stable")
-        starts = _run_starts(cells[order])
-        rows, bucket = np.divmod(cells[order[starts]], buckets)
-        yield {
-            "bucket": bucket.astype(np.int32),
-            "text_key": keys.take(rows),
-            "shingles": lists_of(shingles[order], np.diff(starts, append=len(order))),
-        }
+        bucket = np.where(is_heavy, homes[text], shingles // ((1 << _HASH_BITS) // buckets + 1)).astype(np.int32)
+        order = np.argsort(bucket, kind="stable")
+        bucket, text, shingles = bucket[order], text[order], shingles[order]
+        starts = _run_starts(bucket, text)
+        lists = lists_of(shingles, np.diff(starts, append=len(shingles)))
+        postings = pa.StructArray.from_arrays([keys.take(text[starts]), lists], ["text_key", "shingles"])
+        firsts = _run_starts(bucket[starts])
+        yield {"bucket": bucket[starts[firsts]], "postings": lists_of(postings, np.diff(firsts, append=len(starts)))}
 
 
 def _rank(bucket: pa.Table, heavy: pa.Table) -> pa.Table:
     """A row for each text and each of its shingles in this bucket that another text has too."""
-    lists = bucket.column("shingles").combine_chunks()
+    keys, lists = bucket.column("postings").combine_chunks().flatten().flatten()
     shingles = lists.flatten().to_numpy()
     ordered = np.sort(shingles)
     recurring, repeats = np.unique(ordered[1:][ordered[1:] == ordered[:-1]], return_counts=True)
     frequency = np.maximum(_look_up(shingles, recurring, repeats + 1), _look_up(shingles, *heavy.columns))
     shared = np.flatnonzero(frequency)
     classes = (_CLASSES_PER_DOUBLING * np.log2(frequency[shared])).astype(np.int64)
-    owners = bucket.column("text_key").take(np.searchsorted(np.cumsum(lists.value_lengths()), shared, "right"))
+    owners = keys.take(np.searchsorted(np.cumsum(lists.value_lengths()), shared, "right"))
     return pa.table({"text_key": owners, "rank": classes << _HASH_BITS | shingles[shared]})
 
 
