@@ -152,13 +152,17 @@ def _later_similar(docs: DataFrame, lines: DataFrame, threshold: Threshold) -> D
     feasible, is_later = _may_match(threshold), F.col("a.place") > F.col("b.place")
     hubs = broadcast_if_small(checkpoint(_hub_entries(lines)))
     to_hubs = _entries(lines).alias("a").join(hubs.alias("b"), "token").where(feasible & is_later)
-    settled = checkpoint(_verified(docs, lines, _candidates(to_hubs), threshold))
-
-    marked = lines.join(broadcast_if_small(settled.select("line", F.lit(True).alias("settled"))), "line", "left")
-    entries = _entries(marked, "doc_id", "settled")
+    tried = _candidates(to_hubs)
+    settled = checkpoint(_verified(docs, lines, tried, threshold))
+
+    marks = _ends(tried).withColumn("settled", F.lit(False)).union(settled.select("line", F.lit(True)))
+    marks = checkpoint(marks.groupBy("line").agg(F.max("settled").alias("settled")))
+    entries = _entries(lines.join(broadcast_if_small(marks), "line", "left"), "doc_id", "settled")
+    # Only lines near a hub have so many partners that their previous token is worth shuffling.
+    entries = entries.withColumn("previous", F.when(F.col("settled").isNotNull(), F.col("previous")))
     is_frequent = F.col("token") >= int(_CLASSES_PER_DOUBLING * math.log2(FREQUENT)) << _HASH_BITS
     rare, frequent = entries.where(~is_frequent), checkpoint(entries.where(is_frequent))
-    on_frequent = threshold.meetings(frequent.where("settled IS NULL"), frequent).where(feasible & is_later)
+    on_frequent = threshold.meetings(frequent.where("settled IS NOT TRUE"), frequent).where(feasible & is_later)
     needless = F.expr("(a.settled AND a.doc_id > b.doc_id OR b.settled AND b.doc_id > a.doc_id) IS TRUE")
     on_rare = rare.alias("a").join(rare.alias("b"), "token").where(feasible & F.expr("a.line < b.line") & ~needless)
     return settled.union(_verified(docs, lines, _candidates(on_rare, on_frequent), threshold)).select("place")
@@ -168,13 +172,18 @@ def _candidates(*meetings: DataFrame) -> DataFrame:
     """The distinct pairs of lines ``(a, b)`` whose entries met as often as their length demands."""
     pair = [F.least("a.line", "b.line"), F.greatest("a.line", "b.line"), _extra_meetings(F.least("a.size", "b.size"))]
     met = union_all(entries.select(*pair).toDF("a", "b", "extra") for entries in meetings)
-    return met.groupBy("a", "b", "extra").count().where("count > extra").select("a", "b")
+    return checkpoint(met.groupBy("a", "b", "extra").count().where("count > extra").select("a", "b"))
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("line"))
 
 
 def _entries(lines: DataFrame, *carried: str) -> DataFrame:
     size, prefix = F.col("size"), F.posexplode("prefix").alias("at", "token")
-    exploded = lines.select("line", _place(), size, "bitmap", "fine", *carried, prefix)
-    return exploded.withColumn("rest", size - F.col("at") + _extra_meetings(size)).drop("at")
+    exploded = lines.select("line", _place(), size, "bitmap", "fine", *carried, "prefix", prefix)
+    position = {"rest": size - F.col("at") + _extra_meetings(size), "previous": F.get("prefix", F.col("at") - 1)}
+    return exploded.withColumns(position).drop("at", "prefix")
 
 
 def _hub_entries(lines: DataFrame) -> DataFrame:
@@ -190,7 +199,10 @@ def _hub_entries(lines: DataFrame) -> DataFrame:
 
 
 def _may_match(threshold: Threshold) -> Column:
-    """The filters on two entries ``a`` and ``b``. Bitmaps differ in no more bits than their sets do in words."""
+    """The filters on two entries ``a`` and ``b``. Bitmaps differ in no more bits than their sets do in words.
+
+    Lines that have just met at the previous token need not meet again, unless their meetings are counted.
+    """
 
     def differing(a: Column, b: Column) -> Column:
         return F.bit_count(a.bitwiseXOR(b))
@@ -200,14 +212,13 @@ def _may_match(threshold: Threshold) -> Column:
         return (100 + threshold.percent) * differences <= (100 - threshold.percent) * sizes
 
     fine = F.coalesce(sum(differing(F.col("a.fine")[n], F.col("b.fine")[n]) for n in range(4)), F.lit(0))
-    return allows(differing(F.col("a.bitmap"), F.col("b.bitmap"))) & threshold.may_link() & allows(fine)
+    is_new = F.expr("(a.previous = b.previous) IS NOT TRUE") | (_extra_meetings(F.least("a.size", "b.size")) > 0)
+    return allows(differing(F.col("a.bitmap"), F.col("b.bitmap"))) & threshold.may_link() & allows(fine) & is_new
 
 
 def _verified(docs: DataFrame, lines: DataFrame, pairs: DataFrame, threshold: Threshold) -> DataFrame:
     """The ``line`` and ``place`` of the later end of those ``pairs`` whose words are similar indeed."""
-    pairs = checkpoint(pairs)
-    ends = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("line")))
-    wanted = lines.join(ends, "line", "left_semi").groupBy(*_DOCUMENT)
+    wanted = lines.join(broadcast_if_small(_ends(pairs)), "line", "left_semi").groupBy(*_DOCUMENT)
     wanted = checkpoint(wanted.agg(F.collect_list(F.struct("line", "number")).alias("wanted")))
 
     def with_text(each: Column) -> Column:
