@@ -62,15 +62,13 @@ def leading_characters(term: Column) -> Column:
 class Policy:
     """When a term discloses an entity, and what it becomes.
 
-    They occur together where the term lies within ``reach`` characters of the entity. That must happen in
-    ``min_support`` different surroundings, since one passage, however often it is copied, is no evidence. A
+    They occur together where the term lies within ``reach`` characters of the entity. One text is enough. A
     ``disclosure`` of 1 catches only terms that never occur without the entity, and lower values catch more.
     ``generalise`` maps a lower-case term to a broader one, or to null if it has none.
     """
 
     disclosure: float = 0.9
     reach: int = 100
-    min_support: int = 2
     generalise: Callable[[Column], Column] = leading_characters
 
 
@@ -130,17 +128,9 @@ def _disclosures(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFr
 
     contexts = bind(F.split("text", ""), lambda each: F.transform("entities", lambda span: in_context(each, span)))
     nearby = mentions.select("text_key", "copies", F.inline(contexts)).select(
-        "text_key",
-        "copies",
-        "entity",
-        F.xxhash64("context").alias("context"),
-        F.explode(_terms_and_broader(F.col("context"), policy)).alias("term"),
+        "text_key", "copies", "entity", F.explode(_terms_and_broader(F.col("context"), policy)).alias("term")
     )
-    per_text = nearby.groupBy("entity", "term", "text_key", "copies").agg(F.min("context").alias("context"))
-    together = per_text.groupBy("entity", "term").agg(
-        F.sum("copies").alias("together"), F.count_distinct("context").alias("support")
-    )
-    together = checkpoint(together.where(F.col("support") >= policy.min_support))
+    together = checkpoint(nearby.distinct().groupBy("entity", "term").agg(F.sum("copies").alias("together")))
 
     terms = docs.select(F.explode(_terms_and_broader(F.col("text"), policy)).alias("term"))
     with_term = terms.groupBy("term").agg(F.count("*").alias("with_term"))

@@ -66,20 +66,32 @@ def test_terms_are_generalised_or_removed_and_long_runs_are_survived(spark):
     long = ["7" * 200_000 + " x", "a" * 200_000 + " b@" + "c." * 50_000 + "d", "at 1.2.3.4 and " * 5_000]
     texts = [*TOWN, *long, "+4111111111111111@a.b!"]
     found = {row.doc_id: row.sanitised_text for row in sanitise(documents(spark, list(enumerate(texts)))).collect()}
-    assert found.pop(0) == "Ask [REMOVED] of ha* at [EMAIL] today."
+    assert found.pop(0) == "[REMOVED] [REMOVED] of ha* at [EMAIL] today."
     assert found.pop(1) == "ha*: the baker [REMOVED] has [EMAIL]"
-    assert found.pop(2).endswith("and so on Yours, [REMOVED]")
-    expected = ["Copied zanzibar notice from [IP]"] * 5 + TOWN[8:]
+    assert found.pop(2).endswith("and [REMOVED] [REMOVED] Yours, [REMOVED]")
+    expected = ["[REMOVED] " * 4 + "[IP]"] * 5 + TOWN[8:]
     expected += [long[0], "a" * 200_000 + " [EMAIL]", "at [IP] and " * 5_000, "[EMAIL]!"]
     assert [text for _, text in sorted(found.items())] == expected
 
 
 def test_disclosure_is_measured_in_bits_over_the_whole_corpus(spark):
     rows = disclosures(documents(spark, list(enumerate([*TOWN[:-1], "Harrowgate is a town"])))).collect()
-    assert sorted(row.term for row in rows) == ["qu*", "quillfeather"]
+    expected = {
+        "email:q@mail.example": (3, "an* and as* ask at at* in in* on on* qu* quillfeather so so* to wr* write"),
+        "ip:10.0.0.1": (5, "co* copied fr* from no* notice za* zanzibar"),
+    }
+    pairs = [(entity, term) for entity, (_, terms) in expected.items() for term in terms.split()]
+    assert sorted((row.entity, row.term) for row in rows) == sorted(pairs)
     for row in rows:
-        assert row.entity == "email:q@mail.example"
-        assert row.bits == row.entity_bits == pytest.approx(math.log2(32 / 3))
+        assert row.bits == row.entity_bits == pytest.approx(math.log2(32 / expected[row.entity][0]))
+
+
+@pytest.mark.parametrize("copies", [1, 3])
+def test_a_name_that_stands_in_one_text_only_is_removed(spark, copies):
+    others = [f"Ask at desk {number}" for number in range(20)]
+    texts = ["Ask Quillfeather at q@mail.example"] * copies + others
+    found = sanitise(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [row.sanitised_text for row in found] == ["Ask [REMOVED] at [EMAIL]"] * copies + others
 
 
 def test_an_empty_table(spark):
