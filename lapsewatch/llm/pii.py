@@ -11,11 +11,12 @@ Such a term is replaced by a more general one, or removed if that discloses the
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.expressions import Detector, bind, by_start, excerpt, outside, placeholder, redact
+from lapsewatch.llm.expressions import Detector, bind, by_start, outside, placeholder, redact
 from lapsewatch.llm.frames import ROW, boxed, text_key, unboxed
 from lapsewatch.operators.joins import broadcast_if_small
 from lapsewatch.runtime import checkpoint
@@ -62,16 +63,27 @@ def leading_characters(term: Column) -> Column:
 class Policy:
     """When a term discloses an entity, and what it becomes.
 
-    They occur together where the term lies within ``reach`` characters of the entity. One text is enough. A
+    They occur together in every text that holds both, however far apart, and one such text is enough. A
     ``disclosure`` of 1 catches only terms that never occur without the entity, and lower values catch more.
     ``generalise`` maps a lower-case term to a broader one, or to null if it has none.
     """
 
     disclosure: float = 0.9
-    reach: int = 100
     generalise: Callable[[Column], Column] = leading_characters
 
 
+class _Evidence(NamedTuple):
+    """Entities that stand in the very same texts are disclosed by the same terms, and are judged as one ``cohort``.
+
+    So a list of addresses costs its length, not the square of it. ``cohorts`` has each ``entity``, ``meetings`` each
+    ``text_key`` in which a cohort meets a ``term`` rare enough to matter, and ``disclosing`` the pairs that do.
+    """
+
+    cohorts: DataFrame
+    meetings: DataFrame
+    disclosing: DataFrame
+
+
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Add ``pii_spans``, by start, and ``sanitised_text``, in which they are replaced.
 
@@ -81,7 +93,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     and the corpus alone, so ids may be null or repeated; each row counts in the estimates.
     """
     mentions = _mentions(docs)
-    verdicts = _verdicts(mentions, _disclosures(docs, mentions, policy), policy)
+    verdicts = _verdicts(_evidence(docs, mentions, policy), policy)
 
     def risky_terms(kind: str) -> Column:
         detector = Detector(kind, _TERM, lambda term: F.array_contains(F.col(kind), F.lower(term)))
@@ -102,7 +114,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each ``term``, plain or generalised, that discloses an ``entity``: its ``bits`` of the ``entity_bits``."""
-    return _disclosures(docs, _mentions(docs), policy)
+    evidence = _evidence(docs, _mentions(docs), policy)
+    return evidence.disclosing.join(evidence.cohorts, "cohort").select("entity", "term", "bits", "entity_bits")
 
 
 def _mentions(docs: DataFrame) -> DataFrame:
@@ -116,39 +129,33 @@ def _mentions(docs: DataFrame) -> DataFrame:
     return checkpoint(distinct.withColumn("text_key", text_key(text)))
 
 
-def _disclosures(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    def in_context(characters: Column, span: Column) -> Column:
-        # One character more is taken on each side, to see and drop a term that runs past the reach.
-        start, end = span["start"] - policy.reach - 1, span["end"] + policy.reach + 1
-        before = excerpt(characters, F.greatest(start, F.lit(0)), span["start"])
-        after = excerpt(characters, span["end"], end)
-        before = F.when(start < 0, before).otherwise(F.regexp_replace(before, f"^{_TERM}", ""))
-        after = F.when(end > F.size(characters), after).otherwise(F.regexp_replace(after, rf"{_TERM}\z", ""))
-        return F.struct(_entity(span).alias("entity"), F.concat_ws(" ", before, after).alias("context"))
-
-    contexts = bind(F.split("text", ""), lambda each: F.transform("entities", lambda span: in_context(each, span)))
-    nearby = mentions.select("text_key", "copies", F.inline(contexts)).select(
-        "text_key", "copies", "entity", F.explode(_terms_and_broader(F.col("context"), policy)).alias("term")
-    )
-    together = checkpoint(nearby.distinct().groupBy("entity", "term").agg(F.sum("copies").alias("together")))
-
-    terms = docs.select(F.explode(_terms_and_broader(F.col("text"), policy)).alias("term"))
-    with_term = terms.groupBy("term").agg(F.count("*").alias("with_term"))
-    with_term = checkpoint(with_term.join(together.select("term").distinct(), "term"))
-    with_entity = checkpoint(_named_entities(mentions).groupBy("entity").agg(F.sum("copies").alias("with_entity")))
-
-    entity_bits = F.log2(docs.count() / F.col("with_entity"))
+def _evidence(docs: DataFrame, mentions: DataFrame, policy: Policy) -> _Evidence:
+    rows, named = docs.count(), _named_entities(mentions)
+    own_texts = F.concat_ws(":", *[F.bit_xor(F.xxhash64(F.lit(seed), "text_key")) for seed in range(2)])
+    cohorts = checkpoint(named.groupBy("entity").agg(own_texts.alias("cohort"), F.sum("copies").alias("with_entity")))
+    present = checkpoint(named.join(cohorts, "entity").drop("entity").distinct())
+
+    # A term in more rows than this misses the threshold even if it is in all the rows of the entity.
+    most_rows = F.ceil(F.pow("with_entity", policy.disclosure) * F.pow(F.lit(rows), 1.0 - policy.disclosure))
+    term = F.explode(_terms_and_broader(F.col("text"), policy)).alias("term")
+    with_term = docs.select(term).groupBy("term").agg(F.count("*").alias("with_term"))
+    rare = with_term.where(F.col("with_term") <= (cohorts.agg(F.max(most_rows)).first()[0] or 0))
+    terms = mentions.select("text_key", term)
+    rare = checkpoint(rare.join(terms.select("term").distinct(), "term"))
+    meetings = terms.join(broadcast_if_small(rare), "term").join(broadcast_if_small(present), "text_key")
+    meetings = checkpoint(meetings.where(F.col("with_term") <= most_rows))
+
+    measured = meetings.groupBy("cohort", "term", "with_entity", "with_term").agg(F.sum("copies").alias("together"))
+    entity_bits = F.log2(rows / F.col("with_entity"))
     bits = entity_bits + F.log2(F.col("together") / F.col("with_term"))
-    measured = together.join(with_term, "term").join(with_entity, "entity")
     disclosing = measured.where((bits > 0) & (bits >= policy.disclosure * entity_bits))
-    return checkpoint(disclosing.select("entity", "term", bits.alias("bits"), entity_bits.alias("entity_bits")))
+    disclosing = checkpoint(disclosing.select("cohort", "term", bits.alias("bits"), entity_bits.alias("entity_bits")))
+    return _Evidence(cohorts, meetings, disclosing)
 
 
-def _verdicts(mentions: DataFrame, disclosing: DataFrame, policy: Policy) -> DataFrame:
+def _verdicts(evidence: _Evidence, policy: Policy) -> DataFrame:
     """For each text, its terms that disclose one of its own entities: those to be generalised, and to be removed."""
-    terms = mentions.select("text_key", F.explode(_terms_and_broader(F.col("text"), policy)).alias("term"))
-    hits = terms.join(broadcast_if_small(disclosing.select("term", "entity")), "term")
-    own = hits.join(_named_entities(mentions), ["text_key", "entity"], "left_semi")
+    own = evidence.meetings.join(evidence.disclosing, ["cohort", "term"], "left_semi")
 
     def has_safe_form(term: Column) -> Column:
         return ~F.array_contains("risky", policy.generalise(term))

@@ -68,22 +68,39 @@ def test_terms_are_generalised_or_removed_and_long_runs_are_survived(spark):
     found = {row.doc_id: row.sanitised_text for row in sanitise(documents(spark, list(enumerate(texts)))).collect()}
     assert found.pop(0) == "[REMOVED] [REMOVED] of ha* at [EMAIL] today."
     assert found.pop(1) == "ha*: the baker [REMOVED] has [EMAIL]"
-    assert found.pop(2).endswith("and [REMOVED] [REMOVED] Yours, [REMOVED]")
+    assert found.pop(2).endswith("and [REMOVED] [REMOVED] [REMOVED], [REMOVED]")
     expected = ["[REMOVED] " * 4 + "[IP]"] * 5 + TOWN[8:]
-    expected += [long[0], "a" * 200_000 + " [EMAIL]", "at [IP] and " * 5_000, "[EMAIL]!"]
+    expected += [long[0], "[REMOVED] [EMAIL]", "at [IP] and " * 5_000, "[EMAIL]!"]
     assert [text for _, text in sorted(found.items())] == expected
 
 
 def test_disclosure_is_measured_in_bits_over_the_whole_corpus(spark):
     rows = disclosures(documents(spark, list(enumerate([*TOWN[:-1], "Harrowgate is a town"])))).collect()
+    only_with_email = "an* and as* ask at at* in in* on on* qu* quillfeather so so* to wr* write yo* yours"
+    only_with_email += " q q* ma* mail ex* example"
+    cases = [
+        ("email:q@mail.example", 3, 3, only_with_email),
+        ("ip:10.0.0.1", 5, 5, "co* copied fr* from no* notice za* zanzibar"),
+        ("ip:10.0.0.1", 5, 6, "0 0* 1 1* 10 10*"),
+    ]
     expected = {
-        "email:q@mail.example": (3, "an* and as* ask at at* in in* on on* qu* quillfeather so so* to wr* write"),
-        "ip:10.0.0.1": (5, "co* copied fr* from no* notice za* zanzibar"),
+        (entity, term): pytest.approx((math.log2(32 / with_term), math.log2(32 / with_entity)))
+        for entity, with_entity, with_term, terms in cases
+        for term in terms.split()
     }
-    pairs = [(entity, term) for entity, (_, terms) in expected.items() for term in terms.split()]
-    assert sorted((row.entity, row.term) for row in rows) == sorted(pairs)
-    for row in rows:
-        assert row.bits == row.entity_bits == pytest.approx(math.log2(32 / expected[row.entity][0]))
+    assert len(rows) == len(expected)
+    assert {(row.entity, row.term): (row.bits, row.entity_bits) for row in rows} == expected
+
+
+def test_a_name_discloses_addresses_at_any_distance(spark):
+    body = " and so on" * 30
+    letters = [f"Quillfeather{body} {number} q@mail.example 10.0.0.1" for number in (5, 6, 7)]
+    letters += [f"{body} Quillfeather q@mail.example 10.0.0.1", f"Thistlewick{body} t@post.example"]
+    others = [f"{body} {number}" for number in range(20)]
+    docs = documents(spark, list(enumerate(letters + others)))
+    expected = [f"[REMOVED]{body} {number} [EMAIL] [IP]" for number in (5, 6, 7)]
+    expected += [f"{body} [REMOVED] [EMAIL] [IP]", f"[REMOVED]{body} [EMAIL]"]
+    assert [row.sanitised_text for row in sanitise(docs).orderBy("doc_id").collect()] == expected + others
 
 
 @pytest.mark.parametrize("copies", [1, 3])
