@@ -3,6 +3,9 @@
 After Ugander and Backstrom (2013): each linked document asks for the shard that holds most of its neighbours, and
 quotas admit the requests of greatest gain, as far as the target has room or others make way. Documents without
 links cut no edge wherever they go, so they wait, and fill the shards up at the end.
+
+The tips of a star only ever ask for the shard of their hub, so nothing would gather those that it cannot hold.
+Where that would happen, the stars are packed into the shards before propagation begins.
 """
 
 from collections import Counter, deque
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.numeric import total
 from lapsewatch.llm.expressions import lookup_table
 from lapsewatch.llm.frames import boxed, store, unboxed
+from lapsewatch.operators.joins import broadcast_if_small
 from lapsewatch.operators.ordering import number_rows
 from lapsewatch.operators.reshaping import named
 from lapsewatch.runtime import checkpoint
@@ -55,7 +59,7 @@ def assign_shards(items: DataFrame, links: DataFrame, shards: int, max_passes: i
     seated = number_rows(rows, [F.xxhash64("doc_id"), "doc_id"], "seat", start=0, has_copies=True)
 
     edges, placed = _graph(seated, links)
-    placed = _propagate(edges, placed.withColumn("shard", (F.col("seat") % shards).cast("int")), capacity, max_passes)
+    placed = _propagate(edges, _first_placement(store(placed, "linked"), capacity), capacity, max_passes)
 
     load = Counter(dict(placed.groupBy("shard").count().collect()))
     numbered = seated.join(placed.select("seat", "shard"), "seat", "left")
@@ -70,10 +74,11 @@ def assign_shards(items: DataFrame, links: DataFrame, shards: int, max_passes: i
 
 
 def _graph(seated: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The edges in both directions, and the linked documents with their ``seat`` and ``side``.
+    """The edges in both directions, and the linked documents with their ``seat``, ``side`` and ``hub``.
 
     Neighbours that move at once can trade places for ever, so only one side moves in a pass. One side holds the
     documents that are outranked, by degree, by most of their neighbours; it parts the tips of a star from its hub.
+    ``hub`` is the seat of a tip's only neighbour, and for any other document its own.
     """
     ends = F.explode(F.array(F.array("doc_id", "other_id"), F.array("other_id", "doc_id"))).alias("ends")
     edges = links.where("doc_id != other_id").select(ends).selectExpr("ends[0] AS doc_id", "ends[1] AS other_id")
@@ -83,7 +88,45 @@ def _graph(seated: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
     others = nodes.selectExpr("doc_id AS other_id", "struct(count, seat) AS other")
     outranked = F.col("other") > F.struct("count", "seat")
     known = edges.join(others, "other_id").join(nodes, "doc_id")
-    return edges, known.groupBy("doc_id", "seat").agg((2 * F.count_if(outranked) > F.count("*")).alias("side"))
+    side = 2 * F.count_if(outranked) > F.count("*")
+    hub = F.when(side & (F.count("*") == 1), F.max("other.seat")).otherwise(F.col("seat"))
+    return edges, known.groupBy("doc_id", "seat").agg(side.alias("side"), hub.alias("hub"))
+
+
+def _first_placement(linked: DataFrame, capacity: Sequence[int]) -> DataFrame:
+    """Give each document a ``shard``: by its seat if every star then fits in its hub's shard, else by packing."""
+    shards, own = len(capacity), ["doc_id", "seat", "side"]
+    if all(docs <= capacity[shard] for shard, docs in linked.groupBy(F.col("hub") % shards).count().collect()):
+        return linked.select(*own, (F.col("seat") % shards).cast("int").alias("shard"))
+
+    stars = store(linked.groupBy("hub").agg(F.count("*").alias("size")), "stars")
+    runs = _packing(dict(stars.groupBy("size").count().collect()), capacity)
+    columns = F.arrays_zip(*(lookup_table(column, "long") for column in zip(*runs, strict=True)))
+    runs = linked.sparkSession.range(1).select(F.inline(columns)).toDF("size", "start", "end", "shard")
+    queued = number_rows(store(linked.join(stars, "hub"), "stars"), ["hub", "side", "seat"], "turn", by=["size"])
+    packed = queued.join(broadcast_if_small(runs), "size").where("start < turn AND turn <= end")
+    return packed.select(*own, F.col("shard").cast("int"))
+
+
+def _packing(stars: Mapping[int, int], capacity: Sequence[int]) -> list[tuple[int, int, int, int]]:
+    """Given the number of ``stars`` of each size, cut the queue of each size into runs ``(size, start, end, shard)``.
+
+    The largest go first, each into the fullest shard that holds it whole. One that fits nowhere fills the emptiest
+    shards until its rest does.
+    """
+    room, runs = dict(enumerate(capacity)), []
+    for size, number in sorted(stars.items(), reverse=True):
+        start = 0
+        while start < size * number:
+            needed = size - start % size
+            fitting = [shard for shard in room if room[shard] >= needed]
+            shard = min(fitting, key=room.get) if fitting else max(room, key=room.get)
+            whole_stars = room[shard] // size if needed == size else 0
+            end = min(start + (whole_stars * size or min(needed, room[shard])), size * number)
+            runs.append((size, start, end, shard))
+            room[shard] -= end - start
+            start = end
+    return runs
 
 
 def _propagate(edges: DataFrame, placed: DataFrame, capacity: Sequence[int], max_passes: int) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from lapsewatch.llm import queries
 from lapsewatch.llm.sharding import assign_shards, links_within
 from lapsewatch.schema import InputError
-from tests.llm.corpus import assert_clashes_kept, assert_runs_in_the_jvm, with_clashes
+from tests.llm.corpus import assert_clashes_kept, assert_runs_in_the_jvm, documents, with_clashes
 
 LINKS = "doc_id long, other_id long"
 
@@ -56,6 +56,19 @@ def test_no_shards_are_refused(spark):
         assign_shards(spark.range(1).toDF("doc_id"), spark.createDataFrame([], LINKS), 0)
 
 
+def test_groups_of_any_size_take_no_more_shards_than_they_need(spark, tmp_path):
+    sizes = [400, 70, 30, 25, 20, 20, *[9] * 10, *[2] * 50, *[1] * 445]
+    texts = [str(group) for group, size in enumerate(sizes) for _ in range(size)]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.balanced_shards(spark, str(tmp_path)).collect()
+    assert sorted(row.doc_id for row in rows) == list(range(1_200))
+    assert_even_and_gapless(rows, 40)
+    homes = [set() for _ in sizes]
+    for row in rows:
+        homes[int(texts[row.doc_id])].add(row.shard)
+    assert list(map(len, homes)) == [14, 3, *[1] * (len(sizes) - 2)]
+
+
 def test_the_job_keeps_equal_texts_together(spark, medium_dir, tmp_path):
     docs = queries.load(spark, medium_dir, "documents").select("doc_id", "text")
     docs = docs.union(spark.createDataFrame([(-1, None), (-2, ""), (-3, "é" * 1_000_000)], docs.schema))
