@@ -116,14 +116,14 @@ def _templates(texts: DataFrame, matching: Matching) -> DataFrame:
 def _windows(templates: DataFrame, widths: Sequence[int]) -> DataFrame:
     """A row for each window: where it is ``at``, its ``width`` and its ``key``.
 
-    A window that is mostly slots would match any list of names or numbers, so its key is that of its exact tokens.
+    A window of nothing but slots would match any list of names or numbers, so its key is that of its exact tokens.
     """
     at = F.col("at")
 
     def window(width: int) -> Column:
         codes, tokens = ([F.get(name, at + step) for step in range(width)] for name in ("template", "tokens"))
         slots = sum((code < 0).cast("int") for code in codes)
-        key = F.when(2 * slots <= width, F.xxhash64(*codes)).when(slots.isNotNull(), F.xxhash64(*tokens))
+        key = F.when(slots < width, F.xxhash64(*codes)).when(slots.isNotNull(), F.xxhash64(*tokens))
         return F.struct(F.lit(width).alias("width"), key.alias("key"))
 
     places = templates.withColumn("at", F.explode(F.sequence(F.lit(0), F.greatest(F.size("tokens") - 1, F.lit(0)))))

@@ -45,6 +45,21 @@ def test_copies_and_consistent_variants_are_found_and_nothing_else(spark, like_a
         assert_clashes_kept(row, "key")
 
 
+def test_variants_of_items_that_are_mostly_slots_are_found(spark):
+    items = benchmark(spark, [(1, "What is 15% of $240?"), (2, "Add 7, 7, 8, 9")])
+    expected = {
+        "What is 15% of $240?": [(1, 7, False)],
+        "Quiz: What is 20% of $310? Explain.": [(1, 7, True)],
+        "What is 20% off $310?": [],
+        "now add 1, 1, 2, 3": [(2, 5, True)],
+        "now add 1, 2, 3, 4": [],
+        "5 1 1 2 3": [],
+    }
+    rows = with_contamination(documents(spark, list(enumerate(expected))), items).collect()
+    found = {row.text: [(one.item_id, one.matched_tokens, one.reparameterised) for one in row.leaks] for row in rows}
+    assert found == expected
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     docs = documents(spark, [*ODD_ROWS, (1, ORIGINAL)])
     assert drop_contaminated(docs, benchmark(spark, [])).count() == len(ODD_ROWS) + 1
