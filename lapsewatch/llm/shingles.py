@@ -126,7 +126,9 @@ def _rank(bucket: pa.Table, heavy: pa.Table) -> pa.Table:
     shingles = lists.flatten().to_numpy()
     ordered = np.sort(shingles)
     recurring, repeats = np.unique(ordered[1:][ordered[1:] == ordered[:-1]], return_counts=True)
-    frequency = np.maximum(_look_up(shingles, recurring, repeats + 1), _look_up(shingles, *heavy.columns))
+    # A heavy shingle is spread over the buckets, and only its broadcast count gives it the same rank in them all.
+    heavy_count = _look_up(shingles, *heavy.columns)
+    frequency = np.where(heavy_count > 0, heavy_count, _look_up(shingles, recurring, repeats + 1))
     shared = np.flatnonzero(frequency)
     classes = (_CLASSES_PER_DOUBLING * np.log2(frequency[shared])).astype(np.int64)
     owners = keys.take(np.searchsorted(np.cumsum(lists.value_lengths()), shared, "right"))

@@ -85,6 +85,15 @@ def test_heavy_shingles_and_many_buckets_lose_no_shared_shingle(spark, texts):
     assert found[min(found)] == 2 and found[max(found)] > 25
 
 
+def test_an_undercounted_heavy_shingle_has_one_rank_in_all_buckets(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    # Only the first batch holds the shingle twice, so it is known to be in 2 of its 7 texts.
+    rows = [(b"%d" % n, f"a b c d e w{n}" if n < 2 or n % 2 else f"w{n}") for n in range(12)]
+    texts = spark.createDataFrame(rows, "text_key binary, text string").coalesce(1)
+    shared = shared_shingles(texts, 5, bucket_shingles=10, heavy_texts=2).shared.collect()
+    assert list(Counter(rank for row in shared for rank in row.ranks).values()) == [7]
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [*ODD_ROWS, (1, "A text that has lost its id along the way here"), (9004, "ONE id stands for this text")]
     kept = drop_near_duplicates(with_clashes(documents(spark, rows), "text_key", "is_first")).collect()
