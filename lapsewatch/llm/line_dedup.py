@@ -75,21 +75,23 @@ def _place() -> Column:
 
 
 def _rarity_classes(docs: DataFrame, buckets: int) -> Column:
-    """A constant array with the frequency class of each hash bucket, counted over all words of the corpus."""
+    """An array with the frequency class of each hash bucket, counted over all words of the corpus.
+
+    As a subquery it takes a byte per bucket. A literal would take an object each, and be spelled out in every plan.
+    """
     words = docs.select(F.explode(_words("text")).alias("word"))
     found = words.select(F.pmod(F.xxhash64("word"), F.lit(buckets)).alias("id"))
     counts = found.union(docs.sparkSession.range(buckets)).groupBy("id").count()
     packed = F.col("id") * 128 + F.least(F.floor(_CLASSES_PER_DOUBLING * F.log2("count")), F.lit(127))
-    classes = F.transform(F.sort_array(F.collect_list(packed)), lambda bucket: (bucket % 128).cast("string"))
-    return F.split(F.lit(counts.agg(F.array_join(classes, ",")).first()[0]), ",").cast("array<tinyint>")
+    classes = F.transform(F.sort_array(F.collect_list(packed)), lambda bucket: (bucket % 128).cast("tinyint"))
+    return counts.agg(classes.alias("by_bucket")).scalar()
 
 
 def _line_sets(docs: DataFrame, threshold: Threshold, rarity_buckets: int) -> DataFrame:
     """Each line with words: a ``line`` id, its place, and the ``size``, hash, bitmaps and ``prefix`` of its set."""
-    classes = _rarity_classes(docs, rarity_buckets)
 
     def token(word_hash: Column) -> Column:
-        rarity = F.coalesce(classes[F.pmod(word_hash, F.lit(rarity_buckets))].cast("long"), F.lit(0))
+        rarity = F.coalesce(F.col("classes")[F.pmod(word_hash, F.lit(rarity_buckets))].cast("long"), F.lit(0))
         return F.shiftleft(rarity, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _HASH_BITS))
 
     def bitmap(tokens: Column) -> Column:
@@ -104,7 +106,8 @@ def _line_sets(docs: DataFrame, threshold: Threshold, rarity_buckets: int) -> Da
     split = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     split = split.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("number", "words"))
     hashes = F.transform(_words("words"), lambda word: F.xxhash64(word))
-    sets = split.where(F.col("words").rlike(_WORD))
+    # A lambda cannot name a subquery. A column that is used only once is inlined, and not copied into each row.
+    sets = split.where(F.col("words").rlike(_WORD)).withColumn("classes", _rarity_classes(docs, rarity_buckets))
     sets = sets.withColumn("tokens", F.array_distinct(F.sort_array(F.transform(hashes, token))))
 
     size = F.size("tokens").cast("long")

@@ -6,7 +6,7 @@ import pytest
 
 from lapsewatch.llm import line_dedup, queries
 from lapsewatch.llm.line_dedup import remove_duplicate_lines
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 from tests.llm.corpus import ODD_ROWS, WORD, assert_clashes_kept, documents, edited, prose, similar, with_clashes
 
 
@@ -56,3 +56,10 @@ def test_odd_rows_ties_and_the_threshold_itself(spark):
 def test_the_job_equals_brute_force(spark, small_dir):
     rows = queries.load(spark, small_dir, "documents").select("doc_id", "text").collect()
     assert_same_rows(queries.deduplicated_lines(spark, small_dir).collect(), brute_force(rows))
+
+
+def test_word_frequencies_are_copied_neither_into_the_plan_nor_into_each_row(spark):
+    docs = documents(spark, [(1, "a b c d e\nb c d e f")])
+    plan = plan_of(line_dedup._line_sets(docs, line_dedup.Threshold(80), line_dedup.RARITY_BUCKETS))
+    assert len(plan) < 50_000
+    assert "classes#" not in plan
