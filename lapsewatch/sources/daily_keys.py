@@ -10,6 +10,8 @@ from lapsewatch.schema import USER
 from lapsewatch.sources import files
 
 _FULL, _ADDED = "full", "added"
+# A task writes a file for each day that it holds. Beyond so many days, a shuffle costs less than all the small files.
+_MAX_DAYS_PER_TASK = 64
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,10 @@ class DailyKeys:
             pairs = pairs.unionByName(self.read_before(batch, crowded))
         day = F.col("log_date").cast("string")
         piece = F.concat(F.lit(f"{batch:010d}-"), F.when(day.isin(crowded), _FULL).otherwise(_ADDED))
-        writer = pairs.withColumns({"day": day, "piece": piece}).hint("rebalance", "day").write.mode("overwrite")
+        placed = pairs.withColumns({"day": F.col("log_date"), "piece": piece})
+        if crowded or len(days) > _MAX_DAYS_PER_TASK:
+            placed = placed.hint("rebalance", "day")
+        writer = placed.write.mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").partitionBy("day", "piece").parquet(self.path)
 
     def _pieces(self, day: str, before: int) -> list[str]:

@@ -3,15 +3,17 @@
 Rows come weeks late and all of them count, so there is no watermark. State is bounded by users and days instead.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lapsewatch.functions.dates import compact_date
+from lapsewatch.functions.numeric import total
 from lapsewatch.operators import activity
 from lapsewatch.operators.cleaning import fill_missing
-from lapsewatch.operators.joins import attach, broadcast_if_small
+from lapsewatch.operators.joins import MAX_BROADCAST_BYTES, ROWS_PER_SALT, attach, broadcast_if_small, heavy_keys
 from lapsewatch.operators.reshaping import named, union_all
-from lapsewatch.runtime import checkpoint
+from lapsewatch.runtime import checkpoint, shuffle_tasks
 from lapsewatch.schema import LABEL, USER
 from lapsewatch.sources.batch_table import BatchTable
 from lapsewatch.sources.daily_keys import DailyKeys
@@ -20,6 +22,8 @@ from lapsewatch.streaming.inbox import Inbox
 _USER_DAY = ["log_date", USER]
 _SEGMENT_DAY = ("log_date", "segment")
 _DAILY_MEASURES = ("row_count", "user_count", "plays", "total_secs")
+# What a pair of day and user takes in a broadcast, beside the text of its key.
+_PAIR_BYTES = 32
 
 
 def _listeners(spark: SparkSession, out_dir: str) -> BatchTable:
@@ -58,36 +62,65 @@ def track_daily_activity(spark: SparkSession, inbox: Inbox, labels: DataFrame, o
 
     def store(logs: DataFrame, batch: int) -> None:
         seen, days = DailyKeys(spark, f"{out_dir}/seen"), _days(spark, out_dir)
-        visits = checkpoint(_visits(logs))
-        touched = [day for (day,) in visits.select(F.col("log_date").cast("string")).distinct().collect()]
-        visits = _mark_first_visits(visits, seen.read_before(batch, touched))
+        rows, sizes = _dated_rows(logs), _day_sizes(logs).collect()
+        touched, row_count = [size.day for size in sizes], sum(size.rows for size in sizes)
+
+        known, known_count = seen.read_before(batch, touched), 0
+        if known is not None and sum(size.bytes for size in sizes) <= MAX_BROADCAST_BYTES:
+            # For a batch of ordinary size, the stored pairs are cut down to its own before any is shuffled.
+            known = known.join(F.broadcast(rows.select(_USER_DAY)), _USER_DAY, "left_semi")
+        elif known is not None:
+            known_count = known.count()
+        if row_count > ROWS_PER_SALT:
+            rows = _with_hot_accounts_summed(rows, heavy_keys(logs, USER, ROWS_PER_SALT).select(USER))
+        visits = _visits(rows, known, shuffle_tasks(spark, row_count + known_count))
+        visits = checkpoint(attach(visits, labels.select(USER, LABEL)))
         seen.add(visits.where(F.col("user_count") == 1).select(_USER_DAY), batch, touched)
 
         segment = F.when(F.col(LABEL) == 1, "churn").when(F.col(LABEL) == 0, "no_churn").otherwise("unlabelled")
-        parts = [attach(visits, labels.select(USER, LABEL)).withColumn("segment", segment), days.read_before(batch)]
+        parts = [visits.withColumn("segment", segment), days.read_before(batch)]
         both = union_all(part.select(*_SEGMENT_DAY, *_DAILY_MEASURES) for part in parts if part is not None)
         days.write(both.groupBy(*_SEGMENT_DAY).agg(*[F.sum(name).alias(name) for name in _DAILY_MEASURES]), batch)
 
     return inbox.start(inbox.read(spark, "user_logs"), out_dir, store)
 
 
-def _visits(logs: DataFrame) -> DataFrame:
-    """One row per user and valid day."""
-    daily = activity.daily_totals(logs).dropna(subset=_USER_DAY)
-    return daily.select(*_USER_DAY, "row_count", "plays", F.col("secs").alias("total_secs"))
+def _dated_rows(logs: DataFrame) -> DataFrame:
+    """What each log row with a user and a valid day adds to that day."""
+    measures = {"row_count": F.lit(1), "plays": F.col("total_songs"), "total_secs": F.col("total_secs")}
+    return activity.clean_logs(logs).dropna(subset=_USER_DAY).select(*_USER_DAY, *named(measures))
 
 
-def _mark_first_visits(visits: DataFrame, seen: DataFrame | None) -> DataFrame:
-    """Add ``user_count``: 1 if the user is new to that day, else 0.
+def _day_sizes(logs: DataFrame) -> DataFrame:
+    """Each ``day`` of :func:`_dated_rows` as ISO text, with its ``rows`` and the ``bytes`` of their pairs."""
+    stated = logs.dropna(subset=USER).groupBy("log_date")
+    sizes = stated.agg(F.count("*").alias("rows"), F.sum(F.octet_length(USER) + _PAIR_BYTES).alias("bytes"))
+    return sizes.select(compact_date(F.col("log_date")).cast("string").alias("day"), "rows", "bytes").dropna()
 
-    The stored pairs are first cut down to those of this batch. For a batch of ordinary size that is a check against
-    a broadcast, so a day's stored pairs are not shuffled.
+
+def _sums() -> list[Column]:
+    return named({name: total(name) for name in ("row_count", "plays", "total_secs")})
+
+
+def _with_hot_accounts_summed(rows: DataFrame, hot: DataFrame) -> DataFrame:
+    """``rows`` with those of the ``hot`` accounts reduced to one per day, so that all can be dealt by user."""
+    if hot.isEmpty():
+        return rows
+    hot = broadcast_if_small(hot)
+    summed = rows.join(hot, USER, "left_semi").groupBy(*_USER_DAY).agg(*_sums())
+    return rows.join(hot, USER, "left_anti").unionByName(summed)
+
+
+def _visits(rows: DataFrame, known: DataFrame | None, tasks: int) -> DataFrame:
+    """One row per user and day of ``rows``, with ``user_count`` 0 if that pair is ``known``, and else 1.
+
+    One shuffle by user serves the sums, the comparison with the known pairs, and a join by user that follows.
     """
-    if seen is None:
-        return visits.withColumn("user_count", F.lit(1))
-    known = seen.join(broadcast_if_small(visits.select(_USER_DAY)), _USER_DAY, "left_semi")
-    marked = attach(visits, known.withColumn("user_count", F.lit(0)), on=_USER_DAY)
-    return checkpoint(fill_missing(marked, ["user_count"], 1))
+    rows = rows.withColumn("user_count", F.lit(1))
+    if known is not None:
+        rows = rows.unionByName(known.withColumn("user_count", F.lit(0)), allowMissingColumns=True)
+    pairs = rows.repartition(tasks, USER).groupBy(*_USER_DAY)
+    return pairs.agg(*_sums(), F.min("user_count").alias("user_count")).where(F.col("row_count") > 0)
 
 
 def daily_activity(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from lapsewatch import runtime
 from lapsewatch.feature_sets import USAGE_FEATURES
 from lapsewatch.operators import features
 from lapsewatch.operators.activity import clean_logs
@@ -120,6 +121,24 @@ def test_a_long_stream_reads_only_the_touched_days_from_a_few_folders(spark, tmp
     assert_same_rows(totals.collect(), [(31, 20, 15), *((day, 4, 3) for day in range(1, 6))])
 
 
+def test_a_large_batch_is_dealt_by_user_once_and_a_hot_account_counts_once(spark, configure, tmp_path, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    inbox, plans = Inbox(str(tmp_path / "inbox"), files_per_batch=1), []
+    for part, listeners in enumerate([["a", "b"], ["b", "c"]]):
+        rows = [(user, 20170301, 0, 0, 0, 0, 2, 1, 1.5) for user in [*listeners, *["hot"] * 30]]
+        samples.write_rows(Path(inbox.path, f"{part}.parquet"), rows, "user_logs")
+    monkeypatch.setattr(activity, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(activity, "ROWS_PER_SALT", 10)
+    monkeypatch.setattr(activity, "checkpoint", lambda rows: plans.append(plan_of(rows)) or runtime.checkpoint(rows))
+    labels = samples.frame(spark, [("hot", 1), ("b", 0)], "msno STRING, is_churn INT")
+    activity.track_daily_activity(spark, inbox, labels, str(tmp_path)).awaitTermination()
+
+    days = activity.daily_activity(spark, str(tmp_path)).drop("log_date").collect()
+    assert_same_rows(days, [("churn", 60, 1, 120, 90.0), ("no_churn", 2, 1, 4, 3.0), ("unlabelled", 2, 2, 4, 3.0)])
+    # The hot account's sums, the batch with the known pairs, and the labels.
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [3, 3]
+
+
 def test_payment_history(spark, awkward_dir, feed):
     labels = load_table(spark, awkward_dir, "churn_labels")
     out_dir = feed(
