@@ -11,7 +11,7 @@ from lapsewatch.functions.numeric import total
 from lapsewatch.operators import activity
 from lapsewatch.operators.joins import broadcast_if_small
 from lapsewatch.operators.reshaping import named
-from lapsewatch.runtime import checkpoint
+from lapsewatch.runtime import checkpoint, shuffle_tasks
 from lapsewatch.schema import USER, InputError
 from lapsewatch.sources.batch_table import BatchTable
 
@@ -33,10 +33,15 @@ class TrendStore:
         if batch and not self.deliveries().where(F.col("delivery") == delivery).isEmpty():
             return False
 
-        arrived = daily = checkpoint(activity.daily_totals(logs.where(F.col(USER).isNotNull())))
+        keyed = logs.where(F.col(USER).isNotNull())
+        rows = keyed.count()
+        tasks = shuffle_tasks(logs.sparkSession, rows)
+        arrived = checkpoint(activity.partial_daily_totals(keyed, tasks))
+        parts = [arrived]
         if batch:
-            touched = self._users.read_before(batch, broadcast_if_small(checkpoint(arrived.select(USER).distinct())))
-            daily = activity.merge_daily_totals(touched.select(USER, F.inline("days")), arrived)
+            stored, stored_rows = self._stored_days(batch, checkpoint(arrived.select(USER).distinct()))
+            parts, tasks = [stored, arrived], shuffle_tasks(logs.sparkSession, stored_rows + rows)
+        daily = activity.merge_daily_totals(*parts, tasks=tasks)
 
         # One entry per calendar day, however many rows the user has.
         days = F.collect_list(F.struct(*daily.drop(USER).columns)).alias("days")
@@ -56,6 +61,15 @@ class TrendStore:
         """The name and number of keyed rows of every merged delivery."""
         return self._ledger.read()
 
+    def _stored_days(self, batch: int, users: DataFrame) -> tuple[DataFrame, int]:
+        """The daily totals that ``users`` had before ``batch``, and the number of log rows behind them."""
+        keys = broadcast_if_small(users)
+        (rows,) = self._users.read_before(batch, keys).agg(total("row_count")).first()
+        if keys is users:
+            # Too many to broadcast. The stored rows follow them into as many tasks as their days call for.
+            keys = users.repartition(shuffle_tasks(users.sparkSession, rows), USER)
+        return self._users.read_before(batch, keys).select(USER, F.inline("days")), rows
+
     def _next_batch(self) -> int:
         last = self._ledger.last_batch()
         return 0 if last is None else last + 1

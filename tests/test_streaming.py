@@ -202,3 +202,16 @@ def test_deliveries_merge_in_any_order_and_survive_replays_and_stops(spark, awkw
     keyed_rows = logs.dropna(subset="msno").count()
     for table in (store.features(), store.deliveries()):
         assert table.agg(F.sum("row_count")).first()[0] == keyed_rows
+
+
+def test_a_merge_takes_more_tasks_for_more_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_TASK_ROWS", 10)
+    monkeypatch.setattr("lapsewatch.streaming.deliveries.broadcast_if_small", lambda users: users)
+    rows = [(f"user{number}", 20170301, 0, 0, 0, 0, 1, 1, 1.0) for number in range(55)]
+    logs, store = samples.frame(spark, rows, "user_logs"), TrendStore(spark, str(tmp_path))
+    with mock.patch.object(BatchTable, "write", autospec=True, side_effect=BatchTable.write) as write:
+        store.merge("first", logs)
+        store.merge("second", logs)
+    plans = [plan_of(call.args[1]) for call in write.call_args_list[::2]]
+    assert [re.search(r"Exchange hashpartitioning\(msno#\d+, (\d+)", plan)[1] for plan in plans] == ["6", "11"]
+    assert store.features().select("row_count", "secs_first_10d").collect() == [(2, 2.0)] * 55
