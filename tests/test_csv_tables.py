@@ -5,11 +5,12 @@ from datetime import date
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapsewatch.plans import features, ingestion
 from lapsewatch.schema import RAW_TABLES, InputError
-from lapsewatch.sources.csv_tables import read_csv, stage, write_csv
+from lapsewatch.sources.csv_tables import DIALECT, parse_lines, read_csv, stage, write_csv
 from lapsewatch.sources.tables import load_table, load_tables
 from tests import samples
 from tests.compare import assert_same_rows, csv_records
@@ -145,3 +146,12 @@ def test_all_missing_inputs_are_named_before_any_is_read(spark, tmp_path):
 def test_a_column_that_the_staged_table_lacks_is_named(spark, four_users_dir):
     with pytest.raises(InputError, match="lacks the columns: shoe_size"):
         ingestion.read_staged_table(spark, four_users_dir, columns=["msno", "shoe_size"])
+
+
+def test_lines_without_quotes_get_the_parsers_fields_without_the_parser(spark, monkeypatch):
+    texts = ["1,2,3", ",,", " x , ,\t", "#x,y\\,z", "é,😀,'q'", "\0x,y\0,\0", "null,NaN,\\N", "x,y,"]
+    lines, ddl = frame(spark, [(text,) for text in texts], "value STRING"), "a STRING, b STRING, c STRING"
+    options = {name: str(value) for name, value in DIALECT.items()}
+    parsed = lines.select(F.from_csv("value", ddl, options).alias("fields")).select("fields.*").collect()
+    monkeypatch.setattr(F, "from_csv", lambda *arguments: F.lit(None))
+    assert_same_rows(parse_lines(lines, ["a", "b", "c"], ["a", "b", "c"]).collect(), parsed)
