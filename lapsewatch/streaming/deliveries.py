@@ -7,15 +7,21 @@ or last day and with it both windows, so the features of the users it touches ar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch import runtime
 from lapsewatch.functions.numeric import total
 from lapsewatch.operators import activity
 from lapsewatch.operators.joins import broadcast_if_small
 from lapsewatch.operators.reshaping import named
-from lapsewatch.runtime import checkpoint, shuffle_tasks
+from lapsewatch.runtime import checkpoint
 from lapsewatch.schema import USER, InputError
 from lapsewatch.sources.batch_table import BatchTable
 
 
+def _tasks_for(spark: SparkSession, rows: int) -> int | None:
+    """The tasks of a shuffle, or None if the rows would fit even one, so that the session's partitions will do."""
+    return runtime.shuffle_tasks(spark, rows) if rows > runtime.MAX_TASK_ROWS else None
+
+
 class TrendStore:
     """Every listener's trend features under ``path``, and a ledger of the deliveries that went into them.
 
@@ -35,12 +41,12 @@ class TrendStore:
 
         keyed = logs.where(F.col(USER).isNotNull())
         rows = keyed.count()
-        tasks = shuffle_tasks(logs.sparkSession, rows)
-        arrived = checkpoint(activity.partial_daily_totals(keyed, tasks))
+        tasks = _tasks_for(logs.sparkSession, rows)
+        arrived = checkpoint(activity.partial_daily_totals(keyed, tasks) if tasks else activity.daily_totals(keyed))
         parts = [arrived]
         if batch:
             stored, stored_rows = self._stored_days(batch, checkpoint(arrived.select(USER).distinct()))
-            parts, tasks = [stored, arrived], shuffle_tasks(logs.sparkSession, stored_rows + rows)
+            parts, tasks = [stored, arrived], _tasks_for(logs.sparkSession, stored_rows + rows)
         daily = activity.merge_daily_totals(*parts, tasks=tasks)
 
         # One entry per calendar day, however many rows the user has.
@@ -67,7 +73,7 @@ class TrendStore:
         (rows,) = self._users.read_before(batch, keys).agg(total("row_count")).first()
         if keys is users:
             # Too many to broadcast. The stored rows follow them into as many tasks as their days call for.
-            keys = users.repartition(shuffle_tasks(users.sparkSession, rows), USER)
+            keys = users.repartition(runtime.shuffle_tasks(users.sparkSession, rows), USER)
         return self._users.read_before(batch, keys).select(USER, F.inline("days")), rows
 
     def _next_batch(self) -> int:
