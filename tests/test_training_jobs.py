@@ -14,7 +14,7 @@ import pytest
 from lapsewatch import cli
 from lapsewatch.feature_sets import features_of
 from lapsewatch.models import recipes
-from lapsewatch.models.learners import Boosting, EarlyStop
+from lapsewatch.models.learners import Boosting, EarlyStop, Tree
 from lapsewatch.plans import churn, comparison, features, training
 from lapsewatch.plans.sampling_sql import STRATIFIED_SPLIT
 from lapsewatch.schema import InputError
@@ -132,6 +132,25 @@ def test_a_comparison_follows_from_its_written_scores(spark, medium_dir, tmp_pat
         assert line.roc_auc >= 0.55
 
 
+@pytest.mark.parametrize("rows_at_once, most_at_once", [(150, 1), (400, 2)])
+def test_candidates_take_turns_on_a_large_table(spark, tmp_path, monkeypatch, rows_at_once, most_at_once):
+    monkeypatch.setattr(comparison, "ROWS_AT_ONCE", rows_at_once)
+    changes = []
+
+    class WatchedTree(Tree):
+        def fit(self, users, features):
+            changes.append(1)
+            fit = super().fit(users, features)
+            changes.append(-1)
+            return fit
+
+    users = spark.range(200).selectExpr("string(id) AS msno", "int(id < 40) AS is_churn", "id AS signal")
+    candidates = {name: (WatchedTree(depth=1), ("signal",)) for name in "abc"}
+    scores = comparison.compare(users, candidates, str(tmp_path)).scores
+    assert max(np.cumsum(changes)) == most_at_once
+    assert dict(scores.groupBy("model").count().collect()) == dict.fromkeys("abc", 40)
+
+
 def test_block_gains_add_up_to_the_lead_over_guessing(spark, medium_dir):
     steps = sorted(comparison.feature_block_gains(spark, medium_dir).collect(), key=lambda step: step.n_features)
     assert [step[:2] for step in steps] == [
