@@ -28,6 +28,7 @@ HUBS_PER_CROWD = 8
 FREQUENT = 10_000
 
 _WORD = r"\S+"
+_RARE_SPACES = "\t\x0b\x0c\r"
 _DOCUMENT = ["doc_id", "text_hash"]
 # A token is a word's hash under a logarithmic class of its frequency, so that sorting tokens sorts words by rarity.
 _HASH_BITS = 56
@@ -65,8 +66,12 @@ def remove_duplicate_lines(docs: DataFrame, percent: int = PERCENT, rarity_bucke
     return unboxed(rows, text=shortened, n_lines_removed=F.when(untouched, 0).otherwise(F.size("removed")).cast("long"))
 
 
-def _words(text: Column | str) -> Column:
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+def _words(name: str) -> Column:
+    """The words of the line in a column. Most lines can be cut at their blanks, in a third of a pattern's time."""
+    line = F.col(name)
+    needs_pattern = F.array_contains(F.array(*map(line.contains, _RARE_SPACES)), True)
+    between_blanks = F.array_remove(F.split(line, " "), "")
+    return F.when(needs_pattern, F.regexp_extract_all(line, F.lit(_WORD), 0)).otherwise(between_blanks)
 
 
 def _place() -> Column:
@@ -79,7 +84,8 @@ def _rarity_classes(docs: DataFrame, buckets: int) -> Column:
 
     As a subquery it takes a byte per bucket. A literal would take an object each, and be spelled out in every plan.
     """
-    words = docs.select(F.explode(_words("text")).alias("word"))
+    lines = docs.select(F.explode(F.split("text", "\n")).alias("words"))
+    words = lines.select(F.explode(_words("words")).alias("word"))
     found = words.select(F.pmod(F.xxhash64("word"), F.lit(buckets)).alias("id"))
     counts = found.union(docs.sparkSession.range(buckets)).groupBy("id").count()
     packed = F.col("id") * 128 + F.least(F.floor(_CLASSES_PER_DOUBLING * F.log2("count")), F.lit(127))
@@ -167,10 +173,24 @@ def _later_similar(docs: DataFrame, lines: DataFrame, threshold: Threshold) -> D
     rare, frequent = entries.where(~is_frequent), checkpoint(entries.where(is_frequent))
     on_frequent = threshold.meetings(frequent.where("settled IS NOT TRUE"), frequent).where(feasible & is_later)
     needless = F.expr("(a.settled AND a.doc_id > b.doc_id OR b.settled AND b.doc_id > a.doc_id) IS TRUE")
-    on_rare = rare.alias("a").join(rare.alias("b"), "token").where(feasible & F.expr("a.line < b.line") & ~needless)
+    on_rare = _meetings_by_size(rare, threshold).where(feasible & ~needless)
     return settled.union(_verified(docs, lines, _candidates(on_rare, on_frequent), threshold)).select("place")
 
 
+def _meetings_by_size(entries: DataFrame, threshold: Threshold) -> DataFrame:
+    """The ``entries`` that share a token, each pair once, with the shorter line as ``a``.
+
+    The shorter line's entry must come early enough to link with a set of its own size. That spares most comparisons,
+    since the late entries hold the commonest words.
+    """
+    dealt, size = entries.repartition("token"), F.col("size")
+    # A filter would be moved before the shuffle, which the two sides could then no longer share.
+    once_if_early = F.explode(F.when(threshold.reached(F.col("rest"), size, size), F.lit([True])))
+    early = dealt.withColumn("early", once_if_early).drop("early")
+    is_shorter = F.expr("a.size < b.size OR a.size = b.size AND a.line < b.line")
+    return early.alias("a").join(dealt.alias("b"), "token").where(is_shorter)
+
+
 def _candidates(*meetings: DataFrame) -> DataFrame:
     """The distinct pairs of lines ``(a, b)`` whose entries met as often as their length demands."""
     pair = [F.least("a.line", "b.line"), F.greatest("a.line", "b.line"), _extra_meetings(F.least("a.size", "b.size"))]

@@ -63,3 +63,18 @@ def test_word_frequencies_are_copied_neither_into_the_plan_nor_into_each_row(spa
     plan = plan_of(line_dedup._line_sets(docs, line_dedup.Threshold(80), line_dedup.RARITY_BUCKETS))
     assert len(plan) < 50_000
     assert "classes#" not in plan
+
+
+def test_words_end_at_every_ascii_space_and_at_no_other(spark):
+    lines = ["", "  ", " a  b ", *(f"a{space}b c{space}" for space in "\t\x0b\x0c\r\x1c\x85\xa0\u2003")]
+    found = documents(spark, list(enumerate(lines))).select("doc_id", line_dedup._words("text")).collect()
+    assert [words for _, words in sorted(found)] == list(map(WORD.findall, lines))
+
+
+def test_only_early_entries_of_the_shorter_line_are_compared_after_one_shuffle(spark, like_a_cluster):
+    rows = [(1, 7, 20, 20), (2, 7, 20, 20), (3, 7, 20, 16), (4, 7, 22, 18), (5, 7, 19, 16), (6, 8, 20, 20)]
+    entries = spark.createDataFrame(rows, "line LONG, token LONG, size LONG, rest LONG")
+    met = line_dedup._meetings_by_size(entries, line_dedup.Threshold(80))
+    met = met.select("a.line", "b.line", "a.rest", "b.rest")
+    assert sorted(row[:2] for row in met.collect()) == [(1, 2), (1, 3), (1, 4), (2, 3), (2, 4)]
+    assert "ReusedExchange" in plan_of(met)
