@@ -6,6 +6,7 @@ joined, under length, positional and bitmap filters, and the pairs that remain a
 """
 
 import math
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,57 +80,81 @@ def _place() -> Column:
     return id_order("doc_id", "text_hash", "number").alias("place")
 
 
+def _bucket(word_hash: Column, buckets: int) -> Column:
+    """The remainder of a hash. For a power of two, a mask gives it without a division."""
+    return word_hash.bitwiseAND(buckets - 1) if buckets.bit_count() == 1 else F.pmod(word_hash, F.lit(buckets))
+
+
 def _rarity_classes(docs: DataFrame, buckets: int) -> Column:
     """An array with the frequency class of each hash bucket, counted over all words of the corpus.
 
-    As a subquery it takes a byte per bucket. A literal would take an object each, and be spelled out in every plan.
+    A class is already shifted to its place in a token. A literal, unlike a subquery, would take an object for each
+    bucket, and be spelled out in every plan.
     """
-    lines = docs.select(F.explode(F.split("text", "\n")).alias("words"))
-    words = lines.select(F.explode(_words("words")).alias("word"))
-    found = words.select(F.pmod(F.xxhash64("word"), F.lit(buckets)).alias("id"))
-    counts = found.union(docs.sparkSession.range(buckets)).groupBy("id").count()
+    texts = docs.select(F.replace("text", F.lit("\n"), F.lit(" ")).alias("words"))
+    words = texts.select(F.explode(_words("words")).alias("word"))
+    found = words.groupBy(_bucket(F.xxhash64("word"), buckets).alias("id")).count()
+    # Empty buckets are added after counting, since a union makes Spark copy every row that passes it.
+    every_bucket = docs.sparkSession.range(buckets).withColumn("count", F.lit(1))
+    counts = found.union(every_bucket).groupBy("id").agg(F.sum("count").alias("count"))
     packed = F.col("id") * 128 + F.least(F.floor(_CLASSES_PER_DOUBLING * F.log2("count")), F.lit(127))
-    classes = F.transform(F.sort_array(F.collect_list(packed)), lambda bucket: (bucket % 128).cast("tinyint"))
+    classes = F.transform(F.sort_array(F.collect_list(packed)), lambda bucket: F.shiftleft(bucket % 128, _HASH_BITS))
     return counts.agg(classes.alias("by_bucket")).scalar()
 
 
 def _line_sets(docs: DataFrame, threshold: Threshold, rarity_buckets: int) -> DataFrame:
-    """Each line with words: a ``line`` id, its place, and the ``size``, hash, bitmaps and ``prefix`` of its set."""
-
-    def token(word_hash: Column) -> Column:
-        rarity = F.coalesce(F.col("classes")[F.pmod(word_hash, F.lit(rarity_buckets))].cast("long"), F.lit(0))
-        return F.shiftleft(rarity, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _HASH_BITS))
-
-    def bitmap(tokens: Column) -> Column:
-        def flip(bits: Column, one: Column) -> Column:
-            return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), one.bitwiseAND(63).cast("int")))
+    """Each line with words: a ``line`` id, its place, and the ``size``, hash, bitmaps and ``prefix`` of its set.
 
-        return F.aggregate(tokens, F.lit(0).cast("long"), flip)
+    Spark interprets a lambda for each element, so the words pass through as few and as short ones as possible.
+    """
 
-    def quarter(number: int) -> Column:
-        return F.filter("tokens", lambda one: one.bitwiseAND(3 << 6) == number << 6)
+    def token(word_hash: Column) -> Column:
+        rarity = F.coalesce(F.col("classes")[_bucket(word_hash, rarity_buckets)], F.lit(0))
+        return rarity.bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _HASH_BITS))
 
     split = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     split = split.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("number", "words"))
-    hashes = F.transform(_words("words"), lambda word: F.xxhash64(word))
+    sets = split.withColumn("hashes", F.array_distinct(F.transform(_words("words"), lambda word: F.xxhash64(word))))
+    sets = sets.withColumn("line", F.monotonically_increasing_id()).where(F.size("hashes") > 0)
     # A lambda cannot name a subquery. A column that is used only once is inlined, and not copied into each row.
-    sets = split.where(F.col("words").rlike(_WORD)).withColumn("classes", _rarity_classes(docs, rarity_buckets))
-    sets = sets.withColumn("tokens", F.array_distinct(F.sort_array(F.transform(hashes, token))))
+    sets = sets.withColumn("classes", _rarity_classes(docs, rarity_buckets))
+    tokens = F.sort_array(F.transform("hashes", token))
+    sets = sets.withColumns({"size": F.size("hashes").cast("long"), "tokens": tokens}).drop("classes")
 
-    size = F.size("tokens").cast("long")
+    size = F.col("size")
     length = size - threshold.least_overlap(size) + 1 + _extra_meetings(size)
     # A line so short that a single word more would spoil the match can only have exact copies.
     length = F.when(threshold.reached(size, size, size + 1), length).otherwise(0)
-    return sets.select(
-        F.monotonically_increasing_id().alias("line"),
+    sets = _with_bitmaps(sets).select(
+        "line",
         *_DOCUMENT,
         "number",
-        size.alias("size"),
+        size,
         F.xxhash64("tokens").alias("set_hash"),
-        bitmap(F.col("tokens")).alias("bitmap"),
-        F.when(size >= _FINE_BITMAP_FROM, F.array(*[bitmap(quarter(n)) for n in range(4)])).alias("fine"),
+        "bitmap",
+        "fine",
         F.slice("tokens", 1, length.cast("int")).alias("prefix"),
-    ).withColumn("crowd", _crowd_key(F.col("prefix")))
+    )
+    return sets.withColumn("crowd", _crowd_key(F.col("prefix")))
+
+
+def _with_bitmaps(sets: DataFrame) -> DataFrame:
+    """Add a ``bitmap`` of 64 bits, and for a large set a ``fine`` one of 4 times 64. A token flips a bit in each."""
+    no_bits, borders = F.lit(0).cast("long"), [0, 64, 128, 192, 256]
+    is_large = F.col("size") >= _FINE_BITMAP_FROM
+
+    def flip(bits: Column, at: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), at))
+
+    # A border that is added twice can be found among the sorted places, and leaves its bit as it was.
+    places = F.concat(F.transform("tokens", lambda one: one.bitwiseAND(255).cast("int")), F.lit(2 * borders))
+    sets = sets.withColumn("places", F.when(is_large, F.sort_array(places)))
+    starts = [F.array_position("places", border).cast("int") for border in borders]
+    sets = sets.withColumn("quarters", F.array(*[F.slice("places", at, end - at) for at, end in pairwise(starts)]))
+    fine = F.array(*[F.aggregate(F.col("quarters")[n], no_bits, flip) for n in range(4)])
+    coarse = F.aggregate("tokens", no_bits, lambda bits, one: flip(bits, one.bitwiseAND(63).cast("int")))
+    bitmap = F.when(is_large, F.expr("fine[0] ^ fine[1] ^ fine[2] ^ fine[3]")).otherwise(coarse)
+    return sets.withColumn("fine", F.when(is_large, fine)).withColumn("bitmap", bitmap)
 
 
 def _crowd_key(prefix: Column) -> Column:
@@ -139,11 +164,14 @@ def _crowd_key(prefix: Column) -> Column:
 
 
 def _extra_meetings(size: Column) -> Column:
-    return (size / _WORDS_PER_EXTRA_MEETING).cast("int")
+    return F.call_function("div", size, F.lit(_WORDS_PER_EXTRA_MEETING))
 
 
 def _later_copies(lines: DataFrame) -> DataFrame:
     """All but one of the lines with equal sets. A copy is not ``later`` if it is the same line of a repeated row."""
+    # Finding the first of a group takes a sort, which a plain count spares all lines that stand alone.
+    repeated = checkpoint(lines.groupBy("set_hash").count().where("count > 1").select("set_hash"))
+    lines = lines.join(broadcast_if_small(repeated), "set_hash", "left_semi")
     same_set = ["set_hash", "size", "bitmap"]
     firsts = lines.groupBy(*same_set).agg(F.min(F.struct(_place(), "line")).alias("first"), F.count("*").alias("lines"))
     firsts = checkpoint(firsts.where("lines > 1").drop("lines"))

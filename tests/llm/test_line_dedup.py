@@ -78,3 +78,19 @@ def test_only_early_entries_of_the_shorter_line_are_compared_after_one_shuffle(s
     met = met.select("a.line", "b.line", "a.rest", "b.rest")
     assert sorted(row[:2] for row in met.collect()) == [(1, 2), (1, 3), (1, 4), (2, 3), (2, 4)]
     assert "ReusedExchange" in plan_of(met)
+
+
+def test_each_token_flips_its_bit_without_a_pass_over_the_set_for_each_quarter(spark):
+    chance = random.Random(5)
+    sets = [[chance.getrandbits(62) for _ in range(size)] for size in (1, 95, 96, 700)]
+    sets += [list(range(0, 64 * 97, 64)), list(range(255, 256 * 99, 256))]
+    rows = spark.createDataFrame([(len(tokens), tokens) for tokens in sets], "size LONG, tokens ARRAY<LONG>")
+    found = line_dedup._with_bitmaps(rows)
+    assert "filter(" not in plan_of(found)
+    for row in found.collect():
+        coarse, fine = 0, [0] * 4
+        for token in row.tokens:
+            coarse ^= 1 << token % 64
+            fine[token // 64 % 4] ^= 1 << token % 64
+        assert row.bitmap % 2**64 == coarse
+        assert (row.fine and [part % 2**64 for part in row.fine]) == (fine if len(row.tokens) >= 96 else None)
