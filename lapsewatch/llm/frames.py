@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +47,18 @@ def stored_meanwhile(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         made.getFileSystem(context._jsc.hadoopConfiguration()).delete(made, True)
 
 
+@contextmanager
+def cached_meanwhile(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows``, computed once onto the executors' disks for a block. Long arrays get there faster than into Parquet."""
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        # Two branches of one query would otherwise race to fill the cache, each on executors of its own.
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist(blocking=True)
+
+
 def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.option("parquet.enable.dictionary", "false").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(folder))

@@ -6,36 +6,42 @@ joined, under length, positional and bitmap filters, and the pairs that remain a
 """
 
 import math
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.expressions import bind
-from lapsewatch.llm.frames import ROW, boxed, id_order, stored_meanwhile, unboxed
+from lapsewatch.llm.frames import ROW, boxed, cached_meanwhile, id_order, stored_meanwhile, unboxed
 from lapsewatch.llm.similarity import Threshold
 from lapsewatch.operators.joins import broadcast_if_small, join_matching_nulls
 from lapsewatch.operators.reshaping import union_all
 from lapsewatch.runtime import checkpoint
 
 PERCENT = 80
-# Words are counted in this many hash buckets. Fewer blur the order of rarity, which costs time but no match.
+# Words are counted in at least this many hash buckets. Fewer blur the order of rarity, which costs time but no match.
 RARITY_BUCKETS = 1 << 20
 # So many lines with the same two rare words probably are a group of near copies.
 CROWD = 8
 # Lines are compared with this many of a crowd first. That decides how much work is left, never the result.
 HUBS_PER_CROWD = 8
-# A word that occurs more often than this may be in too many prefixes for one task.
+# A word that occurs in more lines than this may be in too many prefixes for one task.
 FREQUENT = 10_000
 
 _WORD = r"\S+"
-_RARE_SPACES = "\t\x0b\x0c\r"
+_RARE_SPACE = r"[\t\x0b\x0c\r]"
 _DOCUMENT = ["doc_id", "text_hash"]
 # A token is a word's hash under a logarithmic class of its frequency, so that sorting tokens sorts words by rarity.
-_HASH_BITS = 56
+_CLASS_BITS, _HASH_BITS = 8, 56
 _CLASSES_PER_DOUBLING = 3
+# Sixteen neighbouring buckets are counted in one row, which keeps a task's hash table and its shuffle small.
+_LANE_BITS = 4
 # A bitmap tells little about sets of more than about twice its bits, so long lines get a second one of 256.
 _FINE_BITMAP_FROM = 96
+# From so many lines with a word, comparing them all costs more than shuffling a few of their entries twice.
+_BANDS_FROM = 64
 # For each so many words, a line's prefix is one longer and must be met once more. That thins out very long lines.
 _WORDS_PER_EXTRA_MEETING = 128
 
@@ -49,7 +55,7 @@ def remove_duplicate_lines(docs: DataFrame, percent: int = PERCENT, rarity_bucke
     all get its result.
     """
     threshold = Threshold(percent)
-    with stored_meanwhile(_line_sets(docs, threshold, rarity_buckets), "lines") as lines:
+    with _stored_line_sets(docs, threshold, rarity_buckets) as lines:
         copies = checkpoint(_later_copies(lines))
         distinct = lines.join(broadcast_if_small(copies.select("line")), "line", "left_anti")
         later = copies.where("later").select("place").union(_later_similar(docs, distinct, threshold))
@@ -67,12 +73,15 @@ def remove_duplicate_lines(docs: DataFrame, percent: int = PERCENT, rarity_bucke
     return unboxed(rows, text=shortened, n_lines_removed=F.when(untouched, 0).otherwise(F.size("removed")).cast("long"))
 
 
-def _words(name: str) -> Column:
-    """The words of the line in a column. Most lines can be cut at their blanks, in a third of a pattern's time."""
+def _pieces(name: str) -> Column:
+    """A line's words and perhaps empty strings. Most lines can be cut at blanks, in a third of a pattern's time."""
     line = F.col(name)
-    needs_pattern = F.array_contains(F.array(*map(line.contains, _RARE_SPACES)), True)
-    between_blanks = F.array_remove(F.split(line, " "), "")
-    return F.when(needs_pattern, F.regexp_extract_all(line, F.lit(_WORD), 0)).otherwise(between_blanks)
+    return F.when(line.rlike(_RARE_SPACE), F.regexp_extract_all(line, F.lit(_WORD), 0)).otherwise(F.split(line, " "))
+
+
+def _words(name: str) -> Column:
+    """The words of the line in a column."""
+    return F.array_remove(_pieces(name), "")
 
 
 def _place() -> Column:
@@ -80,45 +89,71 @@ def _place() -> Column:
     return id_order("doc_id", "text_hash", "number").alias("place")
 
 
-def _bucket(word_hash: Column, buckets: int) -> Column:
-    """The remainder of a hash. For a power of two, a mask gives it without a division."""
-    return word_hash.bitwiseAND(buckets - 1) if buckets.bit_count() == 1 else F.pmod(word_hash, F.lit(buckets))
+def _hashed_lines(docs: DataFrame) -> DataFrame:
+    """Each line's document and ``number``, and the distinct ``hashes`` of its words."""
+    split = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    split = split.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("number", "words"))
+    hashes = F.array_distinct(F.transform(_pieces("words"), lambda piece: F.xxhash64(piece)))
+    return split.select(*_DOCUMENT, "number", F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("hashes"))
 
 
-def _rarity_classes(docs: DataFrame, buckets: int) -> Column:
-    """An array with the frequency class of each hash bucket, counted over all words of the corpus.
+def _rarity_masks(lines: DataFrame, bucket_bits: int) -> Column:
+    """An array with a mask for each bucket, which is the first bits of a hash, from counting the words of all lines.
 
-    A class is already shifted to its place in a token. A literal, unlike a subquery, would take an object for each
-    bucket, and be spelled out in every plan.
+    The mask turns the first byte of a hash into the frequency class of its bucket. A literal, unlike a subquery, would
+    take an object for each bucket, and be spelled out in every plan.
     """
-    texts = docs.select(F.replace("text", F.lit("\n"), F.lit(" ")).alias("words"))
-    words = texts.select(F.explode(_words("words")).alias("word"))
-    found = words.groupBy(_bucket(F.xxhash64("word"), buckets).alias("id")).count()
-    # Empty buckets are added after counting, since a union makes Spark copy every row that passes it.
-    every_bucket = docs.sparkSession.range(buckets).withColumn("count", F.lit(1))
-    counts = found.union(every_bucket).groupBy("id").agg(F.sum("count").alias("count"))
-    packed = F.col("id") * 128 + F.least(F.floor(_CLASSES_PER_DOUBLING * F.log2("count")), F.lit(127))
-    classes = F.transform(F.sort_array(F.collect_list(packed)), lambda bucket: F.shiftleft(bucket % 128, _HASH_BITS))
-    return counts.agg(classes.alias("by_bucket")).scalar()
-
-
-def _line_sets(docs: DataFrame, threshold: Threshold, rarity_buckets: int) -> DataFrame:
+    lanes, row_bits = range(1 << _LANE_BITS), bucket_bits - _LANE_BITS
+    words = lines.select(F.explode("hashes").alias("word"))
+    lane = F.shiftrightunsigned("word", 64 - bucket_bits).bitwiseAND(lanes[-1])
+    words = words.select(F.shiftrightunsigned("word", 64 - row_bits).alias("id"), lane.alias("lane"))
+    found = words.groupBy("id").agg(*[F.count(F.when(F.col("lane") == n, 1)).alias(f"count_{n}") for n in lanes])
+    counts = lines.sparkSession.range(1 << row_bits).join(found, "id", "left").fillna(0)
+
+    def mask(count: Column) -> Column:
+        rarity = F.least(F.floor(_CLASSES_PER_DOUBLING * F.log2(count + 1)), F.lit(127))
+        return F.shiftleft(rarity.bitwiseXOR(F.shiftright("id", row_bits - _CLASS_BITS)), _HASH_BITS)
+
+    rows = F.struct("id", F.array(*[mask(F.col(f"count_{n}")) for n in lanes]).alias("masks"))
+    rows = counts.select(rows.alias("row"))
+    return rows.agg(F.flatten(F.sort_array(F.collect_list("row"))["masks"]).alias("by_bucket")).scalar()
+
+
+@contextmanager
+def _stored_line_sets(docs: DataFrame, threshold: Threshold, rarity_buckets: int) -> Iterator[DataFrame]:
+    """The table of :func:`_line_sets`. Texts are cut into words once, and their hashes leave before the joins begin."""
+    with ExitStack() as caches:
+        sets = _line_sets(docs, threshold, rarity_buckets, lambda rows: caches.enter_context(cached_meanwhile(rows)))
+        with stored_meanwhile(sets, "lines") as lines:
+            caches.close()
+            yield lines
+
+
+def _line_sets(
+    docs: DataFrame,
+    threshold: Threshold,
+    rarity_buckets: int,
+    keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """Each line with words: a ``line`` id, its place, and the ``size``, hash, bitmaps and ``prefix`` of its set.
 
-    Spark interprets a lambda for each element, so the words pass through as few and as short ones as possible.
+    The hashed words are read twice, to count and to order them, so they are handed to ``keep`` first. Spark interprets
+    a lambda for each element, so the words pass through as few and as short ones as possible.
     """
+    bucket_bits = max((rarity_buckets - 1).bit_length(), _CLASS_BITS + _LANE_BITS)
 
-    def token(word_hash: Column) -> Column:
-        rarity = F.coalesce(F.col("classes")[_bucket(word_hash, rarity_buckets)], F.lit(0))
-        return rarity.bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _HASH_BITS))
+    def ranked(masks: Column) -> Column:
+        def token(word_hash: Column) -> Column:
+            return word_hash.bitwiseXOR(F.coalesce(masks[F.shiftrightunsigned(word_hash, 64 - bucket_bits)], F.lit(0)))
 
-    split = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    split = split.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("number", "words"))
-    sets = split.withColumn("hashes", F.array_distinct(F.transform(_words("words"), lambda word: F.xxhash64(word))))
-    sets = sets.withColumn("line", F.monotonically_increasing_id()).where(F.size("hashes") > 0)
+        return F.transform("hashes", token)
+
+    hashed, nothing = keep(_hashed_lines(docs)), F.array_repeat(F.lit(0).cast("long"), 0)
+    sets = hashed.withColumn("line", F.monotonically_increasing_id()).where(F.size("hashes") > 0)
     # A lambda cannot name a subquery. A column that is used only once is inlined, and not copied into each row.
-    sets = sets.withColumn("classes", _rarity_classes(docs, rarity_buckets))
-    tokens = F.sort_array(F.transform("hashes", token))
+    sets = sets.withColumn("classes", _rarity_masks(hashed, bucket_bits))
+    # No mask is missing. Once Spark knows that, it sorts the tokens as plain numbers.
+    tokens = F.sort_array(bind(F.coalesce("classes", nothing), ranked))
     sets = sets.withColumns({"size": F.size("hashes").cast("long"), "tokens": tokens}).drop("classes")
 
     size = F.col("size")
@@ -197,14 +232,38 @@ def _later_similar(docs: DataFrame, lines: DataFrame, threshold: Threshold) -> D
     entries = _entries(lines.join(broadcast_if_small(marks), "line", "left"), "doc_id", "settled")
     # Only lines near a hub have so many partners that their previous token is worth shuffling.
     entries = entries.withColumn("previous", F.when(F.col("settled").isNotNull(), F.col("previous")))
-    is_frequent = F.col("token") >= int(_CLASSES_PER_DOUBLING * math.log2(FREQUENT)) << _HASH_BITS
+    is_frequent = _is_in_lines(FREQUENT)
     rare, frequent = entries.where(~is_frequent), checkpoint(entries.where(is_frequent))
     on_frequent = threshold.meetings(frequent.where("settled IS NOT TRUE"), frequent).where(feasible & is_later)
     needless = F.expr("(a.settled AND a.doc_id > b.doc_id OR b.settled AND b.doc_id > a.doc_id) IS TRUE")
-    on_rare = _meetings_by_size(rare, threshold).where(feasible & ~needless)
+    on_rare = _meetings_by_size(_in_size_bands(rare, threshold), threshold).where(feasible & ~needless)
     return settled.union(_verified(docs, lines, _candidates(on_rare, on_frequent), threshold)).select("place")
 
 
+def _is_in_lines(count: int) -> Column:
+    """Whether the ``token`` of an entry was counted in about so many lines, or more."""
+    return F.col("token") >= int(_CLASSES_PER_DOUBLING * math.log2(count)) << _HASH_BITS
+
+
+def _in_size_bands(entries: DataFrame, threshold: Threshold) -> DataFrame:
+    """The ``entries`` with a common word's token told apart by a band of sizes, so that unlike sizes never meet.
+
+    Two lines meet in the band of the longer one. A band is wider than the sizes that one line can match, so an entry
+    goes to its own band, and to the next if its longest possible partner lies there.
+    """
+    size, stretch = F.col("size"), 100 / threshold.percent
+
+    def band(words: Column) -> Column:
+        return F.floor(F.log(words) / math.log(1.25 * stretch))
+
+    room = (100 + threshold.percent) * F.least("rest", size) - threshold.percent * size
+    longest_partner = F.greatest(F.call_function("div", room, F.lit(threshold.percent)), size)
+    is_common = _is_in_lines(_BANDS_FROM)
+    steps = F.when(is_common & (band(longest_partner) > band(size)), F.lit([0, 1])).otherwise(F.lit([0]))
+    banded = F.col("token").bitwiseXOR(F.when(is_common, band(size) + F.col("step")).otherwise(0))
+    return entries.withColumn("step", F.explode(steps)).withColumn("token", banded).drop("step")
+
+
 def _meetings_by_size(entries: DataFrame, threshold: Threshold) -> DataFrame:
     """The ``entries`` that share a token, each pair once, with the shorter line as ``a``.
 
@@ -278,13 +337,13 @@ def _verified(docs: DataFrame, lines: DataFrame, pairs: DataFrame, threshold: Th
     sources = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     sources = join_matching_nulls(sources, broadcast_if_small(wanted), _DOCUMENT)
     texts = sources.select(*_DOCUMENT, F.inline(bind(F.split("text", "\n"), with_text))).distinct()
-    texts = checkpoint(texts.select("line", _place(), "text"))
+    size = F.size(F.array_distinct(_words("text"))).cast("long")
+    texts = checkpoint(texts.select("line", _place(), "text", size.alias("size")))
     for end in ("a", "b"):
-        pairs = pairs.join(texts.selectExpr(f"line {end}", f"struct(place, line) {end}_end", f"text {end}_text"), end)
-
-    def is_similar(sets: Column) -> Column:
-        a, b = sets[0], sets[1]
-        return threshold.reached(*(F.size(words).cast("long") for words in (F.array_intersect(a, b), a, b)))
+        own = [f"line {end}", f"struct(place, line) {end}_end", f"text {end}_text", f"size {end}_size"]
+        pairs = pairs.join(texts.selectExpr(*own), end)
 
-    sets = F.array(*[F.array_distinct(_words(f"{end}_text")) for end in ("a", "b")])
-    return pairs.where(bind(sets, is_similar)).select(F.greatest("a_end", "b_end").alias("end")).select("end.*")
+    a, b = F.col("a_size"), F.col("b_size")
+    overlap = a + b - F.size(F.array_union(_words("a_text"), _words("b_text")))
+    similar = pairs.where(threshold.reached(overlap, a, b))
+    return similar.select(F.greatest("a_end", "b_end").alias("end")).select("end.*")

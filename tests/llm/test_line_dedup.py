@@ -94,3 +94,41 @@ def test_each_token_flips_its_bit_without_a_pass_over_the_set_for_each_quarter(s
             fine[token // 64 % 4] ^= 1 << token % 64
         assert row.bitmap % 2**64 == coarse
         assert (row.fine and [part % 2**64 for part in row.fine]) == (fine if len(row.tokens) >= 96 else None)
+
+
+def test_texts_are_cut_into_words_once_and_their_hashes_leave_before_the_joins(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    rows = spark.sparkContext.parallelize([(1, "a b  c d e\n\na b a"), (2, " a\tf")], 1).map(counted)
+    docs, cached = rows.toDF("doc_id LONG, text STRING"), spark.sparkContext._jsc.getPersistentRDDs
+    cached_before = set(cached())
+    with line_dedup._stored_line_sets(docs, line_dedup.Threshold(80), 64) as lines:
+        assert set(cached()) <= cached_before
+        assert_same_rows(lines.select("doc_id", "number", "size").collect(), [(1, 0, 5), (1, 2, 2), (2, 0, 2)])
+    assert reads.value == 2
+
+
+def test_a_prefix_holds_the_words_that_are_in_the_fewest_lines(spark):
+    docs = documents(spark, [(n, f"a b c d e f g own{n} own{n} three{n // 3} seven{n // 7}") for n in range(21)])
+    found = line_dedup._line_sets(docs, line_dedup.Threshold(80), line_dedup.RARITY_BUCKETS).collect()
+    assert [[token >> 56 for token in row.prefix] for row in found] == [[3, 6, 9]] * 21
+
+
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_size_bands_spare_comparisons_and_keep_every_meeting_that_may_link(spark, percent):
+    threshold, common = line_dedup.Threshold(percent), 30 << 56
+    rows = [(size, max(1, size + 1 - late)) for size in range(1, 301) for late in (0, 1, size // 9, size // 5)]
+    rows = [(line, common, *row) for line, row in enumerate(rows)]
+    entries = spark.createDataFrame(rows, "line LONG, token LONG, size LONG, rest LONG")
+    plain = line_dedup._meetings_by_size(entries, threshold)
+    banded = line_dedup._meetings_by_size(line_dedup._in_size_bands(entries, threshold), threshold)
+
+    def linking(met):
+        return set(met.where(threshold.may_link()).select("a.line", "b.line").collect())
+
+    assert linking(banded) == linking(plain) != set()
+    assert banded.count() < plain.count()
